@@ -1,0 +1,36 @@
+"""Vectorised (Arrow batch) Python helpers for the few value transforms
+Spark has no built-in for."""
+
+from __future__ import annotations
+
+import html
+import re
+
+import pandas as pd
+from pyspark.sql.functions import pandas_udf
+
+_CHAR_REF = re.compile(r"&#(x[0-9A-Fa-f]+|[0-9]+);")
+_XML_NAMED = {"lt": "<", "gt": ">", "amp": "&", "quot": '"', "apos": "'"}
+_NAMED = re.compile(r"&(lt|gt|amp|quot|apos);")
+
+
+def _decode_xml(s: str) -> str:
+    def ref(m):
+        v = m.group(1)
+        try:
+            return chr(int(v[1:], 16) if v[0] in "xX" else int(v))
+        except ValueError:
+            return m.group(0)
+    return _NAMED.sub(lambda m: _XML_NAMED[m.group(1)], _CHAR_REF.sub(ref, s))
+
+
+@pandas_udf("string")
+def decode_char_refs(s: pd.Series) -> pd.Series:
+    """Decode XML entities, including numeric character references."""
+    return s.map(lambda v: None if v is None else _decode_xml(v))
+
+
+@pandas_udf("string")
+def html_unescape(s: pd.Series) -> pd.Series:
+    """Decode HTML entities once (named and numeric)."""
+    return s.map(lambda v: None if v is None else html.unescape(v))
