@@ -184,3 +184,64 @@ def record_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     export merged into it by control number (see ``plans.stores``)."""
     from scriptorium.plans.stores import merge_exports_demo
     return merge_exports_demo(spark, tables_dir)
+
+
+# --- DuckDB reference SQL, used by the tests to check the jobs above --------
+
+RESOLVED_ROWS_CTE = r"""
+resolved AS (
+  SELECT row_ord,
+         nullif(NumeroDiControllo, '') AS control_number,
+         nullif(LivelloBibliografico, '') AS level,
+         coalesce(nullif(CodiceCampo, ''), nullif(CodiceCampoOriginale, '')) AS tag,
+         CASE WHEN coalesce(nullif(CodiceCampo, ''), nullif(CodiceCampoOriginale, ''))
+                   IN ('LDR', '001', '003', '005', '007', '008')
+              THEN replace(CASE WHEN Sottocampi IS NULL OR Sottocampi = '' THEN SottocampiOriginali
+                                ELSE Sottocampi END, '\', ' ')
+              ELSE CASE WHEN Sottocampi IS NULL OR Sottocampi = '' THEN SottocampiOriginali
+                        ELSE Sottocampi END END AS content,
+         coalesce(nullif(replace(CASE WHEN Indicatore1 IS NULL OR Indicatore1 = ''
+                   THEN Indicatore1Originale ELSE Indicatore1 END, '\', ' '), ''), ' ') AS ind1,
+         coalesce(nullif(replace(CASE WHEN Indicatore2 IS NULL OR Indicatore2 = ''
+                   THEN Indicatore2Originale ELSE Indicatore2 END, '\', ' '), ''), ' ') AS ind2
+  FROM field_rows
+  WHERE Escludere IS DISTINCT FROM '1'
+)"""
+
+RESOLVED_FIELD_ROWS_SQL = f"WITH {RESOLVED_ROWS_CTE} SELECT * FROM resolved"
+
+RECORD_FLAGS_CTE = RESOLVED_ROWS_CTE + r""",
+flags AS (
+  SELECT control_number,
+         coalesce(bool_or(tag = '001'), false) AS has_001,
+         CASE WHEN bool_or(coalesce(level, '') NOT LIKE '%Host%' AND coalesce(level, '') LIKE '%Component%')
+                   THEN 'component'
+              WHEN bool_or(coalesce(level, '') LIKE '%Host%') THEN 'host'
+              ELSE 'standalone' END AS class,
+         NOT coalesce(bool_or(tag IN ('130', '240')), false) AS no_uniform_title,
+         NOT coalesce(bool_or(tag IN ('654', '690', '854')), false) AS no_subject
+  FROM resolved WHERE control_number IS NOT NULL GROUP BY control_number
+)"""
+
+RECORD_CLASSES_SQL = f"WITH {RECORD_FLAGS_CTE} SELECT control_number, class FROM flags WHERE has_001"
+
+AUDIT_ISSUES_SQL = f"""WITH {RECORD_FLAGS_CTE}
+SELECT control_number, 'no_uniform_title' AS issue FROM flags
+ WHERE has_001 AND class != 'component' AND no_uniform_title
+UNION ALL
+SELECT control_number, 'no_subject' FROM flags WHERE has_001 AND class != 'component' AND no_subject
+UNION ALL
+SELECT control_number, 'rejected' FROM flags WHERE NOT has_001
+UNION ALL
+SELECT DISTINCT NULL, 'rejected' FROM resolved WHERE control_number IS NULL"""
+
+QUALITY_SUMMARY_SQL = f"""WITH {RECORD_FLAGS_CTE}
+SELECT class, count(*)::BIGINT AS records,
+       sum(CASE WHEN class != 'component' AND no_uniform_title THEN 1 ELSE 0 END)::BIGINT AS no_uniform_title,
+       sum(CASE WHEN class != 'component' AND no_subject THEN 1 ELSE 0 END)::BIGINT AS no_subject
+FROM flags WHERE has_001 GROUP BY class
+UNION ALL
+SELECT 'rejected', count(*)::BIGINT, 0::BIGINT, 0::BIGINT FROM (
+  SELECT control_number FROM flags WHERE NOT has_001
+  UNION ALL SELECT DISTINCT NULL FROM resolved WHERE control_number IS NULL) r
+HAVING count(*) > 0"""
