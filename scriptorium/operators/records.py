@@ -190,18 +190,28 @@ def audit_records(assembled: DataFrame, resolved: DataFrame) -> DataFrame:
 
 # --- normalisation of assembled records -------------------------------------
 
-LICENCE_FIELD = marc_field("540", " ", " ", None, subfield_array(
+# Standard licence statement appended to every non-music record (540).
+LICENCE_SUBFIELDS = [
     ("a", "Creative Commons Attribution ShareAlike 4.0"),
     ("f", "CC BY-SA 4.0"),
     ("2", "cc"),
     ("u", "https://creativecommons.org/licenses/by-sa/4.0"),
-))
+]
 
-ACCESS_FIELD = marc_field("506", "0", " ", None, subfield_array(
+# Standard open-access restriction field (506, first indicator 0).
+ACCESS_SUBFIELDS = [
     ("a", "No restrictions on access copy."),
     ("f", "Unrestricted online access"),
     ("2", "star"),
-))
+]
+
+
+def licence_field() -> Column:
+    return marc_field("540", " ", " ", None, subfield_array(*LICENCE_SUBFIELDS))
+
+
+def access_field() -> Column:
+    return marc_field("506", "0", " ", None, subfield_array(*ACCESS_SUBFIELDS))
 
 OPEN_ACCESS_PHRASE = "Opera liberamente accessibile"
 REPRODUCTION_PHRASE = "Electronic reproduction"
@@ -213,7 +223,7 @@ def normalize_licence(records: DataFrame) -> DataFrame:
     music = F.coalesce(F.substring("leader", 7, 1) == "j", F.lit(False))
     kept = F.filter("fields", lambda f: f["tag"] != "540")
     return records.withColumn(
-        "fields", F.when(music, kept).otherwise(F.concat(kept, F.array(LICENCE_FIELD))))
+        "fields", F.when(music, kept).otherwise(F.concat(kept, F.array(licence_field()))))
 
 
 def normalize_access(records: DataFrame) -> DataFrame:
@@ -222,7 +232,7 @@ def normalize_access(records: DataFrame) -> DataFrame:
         return (f["tag"] == "506") & F.coalesce(
             subfield_text(f["subfields"]).contains(OPEN_ACCESS_PHRASE), F.lit(False))
     any_open = F.exists("fields", qualifies)
-    replaced = F.concat(F.filter("fields", lambda f: f["tag"] != "506"), F.array(ACCESS_FIELD))
+    replaced = F.concat(F.filter("fields", lambda f: f["tag"] != "506"), F.array(access_field()))
     return records.withColumn("fields", F.when(any_open, replaced).otherwise(F.col("fields")))
 
 
