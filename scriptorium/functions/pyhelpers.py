@@ -5,10 +5,15 @@ from __future__ import annotations
 
 import html
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
+# Ship this module's code with each task, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _CHAR_REF = re.compile(r"&#(x[0-9A-Fa-f]+|[0-9]+);")
 _XML_NAMED = {"lt": "<", "gt": ">", "amp": "&", "quot": '"', "apos": "'"}
 _NAMED = re.compile(r"&(lt|gt|amp|quot|apos);")
