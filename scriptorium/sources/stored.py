@@ -47,10 +47,12 @@ def delimited_cells(files: DataFrame) -> DataFrame:
 
 
 def read_catalog_table(files: DataFrame, prefix: str, required: list[str],
-                       columns: list[str] | None = None) -> DataFrame:
+                       columns: list[str] | None = None, select_by: str | None = None) -> DataFrame:
     """Headered tab-separated tables under ``prefix`` as (file, line, columns...).
 
-    Fails, before returning anything, when any file's header lacks one of
+    With ``select_by``, only files whose header names that column belong
+    to the table (several kinds of table may share a folder).  Fails,
+    before returning anything, when a file of the table lacks one of
     ``required``.  ``columns`` (default ``required``) are the header names
     returned; a column missing from a file's header is NULL there.  Empty
     cells are NULL; values are not trimmed.
@@ -58,6 +60,8 @@ def read_catalog_table(files: DataFrame, prefix: str, required: list[str],
     columns = columns or required
     cells = delimited_cells(under(files, prefix))
     headers = cells.filter(F.col("line") == 0).select("file", F.col("cells").alias("header"))
+    if select_by:
+        headers = headers.filter(F.array_contains("header", select_by))
     lacking = headers.filter(~F.forall(F.array(*[F.lit(c) for c in required]),
                                        lambda r: F.array_contains(F.col("header"), r)))
     bad = lacking.select("file").limit(1).collect()
