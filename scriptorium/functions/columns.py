@@ -25,6 +25,13 @@ def xml_escape(c: Column) -> Column:
     return F.replace(c, F.lit('"'), F.lit("&quot;"))
 
 
+def xml_unescape_named(c: Column) -> Column:
+    """Decode the five predefined XML entities once ('&amp;' last)."""
+    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")):
+        c = F.replace(c, F.lit(ent), F.lit(ch))
+    return F.replace(c, F.lit("&amp;"), F.lit("&"))
+
+
 def xml_unescape(c: Column) -> Column:
     """Decode the predefined XML entities and decimal/hex character references.
 
