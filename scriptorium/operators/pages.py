@@ -127,7 +127,9 @@ def descriptive_metadata(rows: DataFrame) -> DataFrame:
         F.nullif(F.regexp_extract("fixed_data", r"s([0-9]{4})", 1), F.lit("")).alias("fixed_year"),
         "geographic_name", "medium", "dimensions", "notes",
         F.coalesce("system_no", "control_no").alias("system_no"),
-        "in_archive", F.when(F.col("in_archive"), F.col("other_id")).alias("archive_id"), "leader")
+        "in_archive",
+        F.when(F.col("in_archive"), F.trim(F.regexp_replace("other_id", ARCHIVE_MARK, ""))).alias("archive_id"),
+        "leader")
 
 
 def extract_links(dom: DataFrame, rule: str = "") -> DataFrame:
