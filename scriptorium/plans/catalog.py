@@ -179,13 +179,6 @@ def host_component_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
                           "control_number", "parent")
 
 
-def record_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Record table built from the first half of the export, then the full
-    export merged into it by control number (see ``plans.stores``)."""
-    from scriptorium.plans.stores import merge_exports_demo
-    return merge_exports_demo(spark, tables_dir)
-
-
 # --- DuckDB reference SQL, used by the tests to check the jobs above --------
 
 RESOLVED_ROWS_CTE = r"""
