@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scriptorium.functions.columns import first_subfield
 from scriptorium.operators import authorities as A
 from scriptorium.operators import records as R
-from scriptorium.plans.catalog import AGENCY, RESOLVED_ROWS_CTE
+from scriptorium.plans.catalog import AGENCY, STRUCTURED_ROWS_CTE
 from scriptorium.sources.sinks import write_marcxml
 from scriptorium.sources.tables import load_table
 
@@ -117,22 +117,6 @@ def subject_heading_top_k(spark: SparkSession, tables_dir: str, k: int = 20) ->
 
 # --- DuckDB reference SQL ------------------------------------------------------
 
-STRUCTURED_ROWS_CTE = RESOLVED_ROWS_CTE + r""",
-structured AS (
-  SELECT row_ord, control_number, tag,
-         CASE WHEN tag = 'LDR' THEN 'leader'
-              WHEN tag IN ('001', '003', '005', '007', '008') THEN 'control'
-              ELSE 'data' END AS kind,
-         ind1, ind2,
-         CASE WHEN tag = 'LDR' OR tag IN ('001', '003', '005', '007', '008') THEN content END AS data,
-         CASE WHEN NOT (tag = 'LDR' OR tag IN ('001', '003', '005', '007', '008')) THEN
-           list_transform(
-             string_split(regexp_replace(coalesce(content, ''), '\$([a-z0-9])', chr(1) || '\1', 'g'), chr(1))[2:],
-             lambda p: {'code': substr(p, 1, 1), 'value': substr(p, 2)})
-         END AS subfields
-  FROM resolved WHERE tag IS NOT NULL
-)"""
-
 CANDIDATES_CTE = STRUCTURED_ROWS_CTE + r""",
 routed AS (
   SELECT *, CASE WHEN tag IN ('100', '700') THEN '100'

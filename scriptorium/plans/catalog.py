@@ -203,6 +203,23 @@ resolved AS (
 
 RESOLVED_FIELD_ROWS_SQL = f"WITH {RESOLVED_ROWS_CTE} SELECT * FROM resolved"
 
+STRUCTURED_ROWS_CTE = RESOLVED_ROWS_CTE + r""",
+structured AS (
+  SELECT row_ord, control_number, tag,
+         CASE WHEN tag = 'LDR' THEN 'leader'
+              WHEN tag IN ('001', '003', '005', '007', '008') THEN 'control'
+              ELSE 'data' END AS kind,
+         ind1, ind2,
+         CASE WHEN tag = 'LDR' OR tag IN ('001', '003', '005', '007', '008') THEN content END AS data,
+         CASE WHEN NOT (tag = 'LDR' OR tag IN ('001', '003', '005', '007', '008')) THEN
+           list_transform(
+             string_split(regexp_replace(coalesce(content, ''), '\$([a-z0-9])', chr(1) || '\1', 'g'), chr(1))[2:],
+             lambda p: {'code': substr(p, 1, 1), 'value': substr(p, 2)})
+         END AS subfields
+  FROM resolved WHERE tag IS NOT NULL
+)"""
+
+
 RECORD_FLAGS_CTE = RESOLVED_ROWS_CTE + r""",
 flags AS (
   SELECT control_number,
@@ -238,3 +255,92 @@ SELECT 'rejected', count(*)::BIGINT, 0::BIGINT, 0::BIGINT FROM (
   SELECT control_number FROM flags WHERE NOT has_001
   UNION ALL SELECT DISTINCT NULL FROM resolved WHERE control_number IS NULL) r
 HAVING count(*) > 0"""
+
+STRUCTURED_FIELDS_SQL = """WITH {cte}
+SELECT row_ord, control_number, tag, kind, ind1, ind2, data, subfields FROM structured"""
+
+ASSEMBLED_CTE = """{cte},
+numbered AS (
+  SELECT *, max(CASE WHEN tag = '001' THEN row_ord END) OVER (PARTITION BY control_number) AS last_001
+  FROM structured WHERE control_number IS NOT NULL
+),
+assembled AS (
+  SELECT control_number,
+         arg_max(data, row_ord) FILTER (WHERE tag = '001') AS record_id,
+         arg_max(data, row_ord) FILTER (WHERE kind = 'leader') AS leader,
+         coalesce(list({{'tag': tag,
+                         'ind1': CASE WHEN kind = 'data' THEN ind1 END,
+                         'ind2': CASE WHEN kind = 'data' THEN ind2 END,
+                         'data': data, 'subfields': subfields}} ORDER BY row_ord)
+                  FILTER (WHERE kind != 'leader' AND (tag != '001' OR row_ord = last_001)), []) AS fields
+  FROM numbered GROUP BY control_number
+  HAVING count(*) FILTER (WHERE tag = '001') > 0
+),
+licensed AS (
+  SELECT control_number, record_id, leader,
+         CASE WHEN substr(leader, 7, 1) = 'j' THEN list_filter(fields, lambda f: f.tag != '540')
+              ELSE list_concat(list_filter(fields, lambda f: f.tag != '540'),
+                   [{{'tag': '540', 'ind1': ' ', 'ind2': ' ', 'data': NULL, 'subfields': [
+                      {{'code': 'a', 'value': 'Creative Commons Attribution ShareAlike 4.0'}},
+                      {{'code': 'f', 'value': 'CC BY-SA 4.0'}}, {{'code': '2', 'value': 'cc'}},
+                      {{'code': 'u', 'value': 'https://creativecommons.org/licenses/by-sa/4.0'}}]}}]) END AS fields
+  FROM assembled
+),
+opened AS (
+  SELECT control_number, record_id, leader,
+         CASE WHEN len(list_filter(fields, lambda f: f.tag = '506' AND contains(
+                     array_to_string(list_transform(f.subfields, lambda s: s.value), ' '),
+                     'Opera liberamente accessibile'))) > 0
+              THEN list_concat(list_filter(fields, lambda f: f.tag != '506'),
+                   [{{'tag': '506', 'ind1': '0', 'ind2': ' ', 'data': NULL, 'subfields': [
+                      {{'code': 'a', 'value': 'No restrictions on access copy.'}},
+                      {{'code': 'f', 'value': 'Unrestricted online access'}},
+                      {{'code': '2', 'value': 'star'}}]}}])
+              ELSE fields END AS fields
+  FROM licensed
+),
+reproduced AS (
+  SELECT control_number, record_id, leader,
+         list_transform(fields, lambda f: CASE
+           WHEN f.tag = '533' AND contains(array_to_string(list_transform(f.subfields, lambda s: s.value), ' '),
+                                           'Electronic reproduction')
+           THEN {{'tag': f.tag, 'ind1': f.ind1, 'ind2': f.ind2, 'data': f.data,
+                  'subfields': list_concat(
+                     list_filter(f.subfields, lambda s, i: i != coalesce(
+                         list_position(list_transform(f.subfields, lambda x: x.code), 'c'), 0)),
+                     [{{'code': 'c', 'value': 'XX-ZzLIB'}}])}}
+           ELSE f END) AS fields
+  FROM opened
+)"""
+
+
+def _sql(template: str) -> str:
+    """Insert the structured-rows CTE; doubled braces in templates are literal braces."""
+    return template.replace("{{", "{").replace("}}", "}").replace("{cte}", STRUCTURED_ROWS_CTE)
+
+
+STRUCTURED_FIELDS_SQL = _sql(STRUCTURED_FIELDS_SQL)
+ASSEMBLED_RECORDS_SQL = _sql("WITH " + ASSEMBLED_CTE + " SELECT control_number, record_id, leader, fields FROM assembled")
+NORMALIZED_LICENCE_SQL = _sql("WITH " + ASSEMBLED_CTE + " SELECT control_number, leader, fields FROM licensed")
+NORMALIZED_ACCESS_SQL = _sql("WITH " + ASSEMBLED_CTE.replace("FROM licensed\n),\nreproduced", "FROM assembled\n),\nreproduced")
+                             + " SELECT control_number, leader, fields FROM opened")
+NORMALIZED_REPRODUCTION_SQL = _sql("WITH " + ASSEMBLED_CTE.replace("FROM opened\n)", "FROM assembled\n)")
+                                   + " SELECT control_number, leader, fields FROM reproduced")
+CATALOG_EXPORT_SQL = _sql("WITH " + ASSEMBLED_CTE + """,
+classes AS (""" + RECORD_FLAGS_CTE.split("flags AS (", 1)[1].rsplit(")", 1)[0] + """)
+SELECT r.control_number, c.class, r.record_id, r.leader, r.fields
+FROM reproduced r JOIN classes c USING (control_number)""")
+
+DUPLICATE_TITLE_GROUPS_SQL = _sql("WITH " + ASSEMBLED_CTE + r""",
+keyed AS (
+  SELECT control_number,
+         list_filter(list_transform(list_filter(fields, lambda f: f.tag = '245'),
+                     lambda f: list_filter(f.subfields, lambda s: s.code = 'a')[1].value), lambda v: v IS NOT NULL)[1] AS title,
+         list_filter(list_transform(list_filter(fields, lambda f: f.tag = '260'),
+                     lambda f: list_filter(f.subfields, lambda s: s.code = 'c')[1].value), lambda v: v IS NOT NULL)[1] AS year
+  FROM assembled
+)
+SELECT trim(regexp_replace(regexp_replace(lower(title), '[^\p{L}\p{Nd}]', ' ', 'g'), ' +', ' ', 'g')) || '|' || trim(year) AS key,
+       count(*)::BIGINT AS records, list_sort(list(control_number)) AS control_numbers
+FROM keyed WHERE title IS NOT NULL AND year IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 2""")
