@@ -170,22 +170,56 @@ def classify_records(assembled: DataFrame) -> DataFrame:
     return assembled.filter("has_001").select("control_number", "class")
 
 
-def audit_records(assembled: DataFrame, resolved: DataFrame) -> DataFrame:
+def record_class(any_component: Column, any_host: Column) -> Column:
+    return (F.when(any_component, "component").when(any_host, "host").otherwise("standalone"))
+
+
+def record_flags(resolved: DataFrame) -> DataFrame:
+    """Per control number, the NULL one included as a group of its own:
+    has_001, class, no_uniform_title, no_subject.  Only booleans are
+    aggregated, so a huge record costs a few bytes per partition."""
+    level = F.coalesce(F.col("level"), F.lit(""))
+    is_host = level.contains("Host")
+    agg = resolved.groupBy("control_number").agg(
+        F.bool_or(F.col("tag") == "001").alias("has_001"),
+        F.bool_or(~is_host & level.contains("Component")).alias("any_component"),
+        F.bool_or(is_host).alias("any_host"),
+        F.bool_or(F.col("tag").isin(*UNIFORM_TITLE_TAGS)).alias("has_uniform"),
+        F.bool_or(F.col("tag").isin(*SUBJECT_TAGS)).alias("has_subject"))
+    return agg.select(
+        "control_number",
+        F.coalesce(F.col("has_001"), F.lit(False)).alias("has_001"),
+        record_class(F.col("any_component"), F.col("any_host")).alias("class"),
+        F.coalesce(~F.col("has_uniform"), F.lit(True)).alias("no_uniform_title"),
+        F.coalesce(~F.col("has_subject"), F.lit(True)).alias("no_subject"))
+
+
+def is_rejected() -> Column:
+    return F.col("control_number").isNull() | ~F.col("has_001")
+
+
+def audit_records(flags: DataFrame) -> DataFrame:
     """Warnings for accepted non-component records, plus rejected numbers.
 
-    A NULL control number among kept rows yields one (NULL, 'rejected') row.
+    Rows with a NULL control number give one (NULL, 'rejected') row.
     """
-    ok = assembled.filter("has_001 AND class != 'component'")
+    ok = flags.filter(~is_rejected() & (F.col("class") != "component"))
     warnings = (ok.select("control_number", F.explode(F.array(
         F.when(F.col("no_uniform_title"), F.lit("no_uniform_title")),
         F.when(F.col("no_subject"), F.lit("no_subject")))).alias("issue"))
         .filter(F.col("issue").isNotNull()))
-    rejected = (assembled.filter(~F.col("has_001"))
-                .select("control_number", F.lit("rejected").alias("issue")))
-    null_numbers = (resolved.filter(F.col("control_number").isNull()).limit(1)
-                    .select(F.lit(None).cast("string").alias("control_number"),
-                            F.lit("rejected").alias("issue")))
-    return warnings.unionByName(rejected).unionByName(null_numbers)
+    rejected = flags.filter(is_rejected()).select("control_number", F.lit("rejected").alias("issue"))
+    return warnings.unionByName(rejected)
+
+
+def quality_summary(flags: DataFrame) -> DataFrame:
+    """Records per class ('rejected' for rejected numbers) and warning counts."""
+    cls = F.when(is_rejected(), F.lit("rejected")).otherwise(F.col("class"))
+    warned = ~cls.isin("component", "rejected")
+    return (flags.groupBy(cls.alias("class"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.sum(F.when(warned & F.col("no_uniform_title"), 1).otherwise(0)).cast("long").alias("no_uniform_title"),
+                 F.sum(F.when(warned & F.col("no_subject"), 1).otherwise(0)).cast("long").alias("no_subject")))
 
 
 # --- normalisation of assembled records -------------------------------------

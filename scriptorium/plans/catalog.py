@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.functions.columns import first_subfield
+from scriptorium.functions.columns import first_subfield, subfield_text
 from scriptorium.operators import records as R
 from scriptorium.operators.graph import follow_parents
 from scriptorium.sources.sinks import write_marcxml, write_report
@@ -47,8 +47,7 @@ def classify_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing uniform title / subject warnings and rejected control numbers."""
-    assembled, resolved = _assembled(spark, tables_dir)
-    return R.audit_records(assembled, resolved)
+    return R.audit_records(R.record_flags(_resolved(spark, tables_dir)))
 
 
 def _normalised_view(spark, tables_dir, fn) -> DataFrame:
@@ -78,7 +77,7 @@ def catalog_records(field_rows: DataFrame, agency: str = AGENCY) -> tuple[DataFr
     accepted = assembled.filter("has_001").select(
         "control_number", "class", "record_id", "leader", "fields")
     records = R.normalize_record_fields(accepted, agency)
-    return records, R.audit_records(assembled, resolved), resolved
+    return records, R.audit_records(R.record_flags(resolved)), resolved
 
 
 def catalog_marcxml_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,22 +103,38 @@ def export_catalog(spark: SparkSession, tables_dir: str, out_dir: str, agency: s
 
 def catalog_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per class with warning counts, plus rejected control numbers."""
-    assembled, resolved = _assembled(spark, tables_dir)
-    accepted = (assembled.filter("has_001")
-                .groupBy("class")
-                .agg(F.count(F.lit(1)).alias("records"),
-                     F.sum(F.when((F.col("class") != "component") & F.col("no_uniform_title"), 1)
-                           .otherwise(0)).cast("long").alias("no_uniform_title"),
-                     F.sum(F.when((F.col("class") != "component") & F.col("no_subject"), 1)
-                           .otherwise(0)).cast("long").alias("no_subject")))
-    audit = R.audit_records(assembled, resolved)
-    rejected = (audit.filter("issue = 'rejected'")
-                .agg(F.count(F.lit(1)).alias("records"))
-                .filter("records > 0")
-                .select(F.lit("rejected").alias("class"), "records",
-                        F.lit(0).cast("long").alias("no_uniform_title"),
-                        F.lit(0).cast("long").alias("no_subject")))
-    return accepted.unionByName(rejected)
+    return R.quality_summary(R.record_flags(_resolved(spark, tables_dir)))
+
+
+def record_sizes(resolved: DataFrame) -> DataFrame:
+    """control_number, class, n: fields per accepted record after normalisation.
+
+    Counted from per-record aggregates instead of assembled field arrays:
+    one 001 is kept, every 540 is dropped and the licence field added
+    unless the leader marks music, and qualifying 506 fields collapse to
+    one.
+    """
+    tag = F.col("tag")
+    level = F.coalesce(F.col("level"), F.lit(""))
+    is_host = level.contains("Host")
+    open_506 = (tag == "506") & F.coalesce(
+        subfield_text(R.parse_subfields(F.col("content"))).contains(R.OPEN_ACCESS_PHRASE), F.lit(False))
+    agg = (resolved.filter(F.col("control_number").isNotNull())
+           .groupBy("control_number")
+           .agg(F.count(F.when(tag.isNotNull() & (tag != "LDR"), 1)).alias("rows"),
+                F.count(F.when(tag == "001", 1)).alias("n001"),
+                F.count(F.when(tag == "540", 1)).alias("n540"),
+                F.count(F.when(tag == "506", 1)).alias("n506"),
+                F.bool_or(open_506).alias("open"),
+                F.max_by("content", F.when(tag == "LDR", F.col("row_ord"))).alias("leader"),
+                F.bool_or(~is_host & level.contains("Component")).alias("any_component"),
+                F.bool_or(is_host).alias("any_host")))
+    music = F.coalesce(F.substring("leader", 7, 1) == "j", F.lit(False))
+    n = (F.col("rows") - (F.col("n001") - 1) - F.col("n540") + F.when(music, 0).otherwise(1)
+         - F.when(F.col("open"), F.col("n506") - 1).otherwise(0))
+    return agg.filter(F.col("n001") > 0).select(
+        "control_number", R.record_class(F.col("any_component"), F.col("any_host")).alias("class"),
+        n.cast("long").alias("n"))
 
 
 def record_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,55 +143,62 @@ def record_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``percentile_approx`` keeps a mergeable sketch per partition, so the
     shuffle carries one small sketch per class and partition.
     """
-    records = catalog_marcxml_export(spark, tables_dir)
-    q = (records.groupBy("class")
+    sizes = record_sizes(_resolved(spark, tables_dir))
+    q = (sizes.groupBy("class")
          .agg(F.count(F.lit(1)).alias("records"),
-              F.percentile_approx(F.size("fields"), [0.5, 0.9, 0.99], 10000).alias("q")))
+              F.percentile_approx("n", [0.5, 0.9, 0.99], 10000).alias("q")))
     return q.select("class", "records",
                     F.col("q")[0].cast("long").alias("p50"),
                     F.col("q")[1].cast("long").alias("p90"),
                     F.col("q")[2].cast("long").alias("p99"))
 
 
-def title_key(fields) -> F.Column:
-    """Normalised first 245 $a, '|', trimmed first 260 $c (NULL if either lacks)."""
-    def first_value(tag, code):
-        return F.get(F.filter(
-            F.transform(F.filter(fields, lambda f: f["tag"] == tag),
-                        lambda f: first_subfield(f["subfields"], code)),
-            lambda v: v.isNotNull()), 0)
-    title = first_value("245", "a")
-    year = first_value("260", "c")
-    norm = F.trim(F.regexp_replace(F.regexp_replace(F.lower(title), r"[^\p{L}\p{Nd}]", " "), " +", " "))
-    return F.when(title.isNotNull() & year.isNotNull(), F.concat(norm, F.lit("|"), F.trim(year)))
+def _first_value(tag: str, code: str) -> F.Column:
+    """Per record (inside an aggregation): the first ``code`` value of the
+    first ``tag`` row, by export order, that has one."""
+    value = first_subfield(R.parse_subfields(F.col("content")), code)
+    hit = (F.col("tag") == tag) & value.isNotNull()
+    return F.min_by(F.when(hit, value), F.when(hit, F.col("row_ord")))
+
+
+def title_keys(resolved: DataFrame) -> DataFrame:
+    """control_number, key: normalised first 245 $a, '|', trimmed first 260 $c,
+    for accepted records having both."""
+    agg = (resolved.filter(F.col("control_number").isNotNull() & F.col("tag").isin("245", "260", "001"))
+           .groupBy("control_number")
+           .agg(_first_value("245", "a").alias("title"), _first_value("260", "c").alias("year"),
+                F.bool_or(F.col("tag") == "001").alias("has_001")))
+    norm = F.trim(F.regexp_replace(F.regexp_replace(F.lower("title"), r"[^\p{L}\p{Nd}]", " "), " +", " "))
+    return (agg.filter(F.col("has_001") & F.col("title").isNotNull() & F.col("year").isNotNull())
+            .select("control_number", F.concat(norm, F.lit("|"), F.trim("year")).alias("key")))
 
 
 def duplicate_title_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of two or more records with the same normalised title and year."""
-    records = assemble_records(spark, tables_dir)
-    keyed = records.select("control_number", title_key(F.col("fields")).alias("key")).filter("key IS NOT NULL")
-    return (keyed.groupBy("key")
+    return (title_keys(_resolved(spark, tables_dir)).groupBy("key")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.array_sort(F.collect_list("control_number")).alias("control_numbers"))
             .filter("records >= 2"))
 
 
-def host_links(records: DataFrame) -> DataFrame:
-    """(control_number, parent): first 773 $w naming another existing record."""
-    cands = records.select(
-        "control_number",
-        F.posexplode(F.transform(F.filter("fields", lambda f: f["tag"] == "773"),
-                                 lambda f: first_subfield(f["subfields"], "w"))).alias("pos", "w"))
-    ids = records.select(F.col("control_number").alias("w"))
-    valid = cands.filter("w IS NOT NULL AND w != control_number").join(ids, "w", "left_semi")
-    return valid.groupBy("control_number").agg(F.min_by("w", "pos").alias("parent"))
+def host_links(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted control numbers, links): a record's parent is the first $w
+    of its first 773 field carrying one, when that names another accepted
+    record."""
+    accepted = (resolved.filter(F.col("control_number").isNotNull() & (F.col("tag") == "001"))
+                .select("control_number").distinct())
+    firsts = (resolved.filter(F.col("control_number").isNotNull() & (F.col("tag") == "773"))
+              .groupBy("control_number").agg(_first_value("773", "w").alias("parent"))
+              .filter(F.col("parent").isNotNull() & (F.col("parent") != F.col("control_number"))))
+    links = (firsts.join(accepted, "control_number", "left_semi")
+             .join(accepted.select(F.col("control_number").alias("parent")), "parent", "left_semi"))
+    return accepted, links
 
 
 def host_component_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top host and depth of every record, following 773 $w host links."""
-    records = assemble_records(spark, tables_dir)
-    return follow_parents(records.select("control_number"), host_links(records),
-                          "control_number", "parent")
+    accepted, links = host_links(_resolved(spark, tables_dir))
+    return follow_parents(accepted, links, "control_number", "parent")
 
 
 # --- DuckDB reference SQL, used by the tests to check the jobs above --------
