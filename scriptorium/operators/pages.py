@@ -160,7 +160,7 @@ def holdings(dom: DataFrame) -> DataFrame:
 def manuscripts(dom: DataFrame, low: int = 1, high: int = 8636) -> DataFrame:
     """n, location, shelfmark, flag of the manuscript pages ms<low>..ms<high>."""
     num = F.regexp_extract(F.col("id"), r"^ms([0-9]+)$", 1)
-    ms = dom.filter((num != "") & num.cast("long").between(low, high))
+    ms = dom.filter((num != "") & num.try_cast("long").between(low, high))
     tables = ms.filter(F.col("tag") == "table").select("id", "node")
     rows = table_rows(ms, tables)
     first_cell = F.get(F.col("cells"), 0)
@@ -179,7 +179,7 @@ def manuscripts(dom: DataFrame, low: int = 1, high: int = 8636) -> DataFrame:
     has_loc = F.coalesce(F.col("has_loc"), F.lit(False))
     has_ms = F.coalesce(F.col("has_ms"), F.lit(False))
     return j.select(
-        F.regexp_extract(F.col("id"), r"^ms([0-9]+)$", 1).cast("int").alias("n"),
+        F.regexp_extract(F.col("id"), r"^ms([0-9]+)$", 1).try_cast("int").alias("n"),
         strip_whitespace(F.col("loc")).alias("location"),
         "shelfmark",
         F.when(~has_loc | ~has_ms, F.lit("missing_label")).alias("flag"))

@@ -88,7 +88,7 @@ def geocode(publishers: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 def output_totals(publishers: DataFrame) -> DataFrame:
     """Publishers and documents per (town, year); non-numeric counts are 0."""
-    docs = F.when(F.col("Documenti").rlike(r"^[0-9]+$"), F.col("Documenti").cast("long")).otherwise(F.lit(0))
+    docs = F.when(F.col("Documenti").rlike(r"^[0-9]+$"), F.col("Documenti").try_cast("long")).otherwise(F.lit(0))
     return (publishers.filter(~_empty(F.col("AnnoInizialeDiPubblicazione")))
             .groupBy("Comune", F.col("AnnoInizialeDiPubblicazione").alias("year"))
             .agg(F.countDistinct("Editore").alias("publishers"),

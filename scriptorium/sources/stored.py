@@ -100,9 +100,9 @@ def marc_binary_records(files: DataFrame, prefix: str = "dumps/unimarc/") -> Dat
     pieces = pieces.filter(~((F.col("pos") == F.col("_n") - 1) & (F.col("raw") == "")))
     rec_len = F.length("raw") + 1
     base_txt = F.substring("raw", 13, 5)
-    base = F.when(_digits(base_txt, 5), base_txt.cast("int"))
+    base = F.when(_digits(base_txt, 5), base_txt.try_cast("int"))
     dir_len = base - 25
-    n_entries = F.when(dir_len >= 0, F.floor(dir_len / 12).cast("int"))
+    n_entries = F.when(dir_len >= 0, F.floor(dir_len / 12).try_cast("int"))
     entries = F.transform(
         F.sequence(F.lit(0), F.greatest(n_entries, F.lit(0)) - 1),
         lambda i: F.substring(F.col("raw"), i * 12 + 25, 12))
@@ -112,10 +112,10 @@ def marc_binary_records(files: DataFrame, prefix: str = "dumps/unimarc/") -> Dat
         base.alias("base"), entries.alias("entries"), rec_len.alias("rec_len"))
     data_len = F.col("rec_len") - 1 - F.col("base")
     entry_ok = F.forall("entries", lambda e: _digits(F.substring(e, 4, 9), 9) & (
-        F.substring(e, 8, 5).cast("int") + F.substring(e, 4, 4).cast("int") <= data_len))
+        F.substring(e, 8, 5).try_cast("int") + F.substring(e, 4, 4).try_cast("int") <= data_len))
     head = F.substring("raw", 1, 5)
     reason = (F.when(~_digits(head, 5), F.lit("length not numeric"))
-              .when(head.cast("int") != F.col("rec_len"), F.lit("length mismatch"))
+              .when(head.try_cast("int") != F.col("rec_len"), F.lit("length mismatch"))
               .when(F.col("base").isNull(), F.lit("base address not numeric"))
               .when((F.col("base") < 25) | (F.col("base") > F.col("rec_len") - 1)
                     | (F.substr(F.col("raw"), F.col("base"), F.lit(1)) != FIELD_END)
@@ -127,8 +127,8 @@ def marc_binary_records(files: DataFrame, prefix: str = "dumps/unimarc/") -> Dat
 
 def _field(raw: Column, base: Column, entry: Column) -> Column:
     tag = F.substring(entry, 1, 3)
-    flen = F.substring(entry, 4, 4).cast("int")
-    start = F.substring(entry, 8, 5).cast("int")
+    flen = F.substring(entry, 4, 4).try_cast("int")
+    start = F.substring(entry, 8, 5).try_cast("int")
     body = _utf8(F.regexp_replace(F.substr(raw, base + start + 1, flen), FIELD_END + "$", ""))
     is_control = tag.rlike("^00[1-9]$")
     pieces = F.slice(F.split(F.substr(body, F.lit(3)), SUBFIELD_MARK, -1), 2, 1 << 20)
