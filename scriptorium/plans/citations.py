@@ -126,6 +126,7 @@ def pnx_citation_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_citations(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """One text dataset of citation blocks in item order, blank line between items."""
+    # Each text ends with CRLF; the line separator adds the blank line between items.
     (render_citations(spark, tables_dir).orderBy("item_id")
-     .select(F.concat("wikitext", F.lit("\r\n")).alias("value"))
-     .write.mode("overwrite").option("lineSep", "").text(out_dir))
+     .select(F.col("wikitext").alias("value"))
+     .write.mode("overwrite").option("lineSep", "\r\n").text(out_dir))
