@@ -32,21 +32,6 @@ def xml_unescape_named(c: Column) -> Column:
     return F.replace(c, F.lit("&amp;"), F.lit("&"))
 
 
-def xml_unescape(c: Column) -> Column:
-    """Decode the predefined XML entities and decimal/hex character references.
-
-    Character references are rare in catalogue exports; they are decoded by
-    a vectorised helper only on values that contain one.
-    """
-    from scriptorium.functions.pyhelpers import decode_char_refs
-
-    named = c
-    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")):
-        named = F.replace(named, F.lit(ent), F.lit(ch))
-    named = F.replace(named, F.lit("&amp;"), F.lit("&"))
-    return F.when(c.rlike("&#"), decode_char_refs(c)).otherwise(named)
-
-
 def subfield_text(subfields: Column, sep: str = " ") -> Column:
     """Values of a subfield array joined by ``sep`` (codes left out)."""
     return F.array_join(F.transform(subfields, lambda s: s["value"]), sep)

@@ -9,8 +9,8 @@ import xml.etree.ElementTree as ET
 
 import pytest
 
-from scriptorium.plans import (authorities, catalog, citations, dumps, fixity, linking, pages, publishers,
-                               revisions)
+from scriptorium.plans import (authorities, catalog, citations, dumps, fixity, linking, media, pages,
+                               publishers, revisions)
 
 
 def parts(folder):
@@ -100,3 +100,17 @@ def test_tables_and_documents(spark, sf001, out):
     text = parts(os.path.join(out, "cite"))
     assert text.count("{{Cite") == citations.render_citations(spark, sf001).count()
     assert "}}\r\n\r\n{{" in text
+
+
+def test_small_writers(spark, sf001, out):
+    linking.write_author_biography_fill(spark, sf001, os.path.join(out, "bio"))
+    assert tsv_rows(os.path.join(out, "bio"))[0] == ["ID", "DBIid", "DBInames"]
+    pages.write_holdings(spark, sf001, os.path.join(out, "hold"))
+    assert len(tsv_rows(os.path.join(out, "hold"))) - 1 == pages.holdings_export(spark, sf001).count()
+    pages.write_manuscript_list(spark, sf001, os.path.join(out, "ms"))
+    assert tsv_rows(os.path.join(out, "ms"))[0] == ["n", "location", "shelfmark", "flag"]
+    citations.write_pnx_quarantine(spark, sf001, os.path.join(out, "q"))
+    assert len(tsv_rows(os.path.join(out, "q"))) - 1 == citations.pnx_quarantine(spark, sf001).count()
+    media.write_upload_manifest(spark, sf001, os.path.join(out, "m"))
+    lines = parts(os.path.join(out, "m")).splitlines()
+    assert len(lines) == media.media_upload_manifest(spark, sf001).count()
