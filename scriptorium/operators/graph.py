@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scriptorium.session import ensure_checkpoint_dir
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from scriptorium.session import materialize as _cut
 
 
 def follow_parents(nodes: DataFrame, edges: DataFrame, node_col: str, parent_col: str,

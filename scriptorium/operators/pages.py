@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions import html
+from scriptorium.session import materialize
 from scriptorium.sources.stored import strip_whitespace
 
 # Marker of books held by the external archive, found in any metadata cell.
@@ -21,10 +22,16 @@ ARCHIVE_MARK = "CaSfIA"
 
 
 def page_dom(pages: DataFrame) -> DataFrame:
-    """Element rows of the pages (see ``functions.html``)."""
+    """Element rows of the pages (see ``functions.html``), lazily."""
     return pages.select("id", "html").mapInArrow(html.page_elements, html.DOM_SCHEMA)
 
 
+def stored_dom(pages: DataFrame) -> DataFrame:
+    """Element rows of the pages, parsed once and kept in the shared checkpoint
+    folder: the extractors read them in several joined branches."""
+    return materialize(page_dom(pages))
+
+
 def has_class(name: str) -> Column:
     return F.array_contains(F.col("classes"), name)
 

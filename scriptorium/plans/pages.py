@@ -23,7 +23,7 @@ def _dom(spark, tables_dir, prefix: str | None = None) -> DataFrame:
     pages = load_table(spark, tables_dir, "page_snapshots")
     if prefix:
         pages = pages.filter(F.col("id").startswith(prefix))
-    return H.page_dom(pages)
+    return H.stored_dom(pages)
 
 
 def metadata_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
