@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.functions import parsers
+from scriptorium.session import materialize
 
 RECORD_END = "\u001d"
 FIELD_END = "\u001e"
@@ -58,7 +59,8 @@ def read_catalog_table(files: DataFrame, prefix: str, required: list[str],
     cells are NULL; values are not trimmed.
     """
     columns = columns or required
-    cells = delimited_cells(under(files, prefix))
+    # Parsed once: the header check, the headers and the rows all read it.
+    cells = materialize(delimited_cells(under(files, prefix)))
     headers = cells.filter(F.col("line") == 0).select("file", F.col("cells").alias("header"))
     if select_by:
         headers = headers.filter(F.array_contains("header", select_by))
