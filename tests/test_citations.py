@@ -122,3 +122,41 @@ def test_render_keeps_first_assignment(spark):
                                        prop("title", F.lit("B")), prop("url", F.lit("u"))).alias("p"))
     assert df.select(render(F.lit("Cite book"), F.col("p"))).first()[0] == \
         "{{Cite book\r\n| title = A\r\n| url = u\r\n}}\r\n"
+
+
+# Discovery records rebuilt for three books whose expected import is known;
+# the XML is made up for the test around those expected values.
+GOLDEN = [
+    ("g1", "<display><type>book</type><title>China and foreign missionaries.</title>"
+           "<creator>Great Britain. Foreign Office.</creator><publisher>London</publisher>"
+           "<creationdate>1860</creationdate><language>eng</language></display>",
+     {"creators": [(None, "Great Britain. Foreign Office", "author", True)], "date": "1860",
+      "publisher": "London", "place": None}),
+    ("g2", "<display><type>book</type><title>War</title><creator>Freedman, Lawrence.</creator>"
+           "<publisher>Oxford ; New York : Oxford University Press, 1994.</publisher>"
+           "<creationdate>1994</creationdate><format>xi, 385 p. ; 24 cm.</format>"
+           "<identifier>$$CISBN$$V0192892541 (pbk.)</identifier><language>eng</language></display>",
+     {"creators": [("Lawrence", "Freedman", "author", False)], "date": "1994", "isbn": "0192892541",
+      "num_pages": "xi+385", "place": "Oxford ; New York", "publisher": "Oxford University Press"}),
+    ("g3", "<display><type>book</type><title>War</title><creator>Leventhal, Albert R.</creator>"
+           "<contributor>Byrne, Del.</contributor><publisher>London : Hamlyn, 1973.</publisher>"
+           "<creationdate>1973</creationdate><format>252 p. : ill. ; 31 cm.</format>"
+           "<identifier>$$CISBN$$V0600393046</identifier><language>eng</language></display>"
+           "<addata><cop>London</cop></addata>",
+     {"creators": [("Albert R.", "Leventhal", "author", False), ("Del", "Byrne", "contributor", False)],
+      "date": "1973", "isbn": "0600393046", "num_pages": "252", "publisher": "Hamlyn", "place": "London"}),
+]
+
+
+def test_golden_books(spark):
+    from scriptorium.operators.pnx import accepted, pnx_items
+    rows = [(i, f'<?xml version="1.0"?><record><control><sourcerecordid>{i}</sourcerecordid></control>'
+                f"{body}</record>") for i, body, _ in GOLDEN]
+    items = {r.item_id: r for r in pnx_items(accepted(spark.createDataFrame(rows, "id string, xml string")),
+                                             "https://viewer.example.org/").collect()}
+    for i, _, want in GOLDEN:
+        item = items[i]
+        assert item.item_type == "book"
+        for key, value in want.items():
+            got = [tuple(c) for c in item.creators] if key == "creators" else item[key]
+            assert got == value, (i, key, got)
