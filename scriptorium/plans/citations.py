@@ -82,9 +82,8 @@ def pnx_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page counts and volumes of book records."""
     t, _ = P.item_type(F.col("r"))
     recs = _accepted(spark, tables_dir).withColumn("item_type", t)
-    pages, volumes = P.extent(F.col("r"), F.col("item_type"))
-    return recs.select("id", "item_type", F.col("r.display.format").alias("extent"),
-                       pages.alias("num_pages"), volumes.alias("volumes"))
+    pages = P.extent(F.col("r"), F.col("item_type"))
+    return recs.select("id", "item_type", F.col("r.display.format").alias("extent"), pages.alias("num_pages"))
 
 
 def pnx_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -160,3 +160,16 @@ def test_golden_books(spark):
         for key, value in want.items():
             got = [tuple(c) for c in item.creators] if key == "creators" else item[key]
             assert got == value, (i, key, got)
+
+
+def test_extents(spark):
+    from pyspark.sql import functions as F
+
+    from scriptorium.operators.pnx import extent
+    cases = [("[16], 228, [4] p. : ill. ; 4°", "16+228+4"), ("xi, 385 p. ; 24 cm.", "xi+385"),
+             ("x-109 p., 510 p.", "x+109; 510"), ("X, 106 S.; 123 S.", "x+106; 123"),
+             ("2 partition", None), ("[4], 79, [2] c.", None)]
+    df = spark.createDataFrame([(f,) for f, _ in cases], "format string").select(
+        F.struct(F.struct("format").alias("display")).alias("r"))
+    got = [r[0] for r in df.select(extent(F.col("r"), F.lit("book"))).collect()]
+    assert got == [w for _, w in cases]
