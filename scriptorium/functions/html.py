@@ -10,7 +10,10 @@ Row schema: id, node (1-based document order), parent (node of the
 enclosing element, 0 at top level; ``tbody``/``thead``/``tfoot`` are
 transparent so rows hang directly off their table), pos (1-based among
 the parent's element children), tag (lower case), classes, href
-(entity-decoded), text (all descendant text, entity-decoded, untrimmed).
+(entity-decoded), text (all descendant text, entity-decoded, untrimmed;
+NULL for pure containers such as ``body``, ``table``, ``tr`` or ``div``,
+whose text would repeat the whole page at every nesting level).
+Each page becomes its own Arrow batch, so output size follows one page.
 """
 
 from __future__ import annotations
@@ -34,6 +37,9 @@ _ARROW = pa.schema([("id", pa.string()), ("node", pa.int32()), ("parent", pa.int
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
         "track", "wbr"}
 TRANSPARENT = {"tbody", "thead", "tfoot"}
+# Elements whose descendant text no extractor reads.
+CONTAINERS = {"html", "head", "body", "table", "tr", "div", "ul", "ol", "dl", "section", "article", "main",
+              "nav", "header", "footer", "form", "fieldset"}
 
 
 class _Flattener(HTMLParser):
@@ -68,22 +74,24 @@ class _Flattener(HTMLParser):
                 return
 
     def handle_data(self, data):
-        for _, idx in self.stack:
-            self.rows[idx][6].append(data)
+        for tag, idx in self.stack:
+            if tag not in CONTAINERS:
+                self.rows[idx][6].append(data)
 
 
 def page_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: (id, html) rows in, element rows out."""
+    """mapInArrow body: (id, html) rows in, element rows out, one batch per page."""
     for batch in batches:
         d = batch.to_pydict()
-        out = {k: [] for k in _ARROW.names}
         for pid, page in zip(d["id"], d["html"]):
             p = _Flattener()
             p.feed(page or "")
             p.close()
+            out = {k: [] for k in _ARROW.names}
             for node, parent, pos, tag, classes, href, parts in p.rows:
                 for k, v in (("id", pid), ("node", node), ("parent", parent), ("pos", pos),
                              ("tag", tag), ("classes", classes), ("href", href),
-                             ("text", "".join(parts))):
+                             ("text", None if tag in CONTAINERS else "".join(parts))):
                     out[k].append(v)
-        yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
+            if out["id"]:
+                yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
