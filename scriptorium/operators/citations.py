@@ -78,18 +78,28 @@ def _name(p: Column) -> Column:
     return F.when(p["single_field"], p["last"]).otherwise(F.concat_ws(" ", p["first"], p["last"]))
 
 
-def credits(creators: Column) -> Column:
-    """last/first of the first author, the other authors as coauthors, and
-    contributors as others."""
+def _inverted(p: Column) -> Column:
+    return F.when(p["single_field"], p["last"]).otherwise(F.concat_ws(", ", p["last"], p["first"]))
+
+
+def credits(creators: Column, item_type: Column) -> Column:
+    """Credit properties by item type.
+
+    Recordings list everyone as 'Last, First (role)' in ``people``; other
+    items take last/first of the first author and the other authors as
+    coauthors, and leave contributors out.
+    """
     authors = F.filter(creators, lambda p: p["role"] == "author")
-    others = F.filter(creators, lambda p: p["role"] != "author")
     first = F.get(authors, 0)
     co = F.slice(authors, 2, 1 << 20)
+    media = item_type.isin("videoRecording", "audioRecording")
+    people = F.array_join(F.transform(creators, lambda p: F.concat(_inverted(p), F.lit(" ("), p["role"],
+                                                                   F.lit(")"))), "; ")
     return F.array(
-        prop("last", first["last"]),
-        prop("first", first["first"]),
-        prop("coauthors", F.array_join(F.transform(co, _name), ", ")),
-        prop("others", F.array_join(F.transform(others, _name), ", ")))
+        prop("people", F.when(media, people)),
+        prop("last", F.when(~media, first["last"])),
+        prop("first", F.when(~media, first["first"])),
+        prop("coauthors", F.when(~media, F.array_join(F.transform(co, _name), ", "))))
 
 
 def identifiers_from_text(extra: Column, url: Column) -> tuple[Column, Column, Column]:
@@ -110,7 +120,7 @@ def citation_fields(items: DataFrame) -> DataFrame:
     pages = F.regexp_replace(F.col("num_pages"), r"[^0-9ivxlcdm]+", "–")
     pmid, pmcid, jstor = identifiers_from_text(F.col("abstract"), F.col("url"))
     props = F.concat(
-        credits(F.col("creators")),
+        credits(F.col("creators"), F.col("item_type")),
         F.array(
             prop("title", F.col("title")),
             prop("edition", F.col("edition")),

@@ -103,7 +103,8 @@ def citation_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def citation_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Author, co-author and contributor credits of each item."""
-    return pnx_items(spark, tables_dir).select("item_id", C.credits(F.col("creators")).alias("credits"))
+    return pnx_items(spark, tables_dir).select(
+        "item_id", C.credits(F.col("creators"), F.col("item_type")).alias("credits"))
 
 
 def citation_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -173,3 +173,16 @@ def test_extents(spark):
         F.struct(F.struct("format").alias("display")).alias("r"))
     got = [r[0] for r in df.select(extent(F.col("r"), F.lit("book"))).collect()]
     assert got == [w for _, w in cases]
+
+
+def test_credits_by_type(spark):
+    from pyspark.sql import functions as F
+
+    from scriptorium.operators.citations import credits
+    people = [("Anna", "Rossi", "author", False), ("Luca", "Bianchi", "author", False),
+              (None, "Coro Alto", "contributor", True)]
+    df = spark.createDataFrame([("book", people), ("videoRecording", people)],
+                               "t string, c array<struct<first:string,last:string,role:string,single_field:boolean>>")
+    got = [{p.key: p.value for p in r[0] if p.value} for r in df.select(credits(F.col("c"), F.col("t"))).collect()]
+    assert got[0] == {"last": "Rossi", "first": "Anna", "coauthors": "Luca Bianchi"}
+    assert got[1] == {"people": "Rossi, Anna (author); Bianchi, Luca (author); Coro Alto (contributor)"}
