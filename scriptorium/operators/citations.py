@@ -14,26 +14,194 @@ from pyspark.sql import functions as F
 
 from scriptorium.operators.pnx import citation_date
 
-# ISO 639-1 code, ISO 639-2 terminological code, and the bibliographic
-# code where it differs.
+# ISO 639 language codes, one language per line in two-letter order:
+# ISO 639-1 code, ISO 639-2 terminological code, and the bibliographic code
+# where it differs.
 ISO_639 = """
-aa aar|ab abk|ae ave|af afr|ak aka|am amh|an arg|ar ara|as asm|av ava|ay aym|az aze
-ba bak|be bel|bg bul|bh bih|bi bis|bm bam|bn ben|bo bod tib|br bre|bs bos
-ca cat|ce che|ch cha|co cos|cr cre|cs ces cze|cu chu|cv chv|cy cym wel
-da dan|de deu ger|dv div|dz dzo|ee ewe|el ell gre|en eng|eo epo|es spa|et est|eu eus baq
-fa fas per|ff ful|fi fin|fj fij|fo fao|fr fra fre|fy fry
-ga gle|gd gla|gl glg|gn grn|gu guj|gv glv|ha hau|he heb|hi hin|ho hmo|hr hrv|ht hat|hu hun
-hy hye arm|hz her|ia ina|id ind|ie ile|ig ibo|ii iii|ik ipk|io ido|is isl ice|it ita|iu iku
-ja jpn|jv jav|ka kat geo|kg kon|ki kik|kj kua|kk kaz|kl kal|km khm|kn kan|ko kor|kr kau
-ks kas|ku kur|kv kom|kw cor|ky kir|la lat|lb ltz|lg lug|li lim|ln lin|lo lao|lt lit|lu lub
-lv lav|mg mlg|mh mah|mi mri mao|mk mkd mac|ml mal|mn mon|mr mar|ms msa may|mt mlt|my mya bur
-na nau|nb nob|nd nde|ne nep|ng ndo|nl nld dut|nn nno|no nor|nr nbl|nv nav|ny nya
-oc oci|oj oji|om orm|or ori|os oss|pa pan|pi pli|pl pol|ps pus|pt por|qu que
-rm roh|rn run|ro ron rum|ru rus|rw kin|sa san|sc srd|sd snd|se sme|sg sag|si sin|sk slk slo
-sl slv|sm smo|sn sna|so som|sq sqi alb|sr srp|ss ssw|st sot|su sun|sv swe|sw swa
-ta tam|te tel|tg tgk|th tha|ti tir|tk tuk|tl tgl|tn tsn|to ton|tr tur|ts tso|tt tat|tw twi|ty tah
-ug uig|uk ukr|ur urd|uz uzb|ve ven|vi vie|vo vol|wa wln|wo wol|xh xho|yi yid|yo yor
-za zha|zh zho chi|zu zul
+aa aar
+ab abk
+ae ave
+af afr
+ak aka
+am amh
+an arg
+ar ara
+as asm
+av ava
+ay aym
+az aze
+ba bak
+be bel
+bg bul
+bh bih
+bi bis
+bm bam
+bn ben
+bo bod tib
+br bre
+bs bos
+ca cat
+ce che
+ch cha
+co cos
+cr cre
+cs ces cze
+cu chu
+cv chv
+cy cym wel
+da dan
+de deu ger
+dv div
+dz dzo
+ee ewe
+el ell gre
+en eng
+eo epo
+es spa
+et est
+eu eus baq
+fa fas per
+ff ful
+fi fin
+fj fij
+fo fao
+fr fra fre
+fy fry
+ga gle
+gd gla
+gl glg
+gn grn
+gu guj
+gv glv
+ha hau
+he heb
+hi hin
+ho hmo
+hr hrv
+ht hat
+hu hun
+hy hye arm
+hz her
+ia ina
+id ind
+ie ile
+ig ibo
+ii iii
+ik ipk
+io ido
+is isl ice
+it ita
+iu iku
+ja jpn
+jv jav
+ka kat geo
+kg kon
+ki kik
+kj kua
+kk kaz
+kl kal
+km khm
+kn kan
+ko kor
+kr kau
+ks kas
+ku kur
+kv kom
+kw cor
+ky kir
+la lat
+lb ltz
+lg lug
+li lim
+ln lin
+lo lao
+lt lit
+lu lub
+lv lav
+mg mlg
+mh mah
+mi mri mao
+mk mkd mac
+ml mal
+mn mon
+mr mar
+ms msa may
+mt mlt
+my mya bur
+na nau
+nb nob
+nd nde
+ne nep
+ng ndo
+nl nld dut
+nn nno
+no nor
+nr nbl
+nv nav
+ny nya
+oc oci
+oj oji
+om orm
+or ori
+os oss
+pa pan
+pi pli
+pl pol
+ps pus
+pt por
+qu que
+rm roh
+rn run
+ro ron rum
+ru rus
+rw kin
+sa san
+sc srd
+sd snd
+se sme
+sg sag
+si sin
+sk slk slo
+sl slv
+sm smo
+sn sna
+so som
+sq sqi alb
+sr srp
+ss ssw
+st sot
+su sun
+sv swe
+sw swa
+ta tam
+te tel
+tg tgk
+th tha
+ti tir
+tk tuk
+tl tgl
+tn tsn
+to ton
+tr tur
+ts tso
+tt tat
+tw twi
+ty tah
+ug uig
+uk ukr
+ur urd
+uz uzb
+ve ven
+vi vie
+vo vol
+wa wln
+wo wol
+xh xho
+yi yid
+yo yor
+za zha
+zh zho chi
+zu zul
 """
 # Three-letter codes left unchanged although ISO 639-1 has a code for them.
 KEEP_THREE_LETTER = ["ave", "lub", "nbl", "nde", "oji"]
@@ -42,7 +210,7 @@ KEEP_THREE_LETTER = ["ave", "lub", "nbl", "nde", "oji"]
 def three_to_two() -> dict[str, str]:
     """Three-letter (both forms) -> two-letter codes, minus the kept ones."""
     out = {}
-    for entry in ISO_639.replace("\n", "|").split("|"):
+    for entry in ISO_639.splitlines():
         parts = entry.split()
         if parts:
             for three in parts[1:]:
