@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
@@ -87,25 +88,50 @@ def _marc_record(rec: ET.Element) -> tuple[str | None, list[dict]]:
     return leader, fields
 
 
+_RECORD_TEXT = re.compile(rb"<(?:[\w.-]+:)?record\b.*?</(?:[\w.-]+:)?record\s*>", re.S)
+_PREFIX = re.compile(rb"<(/?)[\w.-]+:")
+
+
+def _records_one_by_one(content: bytes):
+    """(position, element or None, error) for each record element of a document
+    that does not parse as a whole: each record is parsed on its own, with
+    namespace prefixes dropped, so one bad record does not lose the file."""
+    for i, m in enumerate(_RECORD_TEXT.finditer(content), 1):
+        try:
+            yield i, ET.fromstring(_PREFIX.sub(rb"<\1", m.group(0))), None
+        except ET.ParseError as exc:
+            yield i, None, f"unparsable record: {exc}"
+
+
 def marcxml_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per ``record`` element of each MARCXML file (any namespace),
-    in document order.  A file that is not well-formed yields one row with
-    ``record_ord`` 0 and the parser error."""
+    in document order.  When a file is not well-formed, its records are
+    parsed one by one; a record that still fails yields a row with its
+    position and the parser error, and a file without any record element
+    yields one row with ``record_ord`` 0."""
     for path, content in _files(batches):
         out = {"file": [], "record_ord": [], "leader": [], "fields": [], "error": []}
+
+        def emit(ordinal, leader, fields, error):
+            for k, v in (("file", path), ("record_ord", ordinal), ("leader", leader),
+                         ("fields", fields), ("error", error)):
+                out[k].append(v)
         try:
             root = ET.fromstring(content)
             records = [root] if _local(root.tag) == "record" else [
                 el for el in root.iter() if _local(el.tag) == "record"]
             for i, rec in enumerate(records, 1):
-                leader, fields = _marc_record(rec)
-                for k, v in (("file", path), ("record_ord", i), ("leader", leader),
-                             ("fields", fields), ("error", None)):
-                    out[k].append(v)
+                emit(i, *_marc_record(rec), None)
         except ET.ParseError as exc:
-            for k, v in (("file", path), ("record_ord", 0), ("leader", None),
-                         ("fields", None), ("error", f"unparsable: {exc}")):
-                out[k].append(v)
+            found = False
+            for i, rec, error in _records_one_by_one(content):
+                found = True
+                if rec is None:
+                    emit(i, None, None, error)
+                else:
+                    emit(i, *_marc_record(rec), None)
+            if not found:
+                emit(0, None, None, f"unparsable: {exc}")
         if out["file"]:
             yield pa.RecordBatch.from_pydict(out, schema=_MARCXML)
 

@@ -173,7 +173,7 @@ def marcxml_rows(files: DataFrame, prefix: str = "dumps/marcxml/") -> DataFrame:
 
 
 def read_marcxml(files: DataFrame, prefix: str = "dumps/marcxml/") -> tuple[DataFrame, DataFrame]:
-    """(records, unparsable files) of the MARCXML dumps.
+    """(records, set-aside records or files with the parser error) of the MARCXML dumps.
 
     Records: file, record_ord, record_id (first 001), leader, fields in
     document order; entities decoded, values untrimmed.
@@ -182,4 +182,4 @@ def read_marcxml(files: DataFrame, prefix: str = "dumps/marcxml/") -> tuple[Data
     ok = rows.filter(F.col("error").isNull())
     record_id = F.get(F.filter("fields", lambda f: f["tag"] == "001"), 0)["data"]
     records = ok.select("file", "record_ord", record_id.alias("record_id"), "leader", "fields")
-    return records, rows.filter(F.col("error").isNotNull()).select("file", "error")
+    return records, rows.filter(F.col("error").isNotNull()).select("file", "record_ord", "error")

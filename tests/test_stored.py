@@ -265,3 +265,18 @@ def test_oai_batches_are_full(spark):
     assert sorted((r.batch, r["count"]) for r in got) == [("0000", 1000), ("0001", 1000), ("0002", 1)]
     seqs = sorted(r.seq for r in oai_batches(df, "2025-01-01").select("seq").collect())
     assert seqs == list(range(1, 2002))
+
+
+def test_marcxml_bad_record_is_set_aside(spark):
+    from scriptorium.sources.stored import read_marcxml
+    # A made-up dump whose second record uses an entity XML does not define.
+    doc = (b'<?xml version="1.0"?>\n<marc:collection xmlns:marc="http://www.loc.gov/MARC21/slim">\n'
+           b'<marc:record><marc:leader>00000nam</marc:leader><marc:controlfield tag="001">A</marc:controlfield></marc:record>\n'
+           b'<marc:record><marc:controlfield tag="001">B &egrave;</marc:controlfield></marc:record>\n'
+           b'<marc:record><marc:controlfield tag="001">C</marc:controlfield></marc:record>\n</marc:collection>')
+    files = spark.createDataFrame([("dumps/marcxml/x.xml", doc), ("dumps/marcxml/y.xml", b"not xml")],
+                                  "path string, content binary")
+    recs, bad = read_marcxml(files)
+    assert sorted((r.record_ord, r.record_id) for r in recs.collect()) == [(1, "A"), (3, "C")]
+    assert sorted((r.file, r.record_ord) for r in bad.collect()) == [("dumps/marcxml/x.xml", 2),
+                                                                     ("dumps/marcxml/y.xml", 0)]
