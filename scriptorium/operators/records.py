@@ -2,9 +2,10 @@
 
 The export has one row per MARC field.  ``resolve_field_rows`` picks the
 corrected or original cell values, ``structure_fields`` parses content into
-subfields, and ``assemble_with_class`` groups rows into records in a single
-shuffle keyed by control number, computing everything the class and audit
-reports need in the same aggregate.
+subfields, and ``assemble_with_class`` groups rows into records and their
+class in a single shuffle keyed by control number.  Reports that need only
+flags (audit, quality summary) use ``record_flags``, which aggregates
+booleans and never builds field arrays.
 """
 
 from __future__ import annotations
@@ -119,11 +120,10 @@ def _row_field(kind: Column) -> Column:
 
 
 def assemble_with_class(resolved: DataFrame) -> DataFrame:
-    """One row per non-null control number with its record and report flags.
+    """One row per non-null control number with its record and class.
 
-    Columns: control_number, record_id, leader, fields, has_001, class,
-    no_uniform_title_tags, no_subject_tags.  ``has_001`` is false for control
-    numbers rejected at assembly.  Fields are ordered by export line; only
+    Columns: control_number, record_id, leader, fields, has_001, class.
+    ``has_001`` is false for control numbers rejected at assembly.  Fields are ordered by export line; only
     the last 001 row is kept, at its own position.  Rows are aggregated
     map-side before the shuffle, so a hot record only moves its partial
     lists.
@@ -143,8 +143,6 @@ def assemble_with_class(resolved: DataFrame) -> DataFrame:
                F.collect_list(F.when(kind.isin("control", "data"), entry)).alias("entries"),
                F.bool_or(is_component).alias("any_component"),
                F.bool_or(is_host).alias("any_host"),
-               F.bool_or(F.col("tag").isin(*UNIFORM_TITLE_TAGS)).alias("has_uniform"),
-               F.bool_or(F.col("tag").isin(*SUBJECT_TAGS)).alias("has_subject"),
            ))
     ordered = F.array_sort(F.col("entries"))
     kept = F.filter(ordered, lambda e: (e["f"]["tag"] != "001") | (e["ord"] == F.col("last_001")))
@@ -152,10 +150,7 @@ def assemble_with_class(resolved: DataFrame) -> DataFrame:
         "control_number", "record_id", "leader",
         F.transform(kept, lambda e: e["f"]).alias("fields"),
         F.col("last_001").isNotNull().alias("has_001"),
-        F.when(F.col("any_component"), "component")
-         .when(F.col("any_host"), "host").otherwise("standalone").alias("class"),
-        F.coalesce(~F.col("has_uniform"), F.lit(True)).alias("no_uniform_title"),
-        F.coalesce(~F.col("has_subject"), F.lit(True)).alias("no_subject"),
+        record_class(F.col("any_component"), F.col("any_host")).alias("class"),
     )
 
 
