@@ -280,3 +280,24 @@ def test_marcxml_bad_record_is_set_aside(spark):
     assert sorted((r.record_ord, r.record_id) for r in recs.collect()) == [(1, "A"), (3, "C")]
     assert sorted((r.file, r.record_ord) for r in bad.collect()) == [("dumps/marcxml/x.xml", 2),
                                                                      ("dumps/marcxml/y.xml", 0)]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_fixity_verdicts_brute(spark, request, tables):
+    tdir = request.getfixturevalue(tables)
+    statuses = brute_fixity(tdir)
+    want = []
+    for mets, content in stored(tdir).items():
+        if not mets.endswith("/mets.xml"):
+            continue
+        try:
+            ET.fromstring(content)
+            parsed = True
+        except ET.ParseError:
+            parsed = False
+        mine = [s for m, _, _, s in statuses if m == mets]
+        counts = [mine.count(k) for k in ("ok", "mismatch", "missing")]
+        verdict = "ok" if parsed and counts[0] == len(mine) else "failed"
+        want.append((mets, len(mine), *counts, verdict))
+    got = [tuple(r) for r in PF.mets_fixity_audit(spark, tdir).collect()]
+    assert sorted(got) == sorted(want)
