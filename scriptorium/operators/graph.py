@@ -23,7 +23,8 @@ def follow_parents(nodes: DataFrame, edges: DataFrame, node_col: str, parent_col
     of steps; if the chain revisits a node, top is NULL and depth counts the
     distinct nodes visited after the start.
     """
-    e = edges.select(F.col(node_col).alias("_n"), F.col(parent_col).alias("_p"))
+    # Edges are read once per step: store them rather than re-derive them each time.
+    e = _cut(edges.select(F.col(node_col).alias("_n"), F.col(parent_col).alias("_p")))
     start = nodes.select(F.col(node_col).alias("start")).distinct()
     with_parent = start.join(e, start["start"] == e["_n"], "left")
     done = [with_parent.filter(F.col("_p").isNull())
