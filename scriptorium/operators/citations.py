@@ -285,8 +285,8 @@ def citation_fields(items: DataFrame) -> DataFrame:
     template = F.coalesce(
         F.element_at(F.create_map(*[F.lit(x) for kv in TEMPLATES.items() for x in kv]), F.col("item_type")),
         F.lit("Cite"))
-    pages = F.regexp_replace(F.col("num_pages"), r"[^0-9ivxlcdm]+", "–")
     pmid, pmcid, jstor = identifiers_from_text(F.col("abstract"), F.col("url"))
+    access = F.col("access_date") if "access_date" in items.columns else F.lit(None).cast("string")
     props = F.concat(
         credits(F.col("creators"), F.col("item_type")),
         F.array(
@@ -297,17 +297,23 @@ def citation_fields(items: DataFrame) -> DataFrame:
             prop("location", F.col("place")),
             prop("date", citation_date(F.col("date"))),
             prop("language", two_letter_language(F.col("language"))),
-            prop("pages", F.when(F.col("item_type") != "book", pages)),
             prop("isbn", F.col("isbn")),
             prop("issn", F.col("issn")),
             prop("doi", F.col("doi")),
             prop("pmid", pmid),
             prop("pmc", pmcid),
             prop("jstor", jstor),
-            prop("url", F.col("url"))))
+            # A URL is cited only together with the date it was accessed.
+            prop("url", F.when(access.isNotNull(), F.col("url"))),
+            prop("accessdate", access)))
     return items.select(F.col("item_id"), template.alias("template"), props.alias("properties"))
 
 
+def page_range(pages: Column) -> Column:
+    """The first non-digit run of a page statement becomes an en dash ('12-15' -> '12–15')."""
+    return F.regexp_replace(pages, r"^([0-9]*)[^0-9]+", "$1–")
+
+
 def render(template: Column, properties: Column) -> Column:
     """Wiki text: the template line, one '| key = value' line per non-empty
     property (first assignment wins), and the closing braces, CRLF-separated."""

@@ -186,3 +186,13 @@ def test_credits_by_type(spark):
     got = [{p.key: p.value for p in r[0] if p.value} for r in df.select(credits(F.col("c"), F.col("t"))).collect()]
     assert got[0] == {"last": "Rossi", "first": "Anna", "coauthors": "Luca Bianchi"}
     assert got[1] == {"people": "Rossi, Anna (author); Bianchi, Luca (author); Coro Alto (contributor)"}
+
+
+def test_page_range_and_access_date(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from scriptorium.operators.citations import page_range
+    df = spark.createDataFrame([("12-15",), ("12 - 15, 20-22",)], "p string")
+    assert [r[0] for r in df.select(page_range(F.col("p"))).collect()] == ["12–15", "12–15, 20-22"]
+    text = P.render_citations(spark, sf001).first().wikitext
+    assert "| url = " in text and "| accessdate = " in text
