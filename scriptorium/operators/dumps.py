@@ -103,10 +103,11 @@ def extract_subjects(records: DataFrame, id_lines: DataFrame) -> DataFrame:
     """Subject fields 601-609 and 676 of the first record of each requested id."""
     ids = id_lines.select(F.col("id").alias("record_id")).distinct()
     wanted = records.join(ids, "record_id", "left_semi")
-    # Records sharing an id are few (copies across dumps), so one window per
-    # id picks the first without reading the dumps twice.
-    first = Window.partitionBy("record_id").orderBy("file", "record_ord")
-    chosen = wanted.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") == 1)
+    # The first record of each id travels through a partial aggregation:
+    # one candidate per id and partition, so many copies of one id cost
+    # little and the dumps are decoded once.
+    chosen = (wanted.groupBy("record_id")
+              .agg(F.min_by("fields", F.struct("file", "record_ord")).alias("fields")))
     fields = _numbered_fields(chosen, ["record_id"])
     tag = F.col("f.tag")
     return (fields.filter(tag.rlike("^60[1-9]$") | (tag == "676"))
