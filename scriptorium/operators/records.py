@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from scriptorium.functions.columns import (blank_to_null, first_nonblank,
                                            marc_field, subfield_array,
                                            subfield_text)
+from scriptorium.schemas import FIELDS_DDL
 
 CONTROL_TAGS = ["001", "003", "005", "007", "008"]
 # Tags whose stored backslashes stand for spaces (leader and control fields).
@@ -246,38 +247,58 @@ OPEN_ACCESS_PHRASE = "Opera liberamente accessibile"
 REPRODUCTION_PHRASE = "Electronic reproduction"
 
 
+def _is_music(leader: Column) -> Column:
+    return F.coalesce(F.substring(leader, 7, 1) == "j", F.lit(False))
+
+
+def _open_access(f: Column) -> Column:
+    return (f["tag"] == "506") & F.coalesce(
+        subfield_text(f["subfields"]).contains(OPEN_ACCESS_PHRASE), F.lit(False))
+
+
+def _with_agency(f: Column, agency: str) -> Column:
+    """An electronic-reproduction 533 with its first $c replaced by a final agency $c."""
+    subs = f["subfields"]
+    hit = (f["tag"] == "533") & F.coalesce(subfield_text(subs).contains(REPRODUCTION_PHRASE), F.lit(False))
+    first_c = F.array_position(F.transform(subs, lambda s: s["code"]), "c")
+    without = F.filter(subs, lambda s, i: (i + 1) != first_c)
+    return F.when(hit, f.withField("subfields", F.concat(without, subfield_array(("c", agency))))).otherwise(f)
+
+
 def normalize_licence(records: DataFrame) -> DataFrame:
     """Remove every 540 and append the CC BY-SA 4.0 licence, except on music
     recordings (leader offset 6 is 'j')."""
-    music = F.coalesce(F.substring("leader", 7, 1) == "j", F.lit(False))
     kept = F.filter("fields", lambda f: f["tag"] != "540")
     return records.withColumn(
-        "fields", F.when(music, kept).otherwise(F.concat(kept, F.array(licence_field()))))
+        "fields", F.when(_is_music(F.col("leader")), kept).otherwise(F.concat(kept, F.array(licence_field()))))
 
 
 def normalize_access(records: DataFrame) -> DataFrame:
     """If any 506 declares free access, replace all 506s with one standard field."""
-    def qualifies(f):
-        return (f["tag"] == "506") & F.coalesce(
-            subfield_text(f["subfields"]).contains(OPEN_ACCESS_PHRASE), F.lit(False))
-    any_open = F.exists("fields", qualifies)
+    any_open = F.exists("fields", _open_access)
     replaced = F.concat(F.filter("fields", lambda f: f["tag"] != "506"), F.array(access_field()))
     return records.withColumn("fields", F.when(any_open, replaced).otherwise(F.col("fields")))
 
 
 def normalize_reproduction(records: DataFrame, agency: str) -> DataFrame:
     """On electronic-reproduction 533 fields, move the agency into a final $c."""
-    def fix(f):
-        subs = f["subfields"]
-        hit = (f["tag"] == "533") & F.coalesce(
-            subfield_text(subs).contains(REPRODUCTION_PHRASE), F.lit(False))
-        first_c = F.array_position(F.transform(subs, lambda s: s["code"]), "c")
-        without = F.filter(subs, lambda s, i: (i + 1) != first_c)
-        new = F.concat(without, subfield_array(("c", agency)))
-        return F.when(hit, f.withField("subfields", new)).otherwise(f)
-    return records.withColumn("fields", F.transform("fields", fix))
+    return records.withColumn("fields", F.transform("fields", lambda f: _with_agency(f, agency)))
 
 
 def normalize_record_fields(records: DataFrame, agency: str) -> DataFrame:
-    """Licence, then access, then reproduction normalisation."""
-    return normalize_reproduction(normalize_access(normalize_licence(records)), agency)
\ No newline at end of file
+    """Licence, then access, then reproduction normalisation, in one pass.
+
+    Gives the same fields as applying the three in turn: 540s (and, when any
+    506 declares free access, all 506s) are dropped while 533s are fixed in
+    the same traversal, then the licence and access fields are appended in
+    that order.  A record with a huge field list is walked twice, not six
+    times.
+    """
+    music = _is_music(F.col("leader"))
+    any_open = F.exists("fields", _open_access)
+    kept = F.filter("fields", lambda f: (f["tag"] != "540") & ~(any_open & (f["tag"] == "506")))
+    fixed = F.transform(kept, lambda f: _with_agency(f, agency))
+    none = F.array().cast(FIELDS_DDL)
+    tail_licence = F.when(music, none).otherwise(F.array(licence_field()))
+    tail_access = F.when(any_open, F.array(access_field())).otherwise(none)
+    return records.withColumn("fields", F.concat(fixed, tail_licence, tail_access))
