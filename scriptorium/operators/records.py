@@ -295,10 +295,13 @@ def normalize_record_fields(records: DataFrame, agency: str) -> DataFrame:
     times.
     """
     music = _is_music(F.col("leader"))
-    any_open = F.exists("fields", _open_access)
+    # Decided once per record, then read inside the per-field lambda.
+    any_open = F.col("_open")
     kept = F.filter("fields", lambda f: (f["tag"] != "540") & ~(any_open & (f["tag"] == "506")))
     fixed = F.transform(kept, lambda f: _with_agency(f, agency))
     none = F.array().cast(FIELDS_DDL)
     tail_licence = F.when(music, none).otherwise(F.array(licence_field()))
     tail_access = F.when(any_open, F.array(access_field())).otherwise(none)
-    return records.withColumn("fields", F.concat(fixed, tail_licence, tail_access))
+    return (records.withColumn("_open", F.exists("fields", _open_access))
+            .withColumn("fields", F.concat(fixed, tail_licence, tail_access))
+            .drop("_open"))
