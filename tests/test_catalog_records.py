@@ -100,3 +100,16 @@ def test_marcxml_round_trip(spark, sf001, tmp_path):
                   records.select("record_id", "leader", "fields").collect())
     assert len(got) == len(want) == records.count()
     assert got == want
+
+
+def test_duplicate_titles_found(spark):
+    from scriptorium.plans.catalog import title_keys
+    # Made-up export rows: two records whose titles differ only in case,
+    # punctuation and spacing, and a third with another year.
+    rows = [(1, "A", "001", "A"), (2, "A", "245", "$aIl  Viaggio!$bx"), (3, "A", "260", "$aRoma$c 1900"),
+            (4, "B", "001", "B"), (5, "B", "245", "$ail viaggio"), (6, "B", "260", "$c1900"),
+            (7, "C", "001", "C"), (8, "C", "245", "$aIl viaggio"), (9, "C", "260", "$c1901"),
+            (10, "D", "245", "$aIl viaggio"), (11, "D", "260", "$c1900")]
+    df = spark.createDataFrame(rows, "row_ord long, control_number string, tag string, content string")
+    keys = {r.control_number: r.key for r in title_keys(df).collect()}
+    assert keys == {"A": "il viaggio|1900", "B": "il viaggio|1900", "C": "il viaggio|1901"}
