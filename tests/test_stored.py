@@ -301,3 +301,15 @@ def test_fixity_verdicts_brute(spark, request, tables):
         want.append((mets, len(mine), *counts, verdict))
     got = [tuple(r) for r in PF.mets_fixity_audit(spark, tdir).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_quoted_cells_and_blank_lines(spark):
+    from scriptorium.sources.stored import read_catalog_table
+    # A made-up request table: a quoted note spanning two lines with a doubled
+    # quote, an empty cell, and blank lines at the end.
+    text = 'pid\tpath\tfid\tnote\nP1\ta/b.jpg\t\t"two\nlines, ""quoted"""\nP2\t\tF2\tplain\n\n\n'
+    files = spark.createDataFrame([("requests/r.tsv", text.encode())], "path string, content binary")
+    got = [tuple(r) for r in read_catalog_table(files, "requests/", ["pid", "path"],
+                                                ["pid", "path", "fid", "note"]).orderBy("line").collect()]
+    assert got == [("requests/r.tsv", 1, "P1", "a/b.jpg", None, 'two\nlines, "quoted"'),
+                   ("requests/r.tsv", 2, "P2", None, "F2", "plain")]
