@@ -313,3 +313,38 @@ def test_quoted_cells_and_blank_lines(spark):
                                                 ["pid", "path", "fid", "note"]).orderBy("line").collect()]
     assert got == [("requests/r.tsv", 1, "P1", "a/b.jpg", None, 'two\nlines, "quoted"'),
                    ("requests/r.tsv", 2, "P2", None, "F2", "plain")]
+
+
+def _iso2709(fields):
+    """Encode (tag, body bytes) fields as one ISO 2709 record."""
+    directory, data = b"", b""
+    for tag, body in fields:
+        body = body + b"\x1e"
+        directory += tag.encode() + b"%04d%05d" % (len(body), len(data))
+        data += body
+    base = 24 + len(directory) + 1
+    total = base + len(data) + 1
+    leader = b"%05d" % total + b"nam0 22" + b"%05d" % base + b"   450 "
+    return leader + directory + b"\x1e" + data + b"\x1d"
+
+
+def test_marc_binary_reasons(spark):
+    from scriptorium.sources.stored import read_marc_binary
+    # Made-up records: one valid, then deliberately broken copies.
+    good = _iso2709([("001", b"R1"), ("200", b"1 \x1faTitolo \xc3\xa8\x1ffAutore")])
+    bad_len = b"99999" + good[5:]
+    bad_utf8 = _iso2709([("001", b"R3"), ("200", b"  \x1faBad \xff byte")])
+    outside = bytearray(_iso2709([("001", b"R4")]))
+    outside[24 + 3:24 + 7] = b"0999"
+    bad_dir = good[:12] + b"00030" + good[17:]
+    dump = good + bad_len + bad_utf8 + bytes(outside) + bad_dir
+    files = spark.createDataFrame([("dumps/unimarc/t.mrc", dump)], "path string, content binary")
+    recs, bad = read_marc_binary(files)
+    r = recs.collect()
+    assert [(x.record_ord, x.record_id) for x in r] == [(1, "R1")]
+    assert [(f.tag, f.ind1, f.ind2, f.data, f.subfields and [tuple(s) for s in f.subfields])
+            for f in r[0].fields] == [("001", None, None, "R1", None),
+                                      ("200", "1", " ", None, [("a", "Titolo è"), ("f", "Autore")])]
+    reasons = {x.record_ord: x.reason for x in bad.collect()}
+    assert reasons == {2: "length mismatch", 3: "invalid UTF-8", 4: "directory entry outside data",
+                       5: "bad directory"}
