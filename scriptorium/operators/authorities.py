@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scriptorium.functions.columns import dollar_text, drop_codes, marc_field, subfield_array
+from scriptorium.functions.columns import dollar_text, drop_codes, marc_field, name_key, subfield_array
 from scriptorium.schemas import FIELDS_DDL, SUBFIELDS_DDL
 
 # Bibliographic tag -> authority file it feeds.
@@ -162,6 +162,19 @@ def build_authority_records(headings: DataFrame, as_of: Column, agency: str) ->
         fields.alias("fields"))
 
 
+def heading_variants(deduped: DataFrame) -> DataFrame:
+    """auth_tag, name, headings, fingerprints: distinct headings of one file whose
+    values read the same once normalised (lower case, non-word characters as
+    spaces).  A partial aggregation per (file, name)."""
+    text = F.array_join(F.transform("subfields", lambda s: s["value"]), " ")
+    keyed = deduped.select("auth_tag", "fingerprint", name_key(text).alias("name"))
+    return (keyed.filter(F.col("name") != "")
+            .groupBy("auth_tag", "name")
+            .agg(F.count(F.lit(1)).alias("headings"),
+                 F.array_sort(F.collect_list("fingerprint")).alias("fingerprints"))
+            .filter(F.col("headings") > 1))
+
+
 def authority_pipeline(structured: DataFrame) -> DataFrame:
     """Candidates -> fingerprint dedupe -> heading dedupe -> clean -> Dewey captions."""
     return expand_dewey_captions(clean_headings(dedupe_by_heading(

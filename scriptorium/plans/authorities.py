@@ -115,6 +115,16 @@ def subject_heading_top_k(spark: SparkSession, tables_dir: str, k: int = 20) ->
     return ranked.select(F.col("rank").cast("int"), "heading", "records")
 
 
+def authority_heading_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headings of one authority file that read the same once normalised
+    (values only, lower case, non-word characters as spaces) but have
+    different fingerprints: candidates for merging.
+
+    auth_tag, name, headings (distinct fingerprints), fingerprints (sorted).
+    """
+    return A.heading_variants(A.dedupe_by_fingerprint(_candidates(spark, tables_dir)))
+
+
 # --- DuckDB reference SQL ------------------------------------------------------
 
 CANDIDATES_CTE = STRUCTURED_ROWS_CTE + r""",
@@ -225,3 +235,14 @@ FROM counts ORDER BY records DESC, heading LIMIT 20"""
 # Exact distinct counts: the estimates must lie within 5 % of these.
 HEADING_CARDINALITY_EXACT_SQL = f"""WITH {CANDIDATES_CTE}
 SELECT auth_tag, count(DISTINCT fingerprint)::DOUBLE AS headings_estimate FROM candidates GROUP BY auth_tag"""
+
+AUTHORITY_HEADING_VARIANTS_SQL = f"""WITH {CANDIDATES_CTE},
+named_heads AS (
+  SELECT auth_tag, fingerprint,
+         trim(regexp_replace(lower(regexp_replace(
+             array_to_string(list_transform(subfields, lambda s: s.value), ' '),
+             '[^\\p{{L}}\\p{{N}}_]', ' ', 'g')), ' +', ' ', 'g')) AS name
+  FROM by_fingerprint
+)
+SELECT auth_tag, name, count(*)::BIGINT AS headings, list_sort(list(fingerprint)) AS fingerprints
+FROM named_heads WHERE name != '' GROUP BY auth_tag, name HAVING count(*) > 1"""

@@ -14,6 +14,7 @@ CASES = [
     (P.build_authority_records, P.AUTHORITY_RECORDS_SQL),
     (P.heading_usage_counts, P.HEADING_USAGE_COUNTS_SQL),
     (P.subject_heading_top_k, P.SUBJECT_HEADING_TOP_K_SQL),
+    (P.authority_heading_variants, P.AUTHORITY_HEADING_VARIANTS_SQL),
 ]
 
 
@@ -55,3 +56,16 @@ def test_fingerprint_ignores_order_and_spacing(spark):
     df = spark.createDataFrame([([("a", "Rossi"), ("d", "1900")],), ([("d", "1900 "), ("a", "Rossi")],)],
                                f"s {SUBFIELDS_DDL}")
     assert len({r.f for r in df.select(fingerprint(df.s).alias("f")).collect()}) == 1
+
+
+def test_heading_variants(spark):
+    from scriptorium.operators.authorities import dedupe_by_fingerprint, fingerprint, heading_variants
+    from scriptorium.schemas import SUBFIELDS_DDL
+    # Made-up headings: two spellings of one name, and one unrelated name.
+    rows = [(1, "100", [("a", "Rossi, Mario"), ("d", "1900-1980")]),
+            (2, "100", [("a", "ROSSI MARIO"), ("d", "1900 1980")]),
+            (3, "100", [("a", "Bianchi, Anna")])]
+    df = spark.createDataFrame(rows, f"ord long, auth_tag string, subfields {SUBFIELDS_DDL}")
+    cands = df.withColumn("fingerprint", fingerprint(df.subfields))
+    got = heading_variants(dedupe_by_fingerprint(cands)).collect()
+    assert [(r.auth_tag, r.name, r.headings) for r in got] == [("100", "rossi mario 1900 1980", 2)]
