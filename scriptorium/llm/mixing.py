@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scriptorium.llm.columns import words_of
+from scriptorium.llm.columns import let, words_of
 from scriptorium.session import materialize
 from scriptorium.sources.tables import load_table
 
@@ -142,32 +142,30 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: i
     pieces stand in text order, one per line.  n_chars, if present, follows
     the new text.
     """
-    pieces, _ = mix_sources(docs, weights, seed)
-    # Neighbouring blocks of a document form one run of words.
-    ranges = F.sort_array(F.collect_list(F.struct("first_word", "n_words")))
-    drawn = (pieces.groupBy("doc_id", "text_hash", "copy", "draw")
-             .agg(ranges.alias("ranges"), F.sum("n_words").alias("drawn_words"))
-             .select(F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"),
-                              F.col("copy").alias("copy")).alias("_key"), "ranges", "drawn_words"))
-    keyed = (docs.withColumn("text_hash", F.xxhash64("text")).withColumn("_copy", _copy_number())
-             .withColumn("_hash", F.col("text_hash")).drop("text_hash"))
-    joined = keyed.join(drawn, (F.col("doc_id").eqNullSafe(F.col("_key.id"))) & (F.col("_hash") == F.col("_key.hash"))
-                        & (F.col("_copy") == F.col("_key.copy")))
-    words = words_of(F.col("text"))
-    some = F.aggregate(
-        F.col("ranges"), F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end")),
-        lambda acc, r: F.struct(
-            F.concat(acc["text"], F.when(r["first_word"] == 0, "").when(r["first_word"] == acc["end"], " ")
-                     .otherwise("\n"),
-                     F.array_join(F.slice(F.col("_words"), (r["first_word"] + 1).cast("int"),
-                                          r["n_words"].cast("int")), " ")).alias("text"),
-            (r["first_word"] + r["n_words"]).alias("end")))["text"]
-    out = joined.withColumn("_words", words)
-    text = F.when(F.col("drawn_words") == F.size("_words"), F.col("text")).otherwise(F.ltrim(some))
-    out = out.withColumn("text", text)
+    pieces, _ = mix_sources(docs.select("doc_id", "source", "text"), weights, seed)
+    key = ["doc_id", "text_hash", "copy"]
+    drawn = (pieces.groupBy(*key, "draw")
+             .agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("ranges"),
+                  F.sum("n_words").alias("drawn_words")))
+    own = (docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
+           .withColumn("copy", _copy_number()).drop("source"))
+    joined = own.alias("own").join(drawn.alias("drawn"), (
+        F.col("own.doc_id").eqNullSafe(F.col("drawn.doc_id")) & (F.col("own.text_hash") == F.col("drawn.text_hash"))
+        & (F.col("own.copy") == F.col("drawn.copy"))))
+
+    def drawn_text(words: Column) -> Column:
+        # Ranges that touch go on in the same line.
+        parts = F.transform(F.col("ranges"), lambda r, i: F.concat(
+            F.when(i == 0, "").when(F.get(F.col("ranges"), i - 1)["first_word"]
+                                    + F.get(F.col("ranges"), i - 1)["n_words"] == r["first_word"], " ").otherwise("\n"),
+            F.array_join(F.slice(words, (r["first_word"] + 1).cast("int"), r["n_words"].cast("int")), " ")))
+        return F.when(F.col("drawn_words") == F.size(words), F.col("row.text")).otherwise(F.array_join(parts, ""))
+
+    mixed = joined.select("row", let(words_of(F.col("row.text")), drawn_text).alias("mixed_text"))
+    new = {"text": F.col("mixed_text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        new["n_chars"] = F.char_length("mixed_text").cast(docs.schema["n_chars"].dataType)
+    return mixed.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -249,7 +249,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         return pa.table([*(texts[n] for n in names), pa.array(kept, pa.binary()), pa.array(removed), pa.array(spans)],
                         names=[*names, "_kept", "_removed", "_spans"])
 
-    schema = StructType(docs.schema.fields).add("_kept", "binary").add("_removed", "long").add("_spans", "long")
+    schema = StructType(list(docs.schema.fields)).add("_kept", "binary").add("_removed", "long").add("_spans", "long")
     return exchange.finish(blocked, counted.union(searched), make, schema)
 
 
