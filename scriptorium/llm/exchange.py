@@ -52,6 +52,22 @@ def bucket_cuts(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.searchsorted(keys, np.array([width * b for b in range(1, buckets)], np.uint64))
 
 
+def _narrow(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, in as many bytes each as the largest needs."""
+    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
+    width = max(1, (int(steps[1:].max(initial=0)).bit_length() + 7) // 8)
+    return keys[:1].tobytes() + bytes([width]) + steps[1:].view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _widen(data: memoryview) -> np.ndarray:
+    width = data[8]
+    steps = np.frombuffer(data[9:], np.uint8).reshape(-1, width)
+    keys = np.zeros((len(steps) + 1, 8), np.uint8)
+    keys[1:, :width] = steps
+    keys[0] = np.frombuffer(data[:8], np.uint8)
+    return np.cumsum(keys.view("<u8").ravel(), dtype=np.uint64)
+
+
 def packed(rows: list[tuple[int, int, bytes, bytes]]) -> pa.Table:
     """Rows of (bucket, block, keys, payload) as a table."""
     return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 4, _PACKED)],
@@ -61,16 +77,19 @@ def packed(rows: list[tuple[int, int, bytes, bytes]]) -> pa.Table:
 def _pack(block: int, statistics: Statistics, buckets: int) -> pa.Table:
     keys, values = statistics
     cuts = bucket_cuts(keys, buckets)
-    return packed([(b, block, k.tobytes(), v.tobytes())
+    return packed([(b, block, _narrow(k), v.tobytes())
                    for b, (k, v) in enumerate(zip(np.split(keys, cuts), np.split(values, cuts))) if len(k)])
 
 
 def _combined(rows: pa.Table, dtype: str, combine: np.ufunc) -> pa.Table:
     """Each block's keys of a bucket, with the values combined over all blocks."""
-    keys = [np.frombuffer(k.as_buffer(), "<u8") for k in rows["keys"]]
+    keys = [_widen(memoryview(k.as_buffer())) for k in rows["keys"]]
     every = np.concatenate(keys)
-    found, values = distinct(every, np.concatenate([np.frombuffer(v.as_buffer(), dtype) for v in rows["payload"]]), combine)
-    values = values.astype(dtype)  # sums of small integers come in a wider type
+    values = np.concatenate([np.frombuffer(v.as_buffer(), dtype) for v in rows["payload"]])
+    found, values = distinct(every, values.astype(float) if dtype[1] == "f" else values, combine)
+    if dtype[1] == "u":  # sums of small integers come in a wider type; large ones stay at the most that fits
+        values = np.minimum(values, np.iinfo(dtype).max)
+    values = values.astype(dtype)
     answers = [values[np.searchsorted(found, k)].tobytes() for k in keys]
     empty = pa.array([b""] * len(answers), pa.binary())
     return pa.Table.from_arrays([rows["bucket"], rows["block"], empty, pa.array(answers, pa.binary())], schema=_PACKED)

@@ -100,22 +100,25 @@ class _Tokens:
     def _triples(self) -> np.ndarray:
         return _pair(self.context2[self.long], self.word[self.long], 4)
 
+    def _longer_keys(self) -> np.ndarray:
+        return np.concatenate([self._triples(), self.context1[self.seen1 >= LEAST_SEEN], np.array([_WORDS])])
+
     def longer(self) -> exchange.Statistics:
         own = self.learned
         floor = np.maximum(self.count0 - DISCOUNT, DISCOUNT) / max(self.total, 1)
         count, seen = np.maximum(self.count1, 1), np.maximum(self.seen1, 1)
         gain = np.where(own, np.log(count / seen) - np.log(floor) - PENALTY / count, 0.0)
-        keys = [self._triples(), self.context1, np.array([_WORDS])]
         known = np.where(own, 1.0 / np.maximum(self.count0, 1), 0.0).sum()
-        return exchange.distinct(np.concatenate(keys), np.concatenate([own[self.long].astype(float), gain, [known]]), np.add)
+        values = [own[self.long].astype(float), gain[self.seen1 >= LEAST_SEEN], [known]]
+        return exchange.distinct(self._longer_keys(), np.concatenate(values), np.add)
 
     def _read_longer(self, answers: pa.Table) -> None:
-        keys = exchange.distinct(np.concatenate([self._triples(), self.context1, [_WORDS]]), np.zeros(
-            int(self.long.sum()) + len(self.word) + 1), np.add)[0]
-        got = exchange.read_answers(answers, "<f8", 2)
+        keys = np.unique(self._longer_keys())
+        got = exchange.read_answers(answers, "<f4", 2)
         look = lambda k: got[np.searchsorted(keys, k)]
         self.vocabulary = round(look(np.array([_WORDS]))[0])
-        self.keep1 = (look(self.context1) > 0) & (self.seen1 >= LEAST_SEEN)
+        self.keep1 = self.seen1 >= LEAST_SEEN
+        self.keep1[self.keep1] = look(self.context1[self.keep1]) > 0
         self.count2 = np.zeros(len(self.word))
         self.count2[self.long] = look(self._triples())
         unseen = DISCOUNT * self.vocabulary / self.total if self.total else 1.0
@@ -131,7 +134,7 @@ class _Tokens:
         return exchange.distinct(self.context2[at], np.where(own, gain, 0.0), np.add)
 
     def _read_gains(self, answers: pa.Table) -> None:
-        got = exchange.read_answers(answers, "<f8", 3)
+        got = exchange.read_answers(answers, "<f4", 3)
         contexts = self.context2[self.long]
         keep = np.zeros(len(self.word), bool)
         keep[self.long] = got[np.unique(contexts, return_inverse=True)[1]] > 0 if len(contexts) else False
@@ -164,9 +167,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     blocked, blocks = exchange.in_blocks(marked)
     first = exchange.gather(blocked, blocks, lambda texts: _Tokens(texts, None, 0).counts(), "<i8",
                             np.add).withColumn("step", F.lit(1))
-    second = exchange.gather(blocked, blocks, lambda texts, got: _Tokens(texts, got, 1).longer(), "<f8", np.add,
+    second = exchange.gather(blocked, blocks, lambda texts, got: _Tokens(texts, got, 1).longer(), "<f4", np.add,
                              first).withColumn("step", F.lit(2))
-    third = exchange.gather(blocked, blocks, lambda texts, got: _Tokens(texts, got, 2).gains(), "<f8", np.add,
+    third = exchange.gather(blocked, blocks, lambda texts, got: _Tokens(texts, got, 2).gains(), "<f4", np.add,
                             first.union(second)).withColumn("step", F.lit(3))
     return exchange.finish(blocked, first.union(second).union(third), _score, _SCORED)
 

@@ -32,6 +32,8 @@ from scriptorium.sources.tables import load_table
 LENGTH = 50
 PIECE = 16
 _LAST = np.iinfo(np.int64).max
+_BUCKETS_PER_BLOCK = 6  # keeps a bucket's suffixes, of some 100 bytes each while sorted, in little memory
+_KEY_SHIFT = np.uint64(16)  # anchors only select candidates, so 48 bits do
 
 
 class _Stretches:
@@ -78,14 +80,17 @@ class _Stretches:
             low = np.minimum(low[:-done], low[done:])
             done *= 2
         rest = width - done
-        return np.minimum(low[:-rest], low[rest:]) if rest else low
+        low = np.minimum(low[:-rest], low[rest:]) if rest else low
+        # Smallest hashes crowd near 0; mixed once more they spread over all buckets.
+        return mix(low) >> _KEY_SHIFT << _KEY_SHIFT
 
     def documents_per_anchor(self) -> exchange.Statistics:
         order = np.lexsort((self.docs[self.owners], self.anchors))
         anchors, docs = self.anchors[order], self.docs[self.owners[order]]
         new = np.ones(len(order), bool)
         new[1:] = (anchors[1:] != anchors[:-1]) | (docs[1:] != docs[:-1])
-        return exchange.distinct(anchors[new], np.ones(int(new.sum()), np.uint32), np.add)
+        anchors, counts = exchange.distinct(anchors[new], np.ones(int(new.sum()), np.uint32), np.add)
+        return anchors, np.minimum(counts, 0xFFFF)
 
     def shared(self, documents: np.ndarray) -> tuple[np.ndarray, list[bytes], list[tuple[int, bytes]]]:
         """Stretches whose anchor several documents have.
@@ -168,7 +173,7 @@ def first_documents(texts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
 def _send_stretches(block: int, texts: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     """The block's distinct shared stretches with their first document, by bucket."""
     stretches = _Stretches(texts)
-    at, bodies, known = stretches.shared(exchange.read_answers(answers, "<u4", 1))
+    at, bodies, known = stretches.shared(exchange.read_answers(answers, "<u2", 1))
     first: dict[bytes, int] = {}
     for body, doc in zip(bodies, stretches.docs[stretches.owners[at]].tolist()):
         first[body] = min(doc, first.get(body, _LAST))
@@ -201,7 +206,7 @@ def _search_bucket(rows: pa.Table) -> pa.Table:
 def _cut(texts: pa.Table, answers: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Remaining bytes, number of removed bytes and number of removed runs of every text."""
     stretches = _Stretches(texts)
-    at, bodies, known = stretches.shared(exchange.read_answers(answers, "<u4", 1))
+    at, bodies, known = stretches.shared(exchange.read_answers(answers, "<u2", 1))
     first = exchange.read_answers(answers, "<i8", 2)
     begins, place = {}, 0
     for _, text in known:
@@ -232,10 +237,12 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     removed bytes and ``_spans`` their runs.
     """
     blocked, blocks = exchange.in_blocks(docs)
-    counted = exchange.gather(blocked, blocks, _count_anchors, "<u4", np.add).withColumn("step", F.lit(1))
+    counted = exchange.gather(blocked, blocks, _count_anchors, "<u2", np.add).withColumn("step", F.lit(1))
+
+    buckets = blocks * _BUCKETS_PER_BLOCK
 
     def send(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
-        return _send_stretches(key[0].as_py(), texts, answers, blocks) if texts.num_rows else exchange.packed([])
+        return _send_stretches(key[0].as_py(), texts, answers, buckets) if texts.num_rows else exchange.packed([])
 
     def search(rows: pa.Table) -> pa.Table:
         return _search_bucket(rows)

@@ -7,11 +7,13 @@ matrix:
 1. Shingles are ordered from rare to common by their number of documents.
    Two linked documents share one of their rarest quarter (plus one), so
    only shared shingles of that part are tokens of the matrix.
-2. Documents with equal sets count as one.  Each is compared with the first
-   document of its tokens; those that link form the groups.
-3. The matrix holds each group's token union.  A document outside a group
-   can link into it only if their tokens overlap and its size suits the
-   group's sizes.  Only such groups are opened and compared one by one.
+2. Documents with equal sets count as one.  Each is compared with the leader
+   of another group that it shares most tokens with; groups that link merge,
+   and this is repeated until no document finds a link.
+3. The matrix holds each group's token union.  The tokens that a document
+   has in common with a group bound its overlap with every member.  Only
+   groups that the bound can't rule out are opened, and their members
+   compared one by one.
 
 Copies are never paired with each other, and neither are members of a group.
 
@@ -35,7 +37,10 @@ from scriptorium.sources.tables import load_table
 WORDS = 5
 PERCENT = 75  # least similarity
 
-_SKETCH = ("doc_id long, n_shingles long, set_a long, set_b long, tokens array<long>, shingles array<long>")
+# Shingles are in order of rarity; n_tokens of them, after first_token, are tokens.
+_SKETCH = ("doc_id long, n_shingles long, set_a long, set_b long, first_token int, n_tokens int, shingles array<long>")
+# Frequencies only order the shingles, so keys of 48 bits and counts of 16 do.
+_KEY_SHIFT = np.uint64(16)
 
 
 def _shingle_sets(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -50,25 +55,25 @@ def _shingle_sets(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _frequencies(texts: pa.Table) -> exchange.Statistics:
-    shingles, _ = _shingle_sets(texts)
-    return exchange.distinct(shingles, np.ones(len(shingles), np.uint32), np.add)
+    keys = _shingle_sets(texts)[0] >> _KEY_SHIFT
+    keys, counts = exchange.distinct(keys, np.ones(len(keys), np.uint32), np.add)
+    return keys << _KEY_SHIFT, np.minimum(counts, 0xFFFF)
 
 
 def _sketch(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Size and signature of each set; its tokens and whole set if it has tokens."""
     shingles, bounds = _shingle_sets(texts)
-    frequency = exchange.read_answers(answers, "<u4")[np.unique(shingles, return_inverse=True)[1]]
+    frequency = exchange.read_answers(answers, "<u2")[np.unique(shingles >> _KEY_SHIFT, return_inverse=True)[1]]
     rows = []
     for doc, a, b in zip(texts["doc_id"].to_pylist(), bounds[:-1], bounds[1:]):
         s, f, n = shingles[a:b], frequency[a:b], int(b - a)
-        rare = np.lexsort((s, f))[:n - (n * PERCENT + 99) // 100 + 1]
-        tokens = s[rare][f[rare] > 1].view(np.int64)
-        shared = len(tokens) > 0
-        rows.append((doc, n, int(s.sum(dtype=np.uint64).view(np.int64)) if n else 0,
-                     int(mix(s).sum(dtype=np.uint64).view(np.int64)) if n else 0,
-                     tokens if shared else None, s.view(np.int64) if shared else None))
-    types = (pa.int64(),) * 4 + (pa.list_(pa.int64()),) * 2
-    names = ("doc_id", "n_shingles", "set_a", "set_b", "tokens", "shingles")
+        order = np.lexsort((s, f))
+        first = int((f == 1).sum())  # shingles of this document alone come before the tokens
+        tokens = max(0, n - (n * PERCENT + 99) // 100 + 1 - first) if n else 0
+        rows.append((doc, n, int(s.sum(dtype=np.uint64).view(np.int64)), int(mix(s).sum(dtype=np.uint64).view(np.int64)),
+                     first, tokens, s[order].view(np.int64) if tokens else None))
+    types = (pa.int64(),) * 4 + (pa.int32(),) * 2 + (pa.list_(pa.int64()),)
+    names = ("doc_id", "n_shingles", "set_a", "set_b", "first_token", "n_tokens", "shingles")
     return pa.table({n: pa.array(c, t) for n, c, t in zip(names, zip(*rows), types)})
 
 
@@ -85,48 +90,84 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * PERCENT).select("a", "b"))
 
 
+def _least_common(a: Column, b: Column) -> Column:
+    """Tokens that two linked sets of sizes a and b have in common at least.
+
+    They share 75/175 of their sizes' sum.  Outside the rare parts that the
+    tokens come from, the sets can share no more than one of them has there.
+    """
+    needed = F.ceil((a + b) * PERCENT / (100 + PERCENT))
+    return F.greatest(needed - F.ceil(F.greatest(a, b) * PERCENT / 100) + 1, F.lit(1))
+
+
+def _nearest_leaders(members: DataFrame) -> DataFrame:
+    """(a, b): each document and the leader of another group that it shares most tokens with.
+
+    A token's leader is the first document of the first group that has it.
+    """
+    leader = F.min(F.struct("group", "doc", "n_shingles")).alias("leader")
+    leaders = (members.groupBy("token").agg(leader, F.max("group").alias("last"))
+               .filter(F.col("leader.group") < F.col("last")).select("token", "leader"))
+    size = F.col("n_shingles")
+    return (members.join(leaders, "token")
+            .filter((F.col("group") != F.col("leader.group")) & _sizes_suit(size, F.col("leader.n_shingles")))
+            .groupBy("doc", "n_shingles", F.col("leader.doc").alias("b"), F.col("leader.n_shingles").alias("size_b"))
+            .agg(F.count("*").alias("common")).filter(F.col("common") >= _least_common(size, F.col("size_b")))
+            .groupBy(F.col("doc").alias("a")).agg(F.max_by("b", F.struct("common", "b")).alias("b")))
+
+
+def _opened_pairs(members: DataFrame) -> DataFrame:
+    """(a, b): documents of different groups that may link, from the groups that the bound can't rule out."""
+    matrix = members.groupBy("token", "group").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    shared = matrix.groupBy("token").agg(F.count("*").alias("groups")).filter("groups > 1").select("token")
+    members, matrix = members.join(shared, "token"), matrix.join(shared, "token")
+    size = F.col("n_shingles")
+    # The bound is lowest at one end of the range of sizes that the group has and that suit the document,
+    # give or take 1 for rounding.
+    smallest = F.greatest(F.col("least"), F.ceil(size * PERCENT / 100))
+    largest = F.least(F.col("most"), F.floor(size * 100 / PERCENT))
+    qualified = (members.withColumnRenamed("group", "own").join(matrix, "token").filter("group < own")
+                 .groupBy("doc", "n_shingles", "group")
+                 .agg(F.count("*").alias("common"), F.min("least").alias("least"), F.max("most").alias("most"))
+                 .filter((smallest <= largest) & (F.col("common") >= F.least(
+                     _least_common(size, smallest), _least_common(size, largest)) - 1))
+                 .select(F.col("doc").alias("a"), size.alias("size_a"), "group"))
+    asking = members.select("token", F.col("doc").alias("a")).join(qualified, "a")
+    return (asking.join(members, ["token", "group"]).filter(_sizes_suit(F.col("size_a"), size))
+            .groupBy("a", "size_a", F.col("doc").alias("b"), size.alias("size_b")).agg(F.count("*").alias("common"))
+            .filter(F.col("common") >= _least_common(F.col("size_a"), F.col("size_b"))).select("a", "b"))
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
     component_id is the smallest doc_id that a chain of links reaches.
     """
     blocked, blocks = exchange.in_blocks(docs.select("doc_id", "text"))
-    frequencies = exchange.gather(blocked, blocks, _frequencies, "<u4", np.add)
+    frequencies = exchange.gather(blocked, blocks, _frequencies, "<u2", np.add)
     sketch = materialize(exchange.finish(blocked, frequencies, _sketch, _SKETCH))
 
-    shared = sketch.filter("tokens is not null and doc_id is not null")
+    shared = sketch.filter("n_tokens > 0 and doc_id is not null")
     same_set = ["n_shingles", "set_a", "set_b"]
     copies = materialize(shared.groupBy(*same_set).agg(F.min("doc_id").alias("doc"), F.count("*").alias("n")))
     copy_links = (shared.join(copies.filter("n > 1"), same_set)
                   .select(F.col("doc_id").alias("a"), F.col("doc").alias("b")))
-    sets = (shared.join(copies.select(*same_set, "doc"), same_set).filter("doc_id = doc")
-            .dropDuplicates(["doc", *same_set]))
-    rows = sets.select("doc", "n_shingles", F.explode("tokens").alias("token"))
-    leaders = (rows.groupBy("token").agg(F.min("doc").alias("leader"), F.max("doc").alias("last"),
-                                         F.min_by("n_shingles", "doc").alias("leader_size"))
-               .filter("leader < last").drop("last"))
-    rows = materialize(rows.join(leaders, "token"))
+    sets = materialize(shared.join(copies.select(*same_set, "doc"), same_set).filter("doc_id = doc")
+                       .dropDuplicates(["doc", *same_set]).drop("set_a", "set_b", "doc_id"))
+    rows = sets.select("doc", "n_shingles", F.explode(F.slice("shingles", F.col("first_token") + 1, F.col("n_tokens"))).alias("token"))
+    several = rows.groupBy("token").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).filter("least < most")
+    rows = materialize(rows.join(several.select("token"), "token"))
     sets = sets.select("doc", "shingles")
 
-    near = (rows.filter((F.col("doc") != F.col("leader")) & _sizes_suit(F.col("n_shingles"), F.col("leader_size")))
-            .select(F.col("doc").alias("a"), F.col("leader").alias("b")).distinct())
-    links = materialize(_linked(near, sets))
-
-    group = connected(links).select(F.col("node").alias("doc"), F.col("component").alias("group"))
-    member = (rows.select("token", "doc", "n_shingles").join(group, "doc", "left")
-              .withColumn("group", F.coalesce("group", "doc")))
-    matrix = member.groupBy("token", "group").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    open_tokens = matrix.groupBy("token").agg(F.count("*").alias("groups")).filter("groups > 1").select("token")
-    member = materialize(member.join(open_tokens, "token"))
-    matrix = member.groupBy("token", "group").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    size = F.col("n_shingles")
-    queries = (member.withColumnRenamed("group", "own").join(matrix, "token")
-               .filter((F.col("group") < F.col("own")) & (size * 100 >= F.col("least") * PERCENT)
-                       & (size * PERCENT <= F.col("most") * 100))
-               .select("token", "group", F.col("doc").alias("a"), size.alias("size_a")))
-    opened = (queries.join(member, ["token", "group"]).filter(_sizes_suit(F.col("size_a"), size))
-              .select("a", F.col("doc").alias("b")).distinct())
-    links = links.union(_linked(opened, sets)).union(copy_links)
+    links = sets.select(F.col("doc").alias("a"), F.col("doc").alias("b")).limit(0)
+    while True:
+        group = connected(links).select(F.col("node").alias("doc"), F.col("component").alias("group"))
+        members = materialize(rows.join(group, "doc", "left").withColumn("group", F.coalesce("group", "doc")))
+        found = materialize(_linked(_nearest_leaders(members), sets))
+        if found.isEmpty():
+            break
+        links = links.union(found)
+    links = links.union(_linked(_opened_pairs(members), sets)).union(copy_links)
 
     found = connected(links)
     return (sketch.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("node"), "left")
