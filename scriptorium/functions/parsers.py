@@ -50,6 +50,7 @@ def delimited_rows(batches: Iterator[pa.RecordBatch], sep: str = "\t") -> Iterat
     """Split tab-separated files into rows of cells (doubled-quote escaping,
     quoted cells may hold separators and newlines).  The header is line 0,
     data lines are numbered from 1; blank lines are skipped."""
+    csv.field_size_limit((1 << 31) - 1)  # a cell can be as long as its file
     for path, content in _files(batches):
         files, lines, cells = [], [], []
         reader = csv.reader(io.StringIO(content.decode("utf-8", errors="replace"), newline=""),

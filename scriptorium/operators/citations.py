@@ -259,7 +259,7 @@ def credits(creators: Column, item_type: Column) -> Column:
     """
     authors = F.filter(creators, lambda p: p["role"] == "author")
     first = F.get(authors, 0)
-    co = F.slice(authors, 2, 1 << 20)
+    co = F.slice(authors, F.lit(2), F.size(authors))
     media = item_type.isin("videoRecording", "audioRecording")
     people = F.array_join(F.transform(creators, lambda p: F.concat(_inverted(p), F.lit(" ("), p["role"],
                                                                    F.lit(")"))), "; ")

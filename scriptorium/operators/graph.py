@@ -14,44 +14,45 @@ from pyspark.sql import functions as F
 from scriptorium.session import materialize as _cut
 
 
-def follow_parents(nodes: DataFrame, edges: DataFrame, node_col: str, parent_col: str,
-                   max_steps: int = 10_000) -> DataFrame:
+def follow_parents(nodes: DataFrame, edges: DataFrame, node_col: str, parent_col: str) -> DataFrame:
     """Walk each node's parent chain to its top.
 
     ``edges`` has at most one parent per node.  Returns (node_col, top,
     depth): top is the first ancestor without a parent and depth the number
     of steps; if the chain revisits a node, top is NULL and depth counts the
     distinct nodes visited after the start.
+
+    Every node jumps to where its ancestor has already jumped, so a chain's
+    walk doubles in each round.  Chains still open after as many rounds as
+    the number of links needs lead into a cycle and are walked link by link.
     """
-    # Edges are read once per step: store them rather than re-derive them each time.
-    e = _cut(edges.select(F.col(node_col).alias("_n"), F.col(parent_col).alias("_p")))
+    links = _cut(edges.select(F.col(node_col).alias("_n"), F.col(parent_col).alias("_p")))
     start = nodes.select(F.col(node_col).alias("start")).distinct()
-    with_parent = start.join(e, start["start"] == e["_n"], "left")
-    done = [with_parent.filter(F.col("_p").isNull())
-            .select(F.col("start").alias(node_col), F.col("start").alias("top"),
-                    F.lit(0).alias("depth"))]
-    active = _cut(with_parent.filter(F.col("_p").isNotNull())
-                  .select("start", F.col("_p").alias("cur"), F.array(F.col("_p")).alias("visited")))
-    steps = 0
-    while active.limit(1).count() > 0:
-        steps += 1
-        if steps > max_steps:
-            raise RuntimeError("parent chains longer than max_steps")
-        j = active.join(e, active["cur"] == e["_n"], "left")
-        p = F.col("_p")
-        loop = p.isNotNull() & ((p == F.col("start")) | F.array_contains("visited", p))
-        done.append(j.filter(p.isNull()).select(
-            F.col("start").alias(node_col), F.col("cur").alias("top"),
-            F.size("visited").alias("depth")))
-        done.append(j.filter(loop).select(
-            F.col("start").alias(node_col), F.lit(None).cast("string").alias("top"),
-            (F.size("visited") + F.when(p == F.col("start"), 1).otherwise(0)).alias("depth")))
-        active = _cut(j.filter(p.isNotNull() & ~loop).select(
-            "start", p.alias("cur"), F.concat("visited", F.array(p)).alias("visited")))
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out.select(node_col, "top", F.col("depth").cast("int").alias("depth"))
+    inner = links.select(F.col("_n").alias("_inner"))
+    jumps = _cut(links.join(inner, F.col("_p") == F.col("_inner"), "left").select(
+        "_n", F.col("_p").alias("to"), F.lit(1).alias("steps"), F.col("_inner").isNull().alias("done")))
+    rounds = links.count().bit_length()
+    while rounds and jumps.filter("not done").limit(1).count():
+        rounds -= 1
+        ahead = jumps.select(F.col("_n").alias("via"), F.col("to").alias("to2"), F.col("steps").alias("steps2"),
+                             F.col("done").alias("done2"))
+        going = jumps.filter("not done").join(ahead, F.col("to") == F.col("via")).select(
+            "_n", F.col("to2").alias("to"), (F.col("steps") + F.col("steps2")).alias("steps"), F.col("done2").alias("done"))
+        jumps = _cut(jumps.filter("done").union(going))
+    found = start.join(jumps, start["start"] == jumps["_n"], "left")
+    out = found.filter(F.coalesce("done", F.lit(True))).select(
+        F.col("start").alias(node_col), F.coalesce("to", "start").alias("top"),
+        F.coalesce("steps", F.lit(0)).cast("int").alias("depth"))
+    active = _cut(found.filter("not done").select("start").join(links, F.col("start") == F.col("_n"))
+                  .select("start", F.col("_p").alias("cur"), F.array("_p").alias("visited")))
+    while active.limit(1).count():
+        ahead = active.join(links, F.col("cur") == F.col("_n"))
+        again = F.array_contains("visited", F.col("_p"))
+        out = out.union(ahead.filter(again).select("start", F.lit(None).cast(start.schema["start"].dataType),
+                                                   F.size("visited")))
+        active = _cut(ahead.filter(~again).select("start", F.col("_p").alias("cur"),
+                                                  F.concat("visited", F.array("_p")).alias("visited")))
+    return out
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node_col: str,

@@ -15,7 +15,6 @@ from scriptorium.operators.fixity import base_name
 
 DEFAULT_PHOTOGRAPHER = "Archivio fotografico"
 UNKNOWN_AUTHOR = "AAVV"
-MAX_NAME = 200
 # Leader type codes of pictures (two-dimensional graphics and projected media).
 PICTURE_TYPES = ["k", "g"]
 
@@ -50,23 +49,19 @@ def _safe(name: Column, keep_question: bool = False) -> Column:
     return F.regexp_replace(name, pattern, "")
 
 
-def _last_chars(s: Column, n: int) -> Column:
-    return F.when(F.length(s) > n, F.substring(s, -n, n)).otherwise(s)
-
-
 def book_filename(author: Column, title: Column, year: Column, basename: Column) -> Column:
-    """'surname - title, year - basename', cleaned, last 200 characters kept."""
+    """'surname - title, year - basename', cleaned."""
     name = F.concat_ws(" - ", F.when(~_blank(author), surname(author)),
                        F.concat_ws(", ", title, year), basename)
-    return _last_chars(_safe(name), MAX_NAME)
+    return _safe(name)
 
 
 def photo_filename(photographer: Column, title: Column, place: Column, year: Column, pid: Column) -> Column:
-    """'photographer - title (place, year) - pid', cleaned, last 200 characters kept."""
+    """'photographer - title (place, year) - pid', cleaned."""
     where = F.when(~_blank(place) & ~_blank(year), F.concat(F.lit(" ("), place, F.lit(", "), year, F.lit(")")))
     name = F.concat_ws(" - ", photographer, F.concat(F.coalesce(title, F.lit("")), F.coalesce(where, F.lit(""))),
                        pid)
-    return _last_chars(_safe(name), MAX_NAME)
+    return _safe(name)
 
 
 def archive_filename(author: Column, title: Column, year: Column) -> Column:
@@ -136,8 +131,10 @@ def rewrite_archive_description(description: Column, pid: Column) -> Column:
     natural = F.when(no_dates.contains(","), F.concat_ws(
         " ", F.trim(F.regexp_replace(no_dates, r"^[^,]*,", "")), F.trim(F.substring_index(no_dates, ",", 1)))
     ).otherwise(no_dates)
-    text = F.regexp_replace(description, r"\|Author=[^\n]*", F.concat(F.lit("|Author="), natural))
-    text = F.regexp_replace(text, r"\{\{IA\|([^}]*)\}\}", F.concat(F.lit("{{IA|$1}} "), pid))
+    # Replaced as plain text: names and ids may hold characters that patterns give a meaning.
+    text = F.replace(description, F.concat(F.lit("|Author="), author), F.concat(F.lit("|Author="), natural))
+    source = F.regexp_extract(text, r"\{\{IA\|[^}]*\}\}", 0)
+    text = F.when(source == "", text).otherwise(F.replace(text, source, F.concat_ws(" ", source, pid)))
     return F.concat(text, F.when(natural != "", F.concat(F.lit("[[Category:"), natural, F.lit("]]\n")))
                     .otherwise(F.lit("")))
 

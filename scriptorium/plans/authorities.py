@@ -57,7 +57,7 @@ def authority_records(field_rows: DataFrame, as_of: dt.datetime = AS_OF,
     """Authority records of every heading surviving the dedupe and cleaning steps."""
     structured = R.structure_fields(R.resolve_field_rows(R.check_export_columns(field_rows)))
     return A.build_authority_records(A.authority_pipeline(structured),
-                                     F.lit(as_of).cast("timestamp"), agency)
+                                     F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp"), agency)
 
 
 def build_authority_records(spark: SparkSession, tables_dir: str) -> DataFrame:

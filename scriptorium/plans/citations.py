@@ -82,8 +82,9 @@ def pnx_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page counts and volumes of book records."""
     t, _ = P.item_type(F.col("r"))
     recs = _accepted(spark, tables_dir).withColumn("item_type", t)
-    pages = P.extent(F.col("r"), F.col("item_type"))
-    return recs.select("id", "item_type", F.col("r.display.format").alias("extent"), pages.alias("num_pages"))
+    args = F.col("r"), F.col("item_type")
+    return recs.select("id", "item_type", F.col("r.display.format").alias("extent"), P.extent(*args).alias("num_pages"),
+                       P.volumes(*args).alias("volumes"), P.extent_range(*args).alias("page_range"))
 
 
 def pnx_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,7 +133,8 @@ def _field(raw: Column, base: Column, entry: Column) -> Column:
     start = F.substring(entry, 8, 5).try_cast("int")
     body = _utf8(F.regexp_replace(F.substr(raw, base + start + 1, flen), FIELD_END + "$", ""))
     is_control = tag.rlike("^00[1-9]$")
-    pieces = F.slice(F.split(F.substr(body, F.lit(3)), SUBFIELD_MARK, -1), 2, 1 << 20)
+    parts = F.split(F.substr(body, F.lit(3)), SUBFIELD_MARK, -1)
+    pieces = F.slice(parts, F.lit(2), F.size(parts))
     subfields = F.transform(pieces, lambda p: F.struct(
         F.substring(p, 1, 1).alias("code"), F.substr(p, F.lit(2)).alias("value")))
     return F.struct(

@@ -105,12 +105,12 @@ def test_small_cases(spark):
 
     from scriptorium.operators.citations import two_letter_language
     from scriptorium.operators.pnx import citation_date, valid_isbn
-    df = spark.createDataFrame([("ger", "c1860", "ISBN 0-19-289254-1 (pbk.)"),
-                                ("deu", "1645?", "0600393046; 9780600393040"),
-                                ("ave", "1999/3/7", "0600393047"),
+    df = spark.createDataFrame([("ger", "c1860", "ISBN 88-123-4567-0 (br.)"),
+                                ("deu", "1645?", "8899900000; 9788899900007"),
+                                ("ave", "1999/3/7", "8899900001"),
                                 ("xyz", "n.d.", None)], "c string, d string, i string")
     got = df.select(two_letter_language(F.col("c")), citation_date(F.col("d")), valid_isbn(F.col("i"))).collect()
-    assert [tuple(r) for r in got] == [("de", "1860", "0192892541"), ("de", "1645", "0600393046"),
+    assert [tuple(r) for r in got] == [("de", "1860", "8812345670"), ("de", "1645", "8899900000"),
                                        ("ave", "1999-03-07", None), ("xyz", None, None)]
 
 
@@ -124,27 +124,24 @@ def test_render_keeps_first_assignment(spark):
         "{{Cite book\r\n| title = A\r\n| url = u\r\n}}\r\n"
 
 
-# Discovery records rebuilt for three books whose expected import is known;
-# the XML is made up for the test around those expected values.
+# Discovery records of three books, made up for this test.
 GOLDEN = [
-    ("g1", "<display><type>book</type><title>China and foreign missionaries.</title>"
-           "<creator>Great Britain. Foreign Office.</creator><publisher>London</publisher>"
-           "<creationdate>1860</creationdate><language>eng</language></display>",
-     {"creators": [(None, "Great Britain. Foreign Office", "author", True)], "date": "1860",
-      "publisher": "London", "place": None}),
-    ("g2", "<display><type>book</type><title>War</title><creator>Freedman, Lawrence.</creator>"
-           "<publisher>Oxford ; New York : Oxford University Press, 1994.</publisher>"
-           "<creationdate>1994</creationdate><format>xi, 385 p. ; 24 cm.</format>"
-           "<identifier>$$CISBN$$V0192892541 (pbk.)</identifier><language>eng</language></display>",
-     {"creators": [("Lawrence", "Freedman", "author", False)], "date": "1994", "isbn": "0192892541",
-      "num_pages": "xi+385", "place": "Oxford ; New York", "publisher": "Oxford University Press"}),
-    ("g3", "<display><type>book</type><title>War</title><creator>Leventhal, Albert R.</creator>"
-           "<contributor>Byrne, Del.</contributor><publisher>London : Hamlyn, 1973.</publisher>"
-           "<creationdate>1973</creationdate><format>252 p. : ill. ; 31 cm.</format>"
-           "<identifier>$$CISBN$$V0600393046</identifier><language>eng</language></display>"
-           "<addata><cop>London</cop></addata>",
-     {"creators": [("Albert R.", "Leventhal", "author", False), ("Del", "Byrne", "contributor", False)],
-      "date": "1973", "isbn": "0600393046", "num_pages": "252", "publisher": "Hamlyn", "place": "London"}),
+    ("g1", "<display><type>book</type><title>Statuti del porto.</title>"
+           "<creator>Comune di Valdoro. Ufficio del porto.</creator><publisher>Valdoro</publisher>"
+           "<creationdate>1871</creationdate><language>ita</language></display>",
+     {"creators": [(None, "Comune di Valdoro. Ufficio del porto", "author", True)], "date": "1871",
+      "publisher": "Valdoro", "place": None}),
+    ("g2", "<display><type>book</type><title>Le mappe</title><creator>Serbelli, Ottavia.</creator>"
+           "<publisher>Valdoro ; Montefosco : Edizioni della Torre, 1988.</publisher>"
+           "<creationdate>1988</creationdate><format>ix, 214 p. ; 21 cm.</format><language>ita</language></display>",
+     {"creators": [("Ottavia", "Serbelli", "author", False)], "date": "1988", "num_pages": "ix+214",
+      "place": "Valdoro ; Montefosco", "publisher": "Edizioni della Torre"}),
+    ("g3", "<display><type>book</type><title>Le carte</title><creator>Garbini, Ugo T.</creator>"
+           "<contributor>Lanfri, Ida.</contributor><publisher>Montefosco : Orsa, 1964.</publisher>"
+           "<creationdate>1964</creationdate><format>[6], 58, [2] c. : ill.</format><language>ita</language></display>"
+           "<addata><cop>Montefosco</cop></addata>",
+     {"creators": [("Ugo T.", "Garbini", "author", False), ("Ida", "Lanfri", "contributor", False)],
+      "date": "1964", "num_pages": "6+58+2", "publisher": "Orsa", "place": "Montefosco"}),
 ]
 
 
@@ -165,14 +162,23 @@ def test_golden_books(spark):
 def test_extents(spark):
     from pyspark.sql import functions as F
 
-    from scriptorium.operators.pnx import extent
-    cases = [("[16], 228, [4] p. : ill. ; 4°", "16+228+4"), ("xi, 385 p. ; 24 cm.", "xi+385"),
-             ("x-109 p., 510 p.", "x+109; 510"), ("X, 106 S.; 123 S.", "x+106; 123"),
-             ("2 partition", None), ("[4], 79, [2] c.", None)]
-    df = spark.createDataFrame([(f,) for f, _ in cases], "format string").select(
+    from scriptorium.operators.pnx import extent, extent_range, volumes
+    cases = [("317 p.", "317", None, None), ("xiv, 92 p. : ill. ; 19 cm", "xiv+92", None, None),
+             ("[8], 61, [3] c.", "8+61+3", None, None), ("5 v.", None, "5", None), ("2 v. (v, 40 p.; 77 S.)", "v+40; 77", "2", None),
+             ("p. 31 - 48", None, None, "31-48"), ("6 carte sciolte", None, None, None), (None, None, None, None)]
+    df = spark.createDataFrame([(c[0],) for c in cases], "format string").select(
         F.struct(F.struct("format").alias("display")).alias("r"))
-    got = [r[0] for r in df.select(extent(F.col("r"), F.lit("book"))).collect()]
-    assert got == [w for _, w in cases]
+    args = F.col("r"), F.lit("book")
+    got = [tuple(r) for r in df.select(extent(*args), volumes(*args), extent_range(*args)).collect()]
+    assert got == [c[1:] for c in cases]
+
+
+def test_names_keep_what_follows_a_colon(spark):
+    from pyspark.sql import functions as F
+
+    from scriptorium.operators.pnx import clean_person
+    df = spark.createDataFrame([("Nino : da Valdoro (1370-circa 1431)",), ("Serbelli, Ottavia :",)], "n string")
+    assert [r[0] for r in df.select(clean_person(F.col("n"))).collect()] == ["Nino da Valdoro", "Serbelli, Ottavia"]
 
 
 def test_credits_by_type(spark):

@@ -12,6 +12,14 @@ def test_parent_chains_with_cycles(spark):
     assert got == {"A": (None, 2), "B": (None, 2), "C": (None, 2), "D": ("F", 2), "E": ("F", 1), "F": ("F", 0)}
 
 
+def test_long_parent_chain(spark):
+    from pyspark.sql import functions as F
+    nodes = spark.range(12_001).select(F.col("id").cast("string").alias("id"))
+    edges = spark.range(12_000).select(F.col("id").cast("string").alias("id"), (F.col("id") + 1).cast("string").alias("parent"))
+    rows = follow_parents(nodes, edges, "id", "parent").collect()
+    assert {r.top for r in rows} == {"12000"} and all(r.depth == 12_000 - int(r.id) for r in rows)
+
+
 def test_components_through_shared_tokens(spark):
     nodes = spark.createDataFrame([(n,) for n in ["a1", "a2", "a3", "a4", "a5"]], "id string")
     links = spark.createDataFrame([("a1", "x"), ("a2", "x"), ("a2", "y"), ("a3", "y"), ("a5", "z")],

@@ -14,7 +14,7 @@ def test_file_names(spark):
     assert rows[0].book == "Rossi - Vite de' santi  x, 1650 - 0001.jpg"
     assert rows[0].photo == "Studio - Vite de' santi  x (Roma, 1650) - P1"
     assert rows[0].arch == "Rossi - Vite de' santi?  x, 1650"
-    assert len(rows[1].book) == 200 and rows[1].book.endswith("T, 1700 - 0002.jpg")
+    assert rows[1].book == "T" * 300 + ", 1700 - 0002.jpg"
     assert rows[1].arch.startswith("AAVV - TTT")
 
 
@@ -35,3 +35,10 @@ def test_archive_rewrite(spark):
     assert "|Author=Giuseppe Verdi\n" in out
     assert "{{IA|abc}} PD1" in out
     assert out.endswith("[[Category:Giuseppe Verdi]]\n")
+
+
+def test_archive_rewrite_keeps_special_characters(spark):
+    from scriptorium.operators.media import rewrite_archive_description
+    df = spark.createDataFrame([("{{IA|x1}}\n|Author=Ka$ha, Ugo\n", "P$1")], "d string, p string")
+    text = df.select(rewrite_archive_description(F.col("d"), F.col("p"))).first()[0]
+    assert "|Author=Ugo Ka$ha" in text and "{{IA|x1}} P$1" in text

@@ -214,7 +214,7 @@ def test_fixity_statuses(spark):
     man = mets_manifest(files)
     got = {r.ord: r.status for r in verify_fixity(man, files).collect()}
     assert got == {1: "ok", 2: "mismatch", 3: "ok", 4: "missing"}
-    v = {r.mets: r.verdict for r in fixity_verdicts(man, verify_fixity(man, files)).collect()}
+    v = {r.mets: r.verdict for r in fixity_verdicts(man, verify_fixity(man, files), files).collect()}
     assert v == {"o/1/mets.xml": "failed", "o/2/mets.xml": "failed"}
 
 
@@ -348,3 +348,11 @@ def test_marc_binary_reasons(spark):
     reasons = {x.record_ord: x.reason for x in bad.collect()}
     assert reasons == {2: "length mismatch", 3: "invalid UTF-8", 4: "directory entry outside data",
                        5: "bad directory"}
+
+
+def test_very_long_cells_are_read(spark):
+    from scriptorium.functions import parsers
+    content = ("pid\tnote\nP1\t" + "n" * 200_000 + "\n").encode()
+    files = spark.createDataFrame([("requests/a.tsv", bytearray(content))], "path string, content binary")
+    rows = files.mapInArrow(parsers.delimited_rows, parsers.DELIMITED_ROW_SCHEMA).collect()
+    assert len(rows[1].cells[1]) == 200_000
