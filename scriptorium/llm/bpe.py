@@ -55,7 +55,13 @@ class Transducer:
         for i, (a, b) in enumerate(merges):
             self.rank[a, b] = i
             self.halves.setdefault(a + b, (a, b, i))
-        self.lookahead = max((len(t.removesuffix(suffix) if suffix else t) for t in self.halves), default=1)
+        # Length of the longest token that ends in these two symbols (and the suffix).
+        self.longest: dict[str, int] = {}
+        for token in self.halves:
+            mark = suffix if suffix and token.endswith(suffix) else ""
+            body = token.removesuffix(mark)
+            self.longest[body[-2:] + mark] = max(self.longest.get(body[-2:] + mark, 1), len(body))
+        self.lookahead = max(self.longest.values(), default=1)
         self._edges: dict[tuple[str, int], list[tuple[str, int]]] = {}
         self._apart: dict[tuple[str, str], bool] = {}
 
@@ -98,6 +104,7 @@ class Transducer:
     def split(self, symbols: str) -> Iterator[str]:
         """Tokens of a word given as byte symbols; the suffix is added to its last symbol."""
         halves, reach, size, apart = self.halves, self.lookahead, len(symbols), self._apart
+        longest = self.longest
         base, emitted = 0, ""                     # the last stable boundary, and the token before it
         last: list[tuple[int, str]] = [(0, "")]   # per place after it: where its last token begins, and the token
 
@@ -109,7 +116,7 @@ class Transducer:
 
         for end in range(1, size + 1):
             mark = self.suffix if end == size else ""
-            for start in range(max(base, end - reach), end):
+            for start in range(max(base, end - longest.get(symbols[max(end - 2, 0):end] + mark, 1)), end):
                 token = symbols[start:end] + mark
                 if token in halves or start == end - 1:
                     before = last[start - base][1] if start > base else emitted
@@ -150,20 +157,19 @@ class BytePairCodec:
         pattern = next(p["pattern"]["Regex"] for p in d["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self._word = regex.compile(pattern)
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self._bytes = _byte_symbols()
-        self._byte_of = {s: b for b, s in enumerate(self._bytes)}
+        self._space = regex.compile(WHITE_SPACE)
+        self._bytes = dict(enumerate(_byte_symbols()))
+        self._byte_of = {s: b for b, s in self._bytes.items()}
         self._words: dict[str, bytes] = {}
         self._chunks: dict[str, bytes] = {}
 
     def _word_ids(self, word: str) -> bytes:
-        symbols = "".join([self._bytes[b] for b in word.encode("utf-8")])
+        symbols = word.encode("utf-8").decode("latin-1").translate(self._bytes)
         return np.array([self.ids[t] for t in self.transducer.split(symbols)], "<u4").tobytes()
 
-    @staticmethod
-    def normalize(text: str) -> str:
+    def normalize(self, text: str) -> str:
         """Composed, white space as single spaces, each character in lower case."""
-        text = unicodedata.normalize("NFC", text)
-        text = regex.sub(WHITE_SPACE, " ", text)
+        text = self._space.sub(" ", unicodedata.normalize("NFC", text))
         return text.replace("Σ", "σ").lower()
 
     def _encode_chunk(self, chunk: str) -> bytes:
@@ -196,7 +202,7 @@ class BytePairCodec:
         text = text or ""
         # str.split also parts text at these four, which are no white space here.
         odd = any(c in text for c in "\x1c\x1d\x1e\x1f")
-        chunks = regex.split(WHITE_SPACE, text) if odd else text.split()
+        chunks = self._space.split(text) if odd else text.split()
         known = self._chunks
         return b"".join([known.get(c) or self._remember(known, c, self._encode_chunk) for c in chunks])
 
