@@ -68,6 +68,20 @@ def _widen(data: memoryview) -> np.ndarray:
     return np.cumsum(keys.view("<u8").ravel(), dtype=np.uint64)
 
 
+def pack_values(values: np.ndarray) -> bytes:
+    """Numbers as their first bytes, then their second bytes and so on.
+
+    Most counts are small and most floats round, so all but a few of these runs
+    are constant, and Spark's shuffle compression leaves next to nothing of them.
+    """
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
+
+
+def unpack_values(data: pa.Scalar, dtype: str) -> np.ndarray:
+    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
 def packed(rows: list[tuple[int, int, bytes, bytes]]) -> pa.Table:
     """Rows of (bucket, block, keys, payload) as a table."""
     return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 4, _PACKED)],
@@ -77,20 +91,20 @@ def packed(rows: list[tuple[int, int, bytes, bytes]]) -> pa.Table:
 def _pack(block: int, statistics: Statistics, buckets: int) -> pa.Table:
     keys, values = statistics
     cuts = bucket_cuts(keys, buckets)
-    return packed([(b, block, _narrow(k), v.tobytes())
+    return packed([(b, block, _narrow(k), pack_values(v))
                    for b, (k, v) in enumerate(zip(np.split(keys, cuts), np.split(values, cuts))) if len(k)])
 
 
-def _combined(rows: pa.Table, dtype: str, combine: np.ufunc) -> pa.Table:
+def _combined(rows: pa.Table, dtype: str, combine: np.ufunc, answer: np.ufunc) -> pa.Table:
     """Each block's keys of a bucket, with the values combined over all blocks."""
     keys = [_widen(memoryview(k.as_buffer())) for k in rows["keys"]]
     every = np.concatenate(keys)
-    values = np.concatenate([np.frombuffer(v.as_buffer(), dtype) for v in rows["payload"]])
+    values = np.concatenate([unpack_values(v, dtype) for v in rows["payload"]])
     found, values = distinct(every, values.astype(float) if dtype[1] == "f" else values, combine)
     if dtype[1] == "u":  # sums of small integers come in a wider type; large ones stay at the most that fits
         values = np.minimum(values, np.iinfo(dtype).max)
-    values = values.astype(dtype)
-    answers = [values[np.searchsorted(found, k)].tobytes() for k in keys]
+    values = answer(values).astype(dtype)
+    answers = [pack_values(values[np.searchsorted(found, k)]) for k in keys]
     empty = pa.array([b""] * len(answers), pa.binary())
     return pa.Table.from_arrays([rows["bucket"], rows["block"], empty, pa.array(answers, pa.binary())], schema=_PACKED)
 
@@ -100,16 +114,17 @@ def read_answers(rows: pa.Table, dtype: str, step: int | None = None) -> np.ndar
     if step is not None:
         rows = rows.filter(pc.equal(rows["step"], step))
     rows = rows.sort_by("bucket")
-    parts = [np.frombuffer(a.as_buffer(), dtype) for a in rows["payload"]]
+    parts = [unpack_values(a, dtype) for a in rows["payload"]]
     return np.concatenate(parts) if parts else np.zeros(0, dtype)
 
 
 def gather(blocked: DataFrame, blocks: int, statistics: Callable[..., Statistics], dtype: str, combine: np.ufunc,
-           answers: DataFrame | None = None) -> DataFrame:
+           answers: DataFrame | None = None, answer: np.ufunc = np.positive) -> DataFrame:
     """Combine each key's values over all blocks; returns the answers to each block.
 
     ``statistics(texts)``, or ``statistics(texts, answers)`` when it builds on
-    earlier answers, gives a block's keys and values.
+    earlier answers, gives a block's keys and values.  ``answer`` is applied to
+    the combined values before they are sent back.
     """
     buckets = blocks
 
@@ -124,7 +139,7 @@ def gather(blocked: DataFrame, blocks: int, statistics: Callable[..., Statistics
     else:
         sent = (blocked.groupBy(BLOCK).cogroup(answers.groupBy("block"))
                 .applyInArrow(lambda key, texts, earlier: send(key, texts, earlier), PACKED))
-    return sent.groupBy("bucket").applyInArrow(lambda rows: _combined(rows, dtype, combine), PACKED)
+    return sent.groupBy("bucket").applyInArrow(lambda rows: _combined(rows, dtype, combine, answer), PACKED)
 
 
 def finish(blocked: DataFrame, answers: DataFrame, make: Callable[[pa.Table, pa.Table], pa.Table],

@@ -170,7 +170,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     second = exchange.gather(blocked, blocks, lambda texts, got: _Tokens(texts, got, 1).longer(), "<f4", np.add,
                              first).withColumn("step", F.lit(2))
     third = exchange.gather(blocked, blocks, lambda texts, got: _Tokens(texts, got, 2).gains(), "<f4", np.add,
-                            first.union(second)).withColumn("step", F.lit(3))
+                            first.union(second), np.sign).withColumn("step", F.lit(3))
     return exchange.finish(blocked, first.union(second).union(third), _score, _SCORED)
 
 

@@ -199,7 +199,7 @@ def _search_bucket(rows: pa.Table) -> pa.Table:
         asked.append(texts)
     answers = dict(zip(first, first_documents(list(first), np.array(list(first.values()), np.int64))))
     return exchange.packed([
-        (bucket, block, b"", np.concatenate([answers[t] for t in texts]).astype("<i8").tobytes())
+        (bucket, block, b"", exchange.pack_values(np.concatenate([answers[t] for t in texts]).astype("<i8")))
         for bucket, block, texts in zip(rows["bucket"].to_pylist(), rows["block"].to_pylist(), asked)])
 
 
