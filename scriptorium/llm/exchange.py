@@ -40,7 +40,7 @@ def in_blocks(docs: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
 
 def distinct(keys: np.ndarray, values: np.ndarray, combine: np.ufunc) -> Statistics:
     """Sorted distinct keys with the combined values of each."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
     return keys[first], combine.reduceat(values[order], first) if len(keys) else values

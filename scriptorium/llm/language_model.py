@@ -77,21 +77,21 @@ class _Tokens:
             self._read_gains(answers)
 
     # First pass: how often every word, pair and start occurs in training texts.
+    def _count_keys(self) -> np.ndarray:
+        starts = np.full(len(self.firsts), _START)
+        return np.concatenate([self.word, _pair(self.context1, self.word, 3), starts, np.array([_TOTAL])])
+
     def counts(self) -> exchange.Statistics:
         n = self.learned.astype(np.int64)
         texts = np.add.reduceat(n, self.firsts) // self.sizes
-        keys = [self.word, _pair(self.context1, self.word, 3), np.full(len(self.firsts), _START), np.array([_TOTAL])]
-        return exchange.distinct(np.concatenate(keys), np.concatenate([n, n, texts, [n.sum()]]), np.add)
+        return exchange.distinct(self._count_keys(), np.concatenate([n, n, texts, [n.sum()]]), np.add)
 
     def _read_counts(self, answers: pa.Table) -> None:
-        keys = self.counts()[0]
-        got = exchange.read_answers(answers, "<i8", 1)
-        look = lambda k: got[np.searchsorted(keys, k)]
-        self.total = int(look(np.array([_TOTAL]))[0])
-        self.count0 = look(self.word)
-        self.count1 = look(_pair(self.context1, self.word, 3))
+        n = len(self.word)
+        got = exchange.read_answers(answers, "<i8", 1)[np.unique(self._count_keys(), return_inverse=True)[1]]
+        self.count0, self.count1, starts, self.total = got[:n], got[n:2 * n], got[2 * n], int(got[-1])
         before = np.roll(self.count0, 1)
-        before[self.firsts] = look(np.array([_START]))[0]
+        before[self.firsts] = starts
         self.seen1 = before                       # times the word before was followed by anything
         self.seen2 = np.roll(self.count1, 1)      # the same for the two words before
         self.long = self.deep & (self.seen2 >= LEAST_SEEN)
@@ -113,14 +113,13 @@ class _Tokens:
         return exchange.distinct(self._longer_keys(), np.concatenate(values), np.add)
 
     def _read_longer(self, answers: pa.Table) -> None:
-        keys = np.unique(self._longer_keys())
-        got = exchange.read_answers(answers, "<f4", 2)
-        look = lambda k: got[np.searchsorted(keys, k)]
-        self.vocabulary = round(look(np.array([_WORDS]))[0])
+        got = exchange.read_answers(answers, "<f4", 2)[np.unique(self._longer_keys(), return_inverse=True)[1]]
+        triples = int(self.long.sum())
+        self.vocabulary = round(got[-1])
         self.keep1 = self.seen1 >= LEAST_SEEN
-        self.keep1[self.keep1] = look(self.context1[self.keep1]) > 0
+        self.keep1[self.keep1] = got[triples:-1] > 0
         self.count2 = np.zeros(len(self.word))
-        self.count2[self.long] = look(self._triples())
+        self.count2[self.long] = got[:triples]
         unseen = DISCOUNT * self.vocabulary / self.total if self.total else 1.0
         self.chance = np.where(self.count0 > 0, (self.count0 - DISCOUNT) / max(self.total, 1), unseen)
         smoothed = (self.count1 + PRIOR * self.chance) / (self.seen1 + PRIOR)
