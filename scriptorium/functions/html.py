@@ -1,19 +1,19 @@
-"""Flatten stored HTML pages into one row per element (Arrow-batched).
+"""Flatten stored HTML pages into arrays of elements (Arrow-batched).
 
 This is the only Python step of the page jobs: the standard library's
-``html.parser`` reads each page inside a Spark task and emits its
-elements as rows of a flat table.  Every extraction (labelled tables,
-links, holdings, search hits) is then a DataFrame query over that table,
-joining elements to their parents by ``(id, node)``.
-
-Row schema: id, node (1-based document order), parent (node of the
-enclosing element, 0 at top level; ``tbody``/``thead``/``tfoot`` are
-transparent so rows hang directly off their table), pos (1-based among
-the parent's element children), tag (lower case), classes, href
-(entity-decoded), text (all descendant text, entity-decoded, untrimmed;
-NULL for pure containers such as ``body``, ``table``, ``tr`` or ``div``,
-whose text would repeat the whole page at every nesting level).
-Each page becomes its own Arrow batch, so output size follows one page.
+``html.parser`` reads each page inside a Spark task and gives one row per
+page with its elements.  Every extraction (labelled tables, links,
+holdings, search hits) is then a column expression over that array.
+
+An element has node (1-based document order, so its place in the array),
+last (node of its last descendant, its own if it has none), parent (node of
+the enclosing element, 0 at top level; ``tbody``/``thead``/``tfoot`` are
+transparent so rows hang directly off their table), tag (lower case),
+classes, href (entity-decoded) and text (all descendant text,
+entity-decoded, untrimmed; NULL for pure containers such as ``body``,
+``table``, ``tr`` or ``div``, whose text would repeat the whole page at
+every nesting level).  Each page becomes its own Arrow batch, so output size
+follows one page.
 """
 
 from __future__ import annotations
@@ -28,11 +28,11 @@ from pyspark import cloudpickle
 # Ship this module's code with each task, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DOM_SCHEMA = ("id string, node int, parent int, pos int, tag string, classes array<string>, "
-              "href string, text string")
-_ARROW = pa.schema([("id", pa.string()), ("node", pa.int32()), ("parent", pa.int32()),
-                    ("pos", pa.int32()), ("tag", pa.string()), ("classes", pa.list_(pa.string())),
-                    ("href", pa.string()), ("text", pa.string())])
+DOM_SCHEMA = ("id string, elements array<struct<node:int,last:int,parent:int,tag:string,"
+              "classes:array<string>,href:string,text:string>>")
+_ELEMENT = pa.struct([("node", pa.int32()), ("last", pa.int32()), ("parent", pa.int32()), ("tag", pa.string()),
+                      ("classes", pa.list_(pa.string())), ("href", pa.string()), ("text", pa.string())])
+_ARROW = pa.schema([("id", pa.string()), ("elements", pa.list_(_ELEMENT))])
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
         "track", "wbr"}
@@ -45,53 +45,54 @@ CONTAINERS = {"html", "head", "body", "table", "tr", "div", "ul", "ol", "dl", "s
 class _Flattener(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.rows: list[list] = []   # [node, parent, pos, tag, classes, href, text parts]
-        self.stack: list[tuple[str, int]] = []   # (tag, row index)
-        self.child_count: dict[int, int] = {0: 0}
+        self.elements: list[dict] = []
+        self.open: list[dict] = []   # enclosing elements, outermost first
 
-    def _open(self, tag, attrs, push):
+    def _add(self, tag, attrs, encloses):
         if tag in TRANSPARENT:
             return
-        parent = self.rows[self.stack[-1][1]][0] if self.stack else 0
-        self.child_count[parent] = self.child_count.get(parent, 0) + 1
         a = dict(attrs)
-        node = len(self.rows) + 1
-        self.rows.append([node, parent, self.child_count[parent], tag,
-                          (a.get("class") or "").split(), a.get("href"), []])
-        if push and tag not in VOID:
-            self.stack.append((tag, node - 1))
+        node = len(self.elements) + 1
+        element = {"node": node, "last": node, "parent": self.open[-1]["node"] if self.open else 0, "tag": tag,
+                   "classes": (a.get("class") or "").split(), "href": a.get("href"), "text": []}
+        self.elements.append(element)
+        if encloses and tag not in VOID:
+            self.open.append(element)
+
+    def _close_from(self, depth):
+        for element in self.open[depth:]:
+            element["last"] = len(self.elements)
+        del self.open[depth:]
 
     def handle_starttag(self, tag, attrs):
-        self._open(tag, attrs, True)
+        self._add(tag, attrs, True)
 
     def handle_startendtag(self, tag, attrs):
-        self._open(tag, attrs, False)
+        self._add(tag, attrs, False)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                del self.stack[i:]
+        for depth in range(len(self.open) - 1, -1, -1):
+            if self.open[depth]["tag"] == tag:
+                self._close_from(depth)
                 return
 
     def handle_data(self, data):
-        for tag, idx in self.stack:
-            if tag not in CONTAINERS:
-                self.rows[idx][6].append(data)
+        for element in self.open:
+            if element["tag"] not in CONTAINERS:
+                element["text"].append(data)
+
+    def finish(self) -> list[dict]:
+        self.close()
+        self._close_from(0)
+        for element in self.elements:
+            element["text"] = None if element["tag"] in CONTAINERS else "".join(element["text"])
+        return self.elements
 
 
 def page_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: (id, html) rows in, element rows out, one batch per page."""
+    """mapInArrow body: (id, html) rows in, (id, elements) rows out, one batch per page."""
     for batch in batches:
-        d = batch.to_pydict()
-        for pid, page in zip(d["id"], d["html"]):
-            p = _Flattener()
-            p.feed(page or "")
-            p.close()
-            out = {k: [] for k in _ARROW.names}
-            for node, parent, pos, tag, classes, href, parts in p.rows:
-                for k, v in (("id", pid), ("node", node), ("parent", parent), ("pos", pos),
-                             ("tag", tag), ("classes", classes), ("href", href),
-                             ("text", None if tag in CONTAINERS else "".join(parts))):
-                    out[k].append(v)
-            if out["id"]:
-                yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
+        for pid, page in zip(batch["id"].to_pylist(), batch["html"]):
+            flattener = _Flattener()
+            flattener.feed(page.as_py() or "")
+            yield pa.RecordBatch.from_pylist([{"id": pid, "elements": flattener.finish()}], schema=_ARROW)

@@ -1,11 +1,9 @@
 """Extraction from stored catalogue, incunabula, manuscript and search pages.
 
-Pages are flattened once into element rows (``functions.html``); each
-extractor below is a DataFrame query over those rows: elements are tied
-to their parents with equi-joins on ``(id, node)``, ordering within a
-page uses windows partitioned by page id, and per-page results are
-aggregated by page id.  A page is a bounded unit, so no step gathers more
-than one page's elements in a group.
+Each page is one row with the array of its elements (``functions.html``).
+The extractors below are column expressions over that array, so they need no
+shuffle: an element's descendants are the slice of the array after it, up to
+its last descendant.
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions import html
-from scriptorium.session import materialize
 from scriptorium.sources.stored import strip_whitespace
 
 # Marker of books held by the external archive, found in any metadata cell.
@@ -22,31 +19,31 @@ ARCHIVE_MARK = "CaSfIA"
 
 
 def page_dom(pages: DataFrame) -> DataFrame:
-    """Element rows of the pages (see ``functions.html``), lazily."""
+    """id and elements of each page (see ``functions.html``)."""
     return pages.select("id", "html").mapInArrow(html.page_elements, html.DOM_SCHEMA)
 
 
-def stored_dom(pages: DataFrame) -> DataFrame:
-    """Element rows of the pages, parsed once and kept in the shared checkpoint
-    folder: the extractors read them in several joined branches."""
-    return materialize(page_dom(pages))
+def has_class(element: Column, name: str) -> Column:
+    return F.array_contains(element["classes"], name)
 
 
-def has_class(name: str) -> Column:
-    return F.array_contains(F.col("classes"), name)
+def inside(outer: Column) -> Column:
+    """The descendants of an element, at any depth."""
+    return F.slice(F.col("elements"), outer["node"] + 1, outer["last"] - outer["node"])
 
 
-def table_rows(dom: DataFrame, tables: DataFrame) -> DataFrame:
-    """id, table, row (tr node), cells (texts of its td/th in order)."""
-    trs = dom.filter(F.col("tag") == "tr").select("id", F.col("parent").alias("table"), F.col("node").alias("row"))
-    trs = trs.join(tables.select("id", F.col("node").alias("table")), ["id", "table"])
-    cells = (dom.filter(F.col("tag").isin("td", "th"))
-             .groupBy("id", F.col("parent").alias("row"))
-             .agg(F.array_sort(F.collect_list(F.struct("pos", "node", "text"))).alias("c")))
-    return trs.join(cells, ["id", "row"], "left").select(
-        "id", "table", "row",
-        F.coalesce(F.transform("c", lambda x: x["text"]), F.array().cast("array<string>")).alias("cells"),
-        F.coalesce(F.transform("c", lambda x: x["node"]), F.array().cast("array<int>")).alias("cell_nodes"))
+def within_any(element: Column, outer: Column) -> Column:
+    """Whether the element is a descendant of one of the elements ``outer``."""
+    return F.exists(outer, lambda o: (element["node"] > o["node"]) & (element["node"] <= o["last"]))
+
+
+def tagged(elements: Column, tag: str) -> Column:
+    return F.filter(elements, lambda e: e["tag"] == tag)
+
+
+def cells(row: Column) -> Column:
+    """The cells of a table row, without those of tables nested in it."""
+    return F.filter(inside(row), lambda e: e["tag"].isin("td", "th") & (e["parent"] == row["node"]))
 
 
 def metadata_rows(dom: DataFrame) -> DataFrame:
@@ -56,24 +53,25 @@ def metadata_rows(dom: DataFrame) -> DataFrame:
     cell continue the previous field (value in the third cell); two-cell
     rows are control rows.
     """
-    first_meta = (dom.filter((F.col("tag") == "table") & has_class("meta"))
-                  .groupBy("id").agg(F.min("node").alias("node")))
-    rows = table_rows(dom, first_meta)
-    by_page = Window.partitionBy("id").orderBy("row")
-    c = F.col("cells")
-    n = F.size(c)
-    first = F.get(c, 0)
-    starts = (first != "") & (n == 5)
-    cont = first == ""
-    control = (first != "") & (n == 2)
-    upto = by_page.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_label = F.last(F.when(starts, first), ignorenulls=True).over(upto)
-    prev_code = F.last(F.when(starts, F.get(c, 3)), ignorenulls=True).over(upto)
-    return rows.select(
-        F.col("id").alias("pid"),
-        F.row_number().over(by_page).cast("int").alias("ord"),
-        F.when(starts | control, first).when(cont, prev_label).alias("label"),
-        F.when(starts, F.get(c, 3)).when(cont, prev_code).alias("code"),
+    table = F.get(F.filter("elements", lambda e: (e["tag"] == "table") & has_class(e, "meta")), 0)
+    tables = dom.withColumn("table", table).filter(F.col("table").isNotNull())
+    trs = F.filter(inside(F.col("table")), lambda e: (e["tag"] == "tr") & (e["parent"] == F.col("table.node")))
+    rows = tables.select("id", F.transform(trs, lambda row: F.transform(cells(row), lambda c: c["text"])).alias("rows"))
+
+    def starts_field(c: Column) -> Column:
+        return (F.get(c, 0) != "") & (F.size(c) == 5)
+    starts = F.filter(F.transform("rows", lambda c, i: F.when(starts_field(c), i)), lambda i: i.isNotNull())
+    each = (rows.withColumn("starts", starts)
+            .select("id", "rows", "starts", F.posexplode("rows").alias("at", "c")))
+    latest = F.array_max(F.filter("starts", lambda i: i <= F.col("at")))
+    each = each.select("id", "at", "c", F.get("rows", latest).alias("field"))
+    c, first = F.col("c"), F.get("c", 0)
+    starts, cont = starts_field(c), first == ""
+    control = (first != "") & (F.size(c) == 2)
+    return each.select(
+        F.col("id").alias("pid"), (F.col("at") + 1).alias("ord"),
+        F.when(starts | control, first).when(cont, F.get("field", 0)).alias("label"),
+        F.when(starts | cont, F.get("field", 3)).alias("code"),
         F.when(starts, F.get(c, 4)).when(cont, F.get(c, 2)).when(control, F.get(c, 1)).alias("value"))
 
 
@@ -141,55 +139,40 @@ def descriptive_metadata(rows: DataFrame) -> DataFrame:
 
 def extract_links(dom: DataFrame, rule: str = "") -> DataFrame:
     """id, rank, href, text of each anchor whose href contains ``rule``."""
-    anchors = dom.filter((F.col("tag") == "a") & F.col("href").isNotNull() & F.col("href").contains(rule))
-    return anchors.select(
-        "id", F.row_number().over(Window.partitionBy("id").orderBy("node")).cast("int").alias("rank"),
-        "href", strip_whitespace(F.col("text")).alias("text"))
+    anchors = F.filter("elements", lambda e: (e["tag"] == "a") & e["href"].contains(rule))
+    return dom.select("id", F.posexplode(anchors).alias("at", "a")).select(
+        "id", (F.col("at") + 1).alias("rank"), "a.href", strip_whitespace(F.col("a.text")).alias("text"))
 
 
 def holdings(dom: DataFrame) -> DataFrame:
     """id, pos, location: display-content spans in display-line divs that follow
-    the first 'Holdings' h3 among its siblings."""
-    heads = (dom.filter((F.col("tag") == "h3") & (F.col("text") == "Holdings"))
-             .groupBy("id").agg(F.min_by(F.struct("parent", "pos"), "node").alias("h"))
-             .select("id", F.col("h.parent").alias("parent"), F.col("h.pos").alias("h_pos")))
-    lines = (dom.filter((F.col("tag") == "div") & has_class("display-line"))
-             .join(heads, ["id", "parent"]).filter(F.col("pos") > F.col("h_pos"))
-             .select("id", F.col("node").alias("line_node")))
-    spans = dom.filter((F.col("tag") == "span") & has_class("display-content")).select(
-        "id", F.col("parent").alias("line_node"), "node", "text")
-    found = spans.join(lines, ["id", "line_node"])
-    return found.select(
-        "id", F.row_number().over(Window.partitionBy("id").orderBy("node")).cast("int").alias("pos"),
-        F.col("text").alias("location"))
+    a 'Holdings' h3 among its siblings."""
+    heads = F.filter("elements", lambda e: (e["tag"] == "h3") & (e["text"] == "Holdings"))
+    lines = F.filter("elements", lambda e: (e["tag"] == "div") & has_class(e, "display-line") & F.exists(
+        "heads", lambda h: (h["parent"] == e["parent"]) & (h["node"] < e["node"])))
+    spans = F.filter(tagged(F.col("elements"), "span"),
+                     lambda e: has_class(e, "display-content") & within_any(e, F.col("lines")))
+    return (dom.withColumn("heads", heads).withColumn("lines", lines)
+            .select("id", F.posexplode(spans).alias("at", "span"))
+            .select("id", (F.col("at") + 1).alias("pos"), F.col("span.text").alias("location")))
 
 
 def manuscripts(dom: DataFrame, low: int = 1, high: int = 8636) -> DataFrame:
     """n, location, shelfmark, flag of the manuscript pages ms<low>..ms<high>."""
-    num = F.regexp_extract(F.col("id"), r"^ms([0-9]+)$", 1)
-    ms = dom.filter((num != "") & num.try_cast("long").between(low, high))
-    tables = ms.filter(F.col("tag") == "table").select("id", "node")
-    rows = table_rows(ms, tables)
-    first_cell = F.get(F.col("cells"), 0)
-    loc_rows = (rows.filter(first_cell == "LOCATION")
-                .groupBy("id").agg(F.min_by(F.get(F.col("cell_nodes"), 1), "row").alias("cell")))
-    links = ms.filter(F.col("tag") == "a").select("id", F.col("parent").alias("cell"), F.col("node").alias("a"))
-    spans = ms.filter(F.col("tag") == "span").select("id", F.col("parent").alias("a"), "node", "text")
-    loc_text = (loc_rows.join(links, ["id", "cell"]).join(spans, ["id", "a"])
-                .groupBy("id").agg(F.min_by("text", "node").alias("loc")))
-    shelf = (rows.filter(first_cell == "MANUSCRIPT")
-             .groupBy("id").agg(F.min_by(F.get(F.col("cells"), 1), "row").alias("shelfmark"),
-                                F.lit(True).alias("has_ms")))
-    ids = ms.select("id").distinct()
-    j = (ids.join(loc_rows.select("id", F.lit(True).alias("has_loc")), "id", "left")
-         .join(loc_text, "id", "left").join(shelf, "id", "left"))
-    has_loc = F.coalesce(F.col("has_loc"), F.lit(False))
-    has_ms = F.coalesce(F.col("has_ms"), F.lit(False))
-    return j.select(
-        F.regexp_extract(F.col("id"), r"^ms([0-9]+)$", 1).try_cast("int").alias("n"),
-        strip_whitespace(F.col("loc")).alias("location"),
-        "shelfmark",
-        F.when(~has_loc | ~has_ms, F.lit("missing_label")).alias("flag"))
+    n = F.regexp_extract("id", r"^ms([0-9]+)$", 1).try_cast("int")
+    rows = F.transform(tagged(F.col("elements"), "tr"), cells)
+
+    def labelled(label: str) -> Column:
+        return F.get(F.filter("rows", lambda c: F.get(c, 0)["text"] == label), 0)
+    found = (dom.select(n.alias("n"), "elements").filter(F.col("n").between(low, high))
+             .withColumn("rows", rows)
+             .select("n", "elements", labelled("LOCATION").alias("location"), labelled("MANUSCRIPT").alias("shelfmark")))
+    content = inside(F.get("location", 1))
+    linked = F.filter(tagged(content, "span"), lambda e: within_any(e, tagged(content, "a")))
+    return found.select(
+        "n", strip_whitespace(F.get(linked, 0)["text"]).alias("location"),
+        F.get("shelfmark", 1)["text"].alias("shelfmark"),
+        F.when(F.col("location").isNull() | F.col("shelfmark").isNull(), F.lit("missing_label")).alias("flag"))
 
 
 def doc_id(url: Column) -> Column:
@@ -198,31 +181,23 @@ def doc_id(url: Column) -> Column:
 
 def search_hits(dom: DataFrame) -> DataFrame:
     """id, page_kind, pos, title, url, doc_id of the titled, deduplicated hits."""
-    results = dom.filter(has_class("result")).select("id", F.col("node").alias("res"))
-    h2 = dom.filter(F.col("tag") == "h2").select("id", F.col("parent").alias("res"), F.col("node").alias("h2"))
-    title_links = (dom.filter(F.col("tag") == "a").select("id", F.col("parent").alias("h2"), "node", "href", "text")
-                   .join(h2, ["id", "h2"])
-                   .groupBy("id", "res").agg(F.min_by(F.struct("href", "text"), "node").alias("t")))
-    details = (dom.filter((F.col("tag") == "a") & has_class("details"))
-               .select("id", F.col("parent").alias("res"), "node", "href")
-               .groupBy("id", "res").agg(F.min_by("href", "node").alias("details")))
-    hits = (results.join(title_links, ["id", "res"], "left").join(details, ["id", "res"], "left")
-            .select("id", "res", strip_whitespace(F.col("t.text")).alias("title"),
-                    F.coalesce("details", F.col("t.href")).alias("url"))
-            .filter(F.col("title").isNotNull() & (F.col("title") != "")))
-    firsts = hits.withColumn("_k", F.row_number().over(Window.partitionBy("id", "url").orderBy("res"))) \
-        .filter((F.col("_k") == 1) | F.col("url").isNull())
-    multiple = firsts.select("id", F.lit("multiple").alias("page_kind"), "res", "title", "url")
-    records = dom.filter(has_class("record")).select("id", F.col("node").alias("res"))
-    h1 = (dom.filter(F.col("tag") == "h1").select("id", F.col("parent").alias("res"), "node", "text")
-          .groupBy("id", "res").agg(F.min_by("text", "node").alias("h1")))
-    link = (dom.filter(F.col("tag") == "a").select("id", F.col("parent").alias("res"), "node", "href")
-            .groupBy("id", "res").agg(F.min_by("href", "node").alias("href")))
-    single = (records.join(h1, ["id", "res"], "left").join(link, ["id", "res"], "left")
-              .select("id", F.lit("single").alias("page_kind"), "res",
-                      strip_whitespace(F.col("h1")).alias("title"), F.col("href").alias("url")))
-    both = multiple.unionByName(single)
-    return both.select(
-        "id", "page_kind",
-        F.row_number().over(Window.partitionBy("id").orderBy("res")).cast("int").alias("pos"),
-        "title", "url", doc_id(F.col("url")).alias("doc_id"))
+    def hit(kind: str, title: Column, url: Column) -> Column:
+        return F.struct(F.lit(kind).alias("page_kind"), strip_whitespace(title).alias("title"), url.alias("url"))
+
+    def result(e: Column) -> Column:
+        links = tagged(inside(e), "a")
+        title = F.get(F.filter(links, lambda a: within_any(a, tagged(inside(e), "h2"))), 0)
+        details = F.get(F.filter(links, lambda a: has_class(a, "details")), 0)
+        return hit("multiple", title["text"], F.coalesce(details["href"], title["href"]))
+
+    def record(e: Column) -> Column:
+        return hit("single", F.get(tagged(inside(e), "h1"), 0)["text"], F.get(tagged(inside(e), "a"), 0)["href"])
+
+    results = F.transform(F.filter("elements", lambda e: has_class(e, "result")), result)
+    records = F.transform(F.filter("elements", lambda e: has_class(e, "record")), record)
+    found = dom.select("id", F.filter(results, lambda h: h["title"] != "").alias("results"), records.alias("records"))
+    urls = F.col("results.url")
+    firsts = F.filter("results", lambda h, i: h["url"].isNull() | (F.array_position(urls, h["url"]) == i + 1))
+    return (found.select("id", F.posexplode(F.concat(firsts, "records")).alias("at", "hit"))
+            .select("id", "hit.page_kind", (F.col("at") + 1).alias("pos"), "hit.title", "hit.url",
+                    doc_id(F.col("hit.url")).alias("doc_id")))

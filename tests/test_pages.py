@@ -7,6 +7,7 @@ import re
 import duckdb
 import pytest
 
+from scriptorium.operators import pages as H
 from scriptorium.plans import pages as P
 
 
@@ -135,8 +136,31 @@ def test_page_elements_nesting(spark):
     df = spark.createDataFrame([("p", '<table class="meta"><tbody><tr><td>A &amp; B<br></td>'
                                       '<td><a href="x?a=1&amp;b=2">L</a></td></tr></tbody></table>')],
                                "id string, html string")
-    rows = {(r.tag, r.node): r for r in page_dom(df).collect()}
+    rows = {(r.tag, r.node): r for r in page_dom(df).selectExpr("inline(elements)").collect()}
     tr = rows[("tr", 2)]
     assert tr.parent == 1
     assert rows[("td", 3)].text == "A & B"
     assert rows[("a", 6)].href == "x?a=1&b=2"
+
+
+def test_nested_markup_is_found(spark):
+    # Made-up pages whose links and spans sit deeper than in the stored ones.
+    made = spark.createDataFrame([
+        ("sr1", '<div class="result"><p><h2><b><a href="u?doc=7"> A <i>b</i></a></b></h2></p>'
+                '<p><a class="details" href="v?docId=8&amp;x=1">more</a></p></div>'
+                '<div class="result"><h2><a href="v?docId=8&amp;x=1">Again</a></h2></div>'),
+        ("ix1", '<div><div class="display-line"><span class="display-content">before</span></div><h3>Holdings</h3>'
+                '<div class="display-line"><p><span class="display-content">Town, Library</span></p></div></div>'),
+        ("ms1", '<table><tr><td>LOCATION</td><td><p><a href="x"><b><span> Town </span></b></a></p></td></tr></table>'),
+        ("ms2", None)], "id string, html string")
+    dom = H.page_dom(made)
+    assert [tuple(r) for r in H.search_hits(dom).collect()] == [
+        ("sr1", "multiple", 1, "A b", "v?docId=8&x=1", "8")]
+    assert [tuple(r) for r in H.holdings(dom).collect()] == [("ix1", 1, "Town, Library")]
+    assert sorted(tuple(r) for r in H.manuscripts(dom).collect()) == [
+        (1, "Town", None, "missing_label"), (2, None, None, "missing_label")]
+
+
+def test_extractors_do_not_shuffle(spark, sf001):
+    for job in (P.metadata_rows, P.catalog_search_hits, P.holdings_export, P.manuscript_list_export, P.extract_links):
+        assert "Exchange" not in job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
