@@ -18,10 +18,16 @@ def first_nonblank(*cols: Column | str) -> Column:
 
 
 def xml_escape(c: Column) -> Column:
-    """Escape text for XML element content and attribute values."""
+    """Escape text for XML element content and attribute values.
+
+    Line breaks become character references, so the text stays on one line;
+    characters that XML can't hold are left out.
+    """
+    c = F.regexp_replace(c, r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]", "")
     c = F.replace(c, F.lit("&"), F.lit("&amp;"))
     c = F.replace(c, F.lit("<"), F.lit("&lt;"))
     c = F.replace(c, F.lit(">"), F.lit("&gt;"))
+    c = F.replace(F.replace(c, F.lit("\n"), F.lit("&#10;")), F.lit("\r"), F.lit("&#13;"))
     return F.replace(c, F.lit('"'), F.lit("&quot;"))
 
 

@@ -292,7 +292,10 @@ def citation_fields(items: DataFrame) -> DataFrame:
         F.array(
             prop("title", F.col("title")),
             prop("edition", F.col("edition")),
-            prop("series", F.col("series")),
+            # What an article is part of is its journal or newspaper.
+            prop("journal", F.when(F.col("item_type") == "journalArticle", F.col("series"))),
+            prop("newspaper", F.when(F.col("item_type") == "newspaperArticle", F.col("series"))),
+            prop("series", F.when(~F.col("item_type").isin("journalArticle", "newspaperArticle"), F.col("series"))),
             prop("publisher", F.col("publisher")),
             prop("location", F.col("place")),
             prop("date", citation_date(F.col("date"))),

@@ -74,7 +74,7 @@ def export_authorities(spark: SparkSession, tables_dir: str, out_dir: str,
                        as_of: dt.datetime = AS_OF, agency: str = AGENCY) -> None:
     """Write seven MARCXML authority collections, ``auth_tag=<tag>/``, in ord order."""
     records = authority_records(load_table(spark, tables_dir, "field_rows"), as_of, agency)
-    write_marcxml(records, out_dir, "auth_tag", "ord")
+    write_marcxml(records, out_dir, "auth_tag", "ord", A.AUTHORITY_TAGS)
 
 
 def heading_usage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

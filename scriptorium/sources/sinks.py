@@ -41,13 +41,14 @@ def marcxml_record(leader: Column, fields: Column) -> Column:
 
 
 def document_lines(body: DataFrame, group_cols: list[str], order_col: str,
-                   header: Column, footer: Column) -> DataFrame:
+                   header: Column, footer: Column, groups: DataFrame | None = None) -> DataFrame:
     """Add a header row before and a footer row after each group's lines.
 
-    ``body`` has ``group_cols``, ``order_col`` and ``line``.  Returns the
+    ``body`` has ``group_cols``, ``order_col`` and ``line``.  ``groups`` lists the
+    groups to write, if those without lines count too.  Returns the
     same columns plus ``part`` (0 header, 1 body, 2 footer) for sorting.
     """
-    groups = body.select(*group_cols).distinct()
+    groups = body.select(*group_cols).distinct() if groups is None else groups
     null_ord = F.lit(None).cast(body.schema[order_col].dataType)
     heads = groups.select(*group_cols, null_ord.alias(order_col), F.lit(0).alias("part"),
                           header.alias("line"))
@@ -57,19 +58,29 @@ def document_lines(body: DataFrame, group_cols: list[str], order_col: str,
     return heads.unionByName(lines).unionByName(foots)
 
 
-def write_documents(lines: DataFrame, path: str, group_cols: list[str], order_col: str) -> None:
-    """Write one text document per group (``group_cols`` become folders)."""
-    (lines.repartitionByRange(*group_cols, "part", order_col)
-     .sortWithinPartitions(*group_cols, "part", order_col)
+def write_documents(lines: DataFrame, path: str, group_cols: list[str], order_col: str,
+                    one_file: bool = False) -> None:
+    """Write one text document per group (``group_cols`` become folders).
+
+    A document may span several files, in name order, unless ``one_file`` is
+    set, which is for groups of bounded size.
+    """
+    parted = (lines.repartition(*group_cols) if one_file
+              else lines.repartitionByRange(*group_cols, "part", order_col))
+    (parted.sortWithinPartitions(*group_cols, "part", order_col)
      .select(*group_cols, "line")
      .write.mode("overwrite").partitionBy(*group_cols).text(path))
 
 
-def write_marcxml(records: DataFrame, path: str, by: str, order_col: str) -> None:
-    """MARCXML collections, one per value of ``by``, one record per line."""
+def write_marcxml(records: DataFrame, path: str, by: str, order_col: str, values: list[str] | None = None) -> None:
+    """MARCXML collections, one per value of ``by``, one record per line.
+
+    With ``values``, each of them gets a collection, even one without records.
+    """
+    groups = records.sparkSession.createDataFrame([(v,) for v in values], f"{by} string") if values else None
     body = records.select(by, order_col, marcxml_record(F.col("leader"), F.col("fields")).alias("line"))
     write_documents(document_lines(body, [by], order_col, F.lit(COLLECTION_HEADER),
-                                   F.lit(COLLECTION_FOOTER)), path, [by], order_col)
+                                   F.lit(COLLECTION_FOOTER), groups), path, [by], order_col)
 
 
 REPORT_DIALECTS = {

@@ -87,6 +87,16 @@ def _utf8(latin1: Column) -> Column:
     return F.decode(F.encode(latin1, "ISO-8859-1"), "UTF-8")
 
 
+def _whole_characters(latin1: Column) -> Column:
+    return F.is_valid_utf8(F.encode(latin1, "ISO-8859-1"))
+
+
+def _field_bytes(raw: Column, base: Column, entry: Column) -> Column:
+    """What a directory entry points to, its terminator included."""
+    length, start = F.substring(entry, 4, 4).try_cast("int"), F.substring(entry, 8, 5).try_cast("int")
+    return F.substr(raw, base + start + 1, length)
+
+
 def marc_binary_records(files: DataFrame, prefix: str = "dumps/unimarc/") -> DataFrame:
     """Split ISO 2709 dumps into records and check each one.
 
@@ -123,15 +133,15 @@ def marc_binary_records(files: DataFrame, prefix: str = "dumps/unimarc/") -> Dat
                     | (F.substr(F.col("raw"), F.col("base"), F.lit(1)) != FIELD_END)
                     | ((F.col("base") - 25) % 12 != 0), F.lit("bad directory"))
               .when(~entry_ok, F.lit("directory entry outside data"))
-              .when(~F.is_valid_utf8(F.encode("raw", "ISO-8859-1")), F.lit("invalid UTF-8")))
+              .when(~_whole_characters(F.col("raw")), F.lit("invalid UTF-8"))
+              .when(~_whole_characters(F.substring("raw", 1, 24)) | F.exists("entries", lambda e: ~_whole_characters(
+                  _field_bytes(F.col("raw"), F.col("base"), e))), F.lit("field ends inside a character")))
     return checked.withColumn("reason", reason)
 
 
 def _field(raw: Column, base: Column, entry: Column) -> Column:
     tag = F.substring(entry, 1, 3)
-    flen = F.substring(entry, 4, 4).try_cast("int")
-    start = F.substring(entry, 8, 5).try_cast("int")
-    body = _utf8(F.regexp_replace(F.substr(raw, base + start + 1, flen), FIELD_END + "$", ""))
+    body = _utf8(F.regexp_replace(_field_bytes(raw, base, entry), FIELD_END + "$", ""))
     is_control = tag.rlike("^00[1-9]$")
     parts = F.split(F.substr(body, F.lit(3)), SUBFIELD_MARK, -1)
     pieces = F.slice(parts, F.lit(2), F.size(parts))

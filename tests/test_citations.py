@@ -202,3 +202,28 @@ def test_page_range_and_access_date(spark, sf001):
     assert [r[0] for r in df.select(page_range(F.col("p"))).collect()] == ["12–15", "12–15, 20-22"]
     text = P.render_citations(spark, sf001).first().wikitext
     assert "| url = " in text and "| accessdate = " in text
+
+
+def test_record_text_is_kept(spark):
+    from scriptorium.operators.pnx import load_pnx
+    # Made-up responses: text that looks like an attribute, a repeated element, attributes, and no record.
+    start = '<?xml version="1.0"?>'
+    rows = [("a", start + '<s:DOC xmlns:s="u"><s:record x:y="1 > 0"><s:display s:n=\'2\'><s:title>nota x:anno=1650 &amp; c.'
+                          "</s:title><s:creator>Bo, Al</s:creator><s:creator>Da, Ed</s:creator></s:display></s:record></s:DOC>"),
+            ("b", start + "<empty/>"), ("c", "<record/>"), ("d", start + "<error/>"), ("e", None)]
+    records, rejected = load_pnx(spark.createDataFrame(rows, "id string, xml string"))
+    got = {r.id: (r.title, r.creator, r.language) for r in records.collect()}
+    assert got == {"a": ("nota x:anno=1650 & c.", "Bo, Al; Da, Ed", None), "b": (None, None, None)}
+    assert {r.id: r.reason for r in rejected.collect()} == {"c": "not xml", "d": "error response", "e": "not xml"}
+
+
+def test_article_names_its_journal(spark):
+    from scriptorium.operators.citations import citation_fields, render_citations
+    from scriptorium.operators.pnx import accepted, pnx_items
+    # Made-up records.
+    rows = [(kind, f'<?xml version="1.0"?><record><display><type>{kind}</type><title>T</title>'
+                   "<ispartof>Annali ; 12</ispartof></display></record>") for kind in ("article", "book")]
+    items = pnx_items(accepted(spark.createDataFrame(rows, "id string, xml string")), "https://viewer.example.org/")
+    text = {r.item_id: r.wikitext for r in render_citations(citation_fields(items)).collect()}
+    assert "| journal = Annali\r\n" in text["article"] and "series" not in text["article"]
+    assert "| series = Annali\r\n" in text["book"]

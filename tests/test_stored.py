@@ -356,3 +356,15 @@ def test_very_long_cells_are_read(spark):
     files = spark.createDataFrame([("requests/a.tsv", bytearray(content))], "path string, content binary")
     rows = files.mapInArrow(parsers.delimited_rows, parsers.DELIMITED_ROW_SCHEMA).collect()
     assert len(rows[1].cells[1]) == 200_000
+
+
+def test_field_that_ends_inside_a_character_is_set_aside(spark):
+    from scriptorium.sources.stored import read_marc_binary
+
+    def record(length):  # made up: one field 'é', of which the directory names the first ``length`` bytes
+        body = f"200{length:04d}00000".encode() + b"\x1e" + "1 \x1faé\x1e".encode() + b"\x1d"
+        return f"{len(body) + 24:05d}nam  22{37:05d}   45  ".encode()[:24] + body
+    files = spark.createDataFrame([("dumps/unimarc/a", bytearray(record(5) + record(7)))], "path string, content binary")
+    good, bad = read_marc_binary(files)
+    assert [(r.record_ord, r.fields[0].subfields[0].value) for r in good.collect()] == [(2, "é")]
+    assert [(r.record_ord, r.reason) for r in bad.collect()] == [(1, "field ends inside a character")]

@@ -114,3 +114,15 @@ def test_small_writers(spark, sf001, out):
     media.write_upload_manifest(spark, sf001, os.path.join(out, "m"))
     lines = parts(os.path.join(out, "m")).splitlines()
     assert len(lines) == media.media_upload_manifest(spark, sf001).count()
+
+
+def test_collections_hold_one_record_per_line(spark, out):
+    from scriptorium.sources.sinks import write_marcxml
+    # Made-up record with a line break and a control character in a value.
+    rows = [("a", 1, None, [("200", "1", " ", None, [("a", "two\nlines\x02 & more")])])]
+    records = spark.createDataFrame(rows, "tag string, ord int, leader string, fields array<struct<tag:string,"
+                                    "ind1:string,ind2:string,data:string,subfields:array<struct<code:string,value:string>>>>")
+    write_marcxml(records, os.path.join(out, "c"), "tag", "ord", ["a", "b"])
+    lines = parts(os.path.join(out, "c", "tag=a")).splitlines()
+    assert len(lines) == 4 and "two&#10;lines &amp; more" in lines[2]
+    assert parts(os.path.join(out, "c", "tag=b")).splitlines() == lines[:2] + lines[3:]
