@@ -368,3 +368,23 @@ def test_field_that_ends_inside_a_character_is_set_aside(spark):
     good, bad = read_marc_binary(files)
     assert [(r.record_ord, r.fields[0].subfields[0].value) for r in good.collect()] == [(2, "é")]
     assert [(r.record_ord, r.reason) for r in bad.collect()] == [(1, "field ends inside a character")]
+
+
+def test_failing_requests(spark):
+    from scriptorium.operators.fixity import failing_requests
+    # Made-up requests and manifest entries; 'b' is listed twice and damaged once.
+    requests = spark.createDataFrame(
+        [("r", 1, "p1", "a", "a", "exact"), ("r", 2, "p2", "b", "b", "exact"), ("r", 3, "p3", "c", None, "unresolved"),
+         ("r", 4, None, "d", None, "skipped"), ("r", 5, "p2", "b", "b", "exact")],
+        "file string, line int, pid string, path string, resolved string, status string")
+    statuses = spark.createDataFrame([("m", 1, "a", "ok"), ("m", 2, "b", "mismatch"), ("n", 1, "b", "ok"), ("n", 2, "b", "mismatch")],
+                                     "mets string, ord int, path string, status string")
+    got = {r.line: r.reason for r in failing_requests(requests, statuses).collect()}
+    assert got == {2: "mismatch", 3: "unresolved", 4: "incomplete", 5: "mismatch"}
+
+
+def test_upload_report_covers_every_failing_request(spark, sf001):
+    resolved = [r for r in PF.resolve_media_paths(spark, sf001).collect()]
+    damaged = {r.path for r in PF.verify_fixity_per_file(spark, sf001).collect() if r.status == "mismatch"}
+    want = sorted((r.file, r.line) for r in resolved if r.resolved is None or r.resolved in damaged)
+    assert sorted((r.file, r.line) for r in PF.unresolved_upload_report(spark, sf001).collect()) == want
