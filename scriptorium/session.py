@@ -38,13 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder the cluster names for checkpoints and state.
 
     Read from the context's checkpoint dir or ``spark.checkpoint.dir``.
-    When neither is set, a ``_checkpoints`` folder under the SQL warehouse
-    (the session's shared table storage) is used and registered as the
-    checkpoint dir; no machine-local temporary folder is ever chosen.
+    When neither is set, a local session uses a ``_checkpoints`` folder under
+    its SQL warehouse.  On a cluster the warehouse may lie on the driver's own
+    disk, so there the setting is required.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
+        if not sc.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         d = f"{warehouse.rstrip('/')}/_checkpoints"
         sc.setCheckpointDir(d)
@@ -57,21 +59,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
     Used where several branches of a plan read an intermediate that is
     costly to recompute (a Python parser, an iteration's state): each
-    branch then reads the stored rows, and a lost executor re-reads them
-    instead of recomputing the lineage.
+    branch then reads the columns it needs of the stored rows, and a lost
+    executor re-reads them instead of recomputing the lineage.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
