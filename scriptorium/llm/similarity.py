@@ -12,8 +12,8 @@ matrix:
    and this is repeated until no document finds a link.
 3. The matrix holds each group's token union.  The tokens that a document
    has in common with a group bound its overlap with every member.  Only
-   groups that the bound can't rule out are opened, and their members
-   compared one by one.
+   groups that the bound can't rule out are opened, and those of their
+   members compared that have one of the document's rarest tokens there.
 
 Copies are never paired with each other, and neither are members of a group.
 
@@ -63,7 +63,7 @@ def _frequencies(texts: pa.Table) -> exchange.Statistics:
 def _sketch(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Size and signature of each set; its tokens and whole set if it has tokens."""
     shingles, bounds = _shingle_sets(texts)
-    frequency = exchange.read_answers(answers, "<u2")[np.unique(shingles >> _KEY_SHIFT, return_inverse=True)[1]]
+    frequency = exchange.read_answers(answers, "<u2")[exchange.numbered(shingles >> _KEY_SHIFT << _KEY_SHIFT)]
     rows = []
     for doc, a, b in zip(texts["doc_id"].to_pylist(), bounds[:-1], bounds[1:]):
         s, f, n = shingles[a:b], frequency[a:b], int(b - a)
@@ -118,7 +118,8 @@ def _nearest_leaders(members: DataFrame) -> DataFrame:
 
 def _opened_pairs(members: DataFrame) -> DataFrame:
     """(a, b): documents of different groups that may link, from the groups that the bound can't rule out."""
-    matrix = members.groupBy("token", "group").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    matrix = members.groupBy("token", "group").agg(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.count("*").alias("holders"))
     shared = matrix.groupBy("token").agg(F.count("*").alias("groups")).filter("groups > 1").select("token")
     members, matrix = members.join(shared, "token"), matrix.join(shared, "token")
     size = F.col("n_shingles")
@@ -126,16 +127,19 @@ def _opened_pairs(members: DataFrame) -> DataFrame:
     # give or take 1 for rounding.
     smallest = F.greatest(F.col("least"), F.ceil(size * PERCENT / 100))
     largest = F.least(F.col("most"), F.floor(size * 100 / PERCENT))
+    needed = F.greatest(F.least(_least_common(size, smallest), _least_common(size, largest)) - 1, F.lit(1))
     qualified = (members.withColumnRenamed("group", "own").join(matrix, "token").filter("group < own")
                  .groupBy("doc", "n_shingles", "group")
-                 .agg(F.count("*").alias("common"), F.min("least").alias("least"), F.max("most").alias("most"))
-                 .filter((smallest <= largest) & (F.col("common") >= F.least(
-                     _least_common(size, smallest), _least_common(size, largest)) - 1))
-                 .select(F.col("doc").alias("a"), size.alias("size_a"), "group"))
-    asking = members.select("token", F.col("doc").alias("a")).join(qualified, "a")
+                 .agg(F.min("least").alias("least"), F.max("most").alias("most"),
+                      F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("common"))
+                 .filter((smallest <= largest) & (F.size("common") >= needed)))
+    # A linked member lacks at most size(common) - needed of the common tokens, so it has
+    # one of any larger number of them.  Those with the fewest holders in the group will do.
+    asked = F.slice("common", F.lit(1), (F.size("common") - needed + 1).cast("int"))
+    asking = (qualified.select(F.col("doc").alias("a"), size.alias("size_a"), "group", F.explode(asked).alias("t"))
+              .select("a", "size_a", "group", "t.token"))
     return (asking.join(members, ["token", "group"]).filter(_sizes_suit(F.col("size_a"), size))
-            .groupBy("a", "size_a", F.col("doc").alias("b"), size.alias("size_b")).agg(F.count("*").alias("common"))
-            .filter(F.col("common") >= _least_common(F.col("size_a"), F.col("size_b"))).select("a", "b"))
+            .select("a", F.col("doc").alias("b")).distinct())
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
