@@ -38,9 +38,39 @@ def in_blocks(docs: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
     return docs.withColumn(BLOCK, F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)).cast("long")), blocks
 
 
+def sorted_places(keys: np.ndarray) -> np.ndarray:
+    """The places of hashed keys in ascending order of the keys.
+
+    Numbers sort several times faster than places by numbers.  So each key
+    gives its low bits to its place, and the few keys that differ only in
+    those bits are put in order afterwards.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    marked = (keys & ~low) | np.arange(len(keys), dtype=np.uint64)
+    marked.sort()
+    order = (marked & low).astype(np.int64)
+    ordered = keys[order]
+    wrong = np.flatnonzero(ordered[1:] < ordered[:-1])
+    if len(wrong):
+        high = marked & ~low
+        runs = zip(np.searchsorted(high, high[wrong], "left").tolist(), np.searchsorted(high, high[wrong], "right").tolist())
+        for a, b in set(runs):
+            order[a:b] = order[a:b][np.argsort(ordered[a:b])]
+    return order
+
+
+def numbered(keys: np.ndarray) -> np.ndarray:
+    """The number of each key among the sorted distinct keys."""
+    order = sorted_places(keys)
+    ordered = keys[order]
+    numbers = np.zeros(len(keys), np.int64)
+    numbers[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return numbers
+
+
 def distinct(keys: np.ndarray, values: np.ndarray, combine: np.ufunc) -> Statistics:
     """Sorted distinct keys with the combined values of each."""
-    order = np.argsort(keys)
+    order = sorted_places(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
     return keys[first], combine.reduceat(values[order], first) if len(keys) else values

@@ -88,7 +88,7 @@ class _Tokens:
 
     def _read_counts(self, answers: pa.Table) -> None:
         n = len(self.word)
-        got = exchange.read_answers(answers, "<i8", 1)[np.unique(self._count_keys(), return_inverse=True)[1]]
+        got = exchange.read_answers(answers, "<i8", 1)[exchange.numbered(self._count_keys())]
         self.count0, self.count1, starts, self.total = got[:n], got[n:2 * n], got[2 * n], int(got[-1])
         before = np.roll(self.count0, 1)
         before[self.firsts] = starts
@@ -113,7 +113,7 @@ class _Tokens:
         return exchange.distinct(self._longer_keys(), np.concatenate(values), np.add)
 
     def _read_longer(self, answers: pa.Table) -> None:
-        got = exchange.read_answers(answers, "<f4", 2)[np.unique(self._longer_keys(), return_inverse=True)[1]]
+        got = exchange.read_answers(answers, "<f4", 2)[exchange.numbered(self._longer_keys())]
         triples = int(self.long.sum())
         self.vocabulary = round(got[-1])
         self.keep1 = self.seen1 >= LEAST_SEEN
@@ -136,7 +136,7 @@ class _Tokens:
         got = exchange.read_answers(answers, "<f4", 3)
         contexts = self.context2[self.long]
         keep = np.zeros(len(self.word), bool)
-        keep[self.long] = got[np.unique(contexts, return_inverse=True)[1]] > 0 if len(contexts) else False
+        keep[self.long] = got[exchange.numbered(contexts)] > 0 if len(contexts) else False
         smoothed = (self.count2 + PRIOR * self.chance) / (self.seen2 + PRIOR)
         self.chance = np.where(keep, smoothed, self.chance)
         self.contexts = self.keep1 | keep

@@ -7,8 +7,9 @@ in UTF-8, and never span documents.
 Every 50-byte string has an anchor: the smallest hash of the 16-byte pieces
 in it.  Texts that share such a string share its anchor, so only stretches
 whose anchor occurs in two documents are looked at more closely.  They meet
-in one bucket by anchor, equal stretches once.  There a Burrows-Wheeler
-transform of the bucket's stretches is searched breadth first: intervals of
+in one bucket by anchor, equal stretches once.  If all stretches with an
+anchor are equal, their first document is known at once.  Of the others, a
+Burrows-Wheeler transform is searched breadth first: intervals of
 suffixes with a common prefix are extended backwards by one byte at a time,
 intervals with a single suffix are dropped, and the search stops at 50.
 What is left are the repeated strings, with the first document of each.
@@ -19,6 +20,8 @@ each other's text.  A row without a doc_id counts as last.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -97,7 +100,7 @@ class _Stretches:
 
         Returns their numbers, their texts, and the distinct (anchor, text) in order.
         """
-        counts = documents[np.unique(self.anchors, return_inverse=True)[1]]
+        counts = documents[exchange.numbered(self.anchors)]
         at = np.flatnonzero(counts > 1)
         raw = self.data.tobytes()
         texts = [raw[s:s + r + LENGTH - 1] for s, r in zip(self.starts[at].tolist(), self.runs[at].tolist())]
@@ -108,16 +111,26 @@ def _count_anchors(texts: pa.Table) -> exchange.Statistics:
     return _Stretches(texts).documents_per_anchor()
 
 
+def _places_by_number(key: np.ndarray) -> np.ndarray:
+    """Places in ascending order of their numbers; these are sorted with the place in their low bits if both fit."""
+    bits = len(key).bit_length()
+    if int(key.max()).bit_length() + bits > 63:
+        return np.argsort(key)
+    marked = key << bits | np.arange(len(key))
+    marked.sort()
+    return marked & ((1 << bits) - 1)
+
+
 def _suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Suffixes in the order of their first LENGTH symbols or more, by doubling."""
     n = len(symbols)
-    width = 7  # symbols of 9 bits in a first key
+    width = 4  # symbols of 9 bits in a first key
     padded = np.concatenate((symbols, np.zeros(width, np.int64)))
     key = np.zeros(n, np.int64)
     for k in range(width):
         key = key << 9 | padded[k:n + k]
     while True:
-        order = np.argsort(key, kind="stable")
+        order = _places_by_number(key)
         ordered = key[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
@@ -145,7 +158,7 @@ def first_documents(texts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     transform = symbols[order - 1]           # the byte before each suffix
     heads = symbols[order]
     counts = np.bincount(symbols, minlength=258)
-    by_symbol = np.argsort(transform, kind="stable")
+    by_symbol = np.argsort(transform.astype(np.uint16), kind="stable")
     backward = np.empty(len(order), np.int64)  # row of the suffix that is longer by that byte
     backward[by_symbol] = np.arange(len(order))
 
@@ -159,9 +172,10 @@ def first_documents(texts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
         if len(rows) == 0 or _ == LENGTH - 1:
             break
         longer = transform[rows] > 0
-        rows, number = backward[rows[longer]], number[longer]
-        sort = np.argsort(rows)
-        rows = rows[sort]
+        rows, number = rows[longer], number[longer]
+        # Suffixes in order stay so among those that are longer by the same byte.
+        sort = np.argsort((transform[rows] - 1).astype(np.uint8), kind="stable")
+        rows = backward[rows[sort]]
         interval = number[sort] * 258 + heads[rows]
     if len(rows):
         first = np.flatnonzero(np.concatenate(([True], number[1:] != number[:-1])))
@@ -182,22 +196,28 @@ def _send_stretches(block: int, texts: pa.Table, answers: pa.Table, buckets: int
     for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])):
         if y > x:
             sent = [t for _, t in known[x:y]]
-            sizes = np.array([[len(t) for t in sent], [first[t] for t in sent]], "<i8")
+            anchors = [a >> int(_KEY_SHIFT) for a, _ in known[x:y]]
+            sizes = np.array([[len(t) for t in sent], [first[t] for t in sent], anchors], "<i8")
             rows.append((b, block, sizes.tobytes(), b"".join(sent)))
     return exchange.packed(rows)
 
 
 def _search_bucket(rows: pa.Table) -> pa.Table:
     """Answers to each block the first document of every string in its stretches."""
-    asked, first = [], {}
+    asked, first, anchor_of = [], {}, {}
     for keys, payload in zip(rows["keys"].to_pylist(), rows["payload"].to_pylist()):
-        sizes, docs = np.frombuffer(keys, "<i8").reshape(2, -1)
+        sizes, docs, anchors = np.frombuffer(keys, "<i8").reshape(3, -1)
         ends = np.cumsum(sizes).tolist()
         texts = [payload[e - n:e] for e, n in zip(ends, sizes.tolist())]
         for text, doc in zip(texts, docs.tolist()):
             first[text] = min(doc, first.get(text, _LAST))
+        anchor_of.update(zip(texts, anchors.tolist()))
         asked.append(texts)
-    answers = dict(zip(first, first_documents(list(first), np.array(list(first.values()), np.int64))))
+    stretches_with = Counter(anchor_of.values())
+    differ = [t for t in first if stretches_with[anchor_of[t]] > 1]
+    answers = {t: np.full(len(t) - LENGTH + 1, doc) for t, doc in first.items() if stretches_with[anchor_of[t]] == 1}
+    if differ:
+        answers |= zip(differ, first_documents(differ, np.array([first[t] for t in differ], np.int64)))
     return exchange.packed([
         (bucket, block, b"", exchange.pack_values(np.concatenate([answers[t] for t in texts]).astype("<i8")))
         for bucket, block, texts in zip(rows["bucket"].to_pylist(), rows["block"].to_pylist(), asked)])

@@ -22,6 +22,9 @@ _WEIGHT = np.random.default_rng(20111).integers(1, 1 << 63, 256, dtype=np.uint64
 _WEIGHT[ord("A"):ord("Z") + 1] = _WEIGHT[ord("a"):ord("z") + 1]
 _WEIGHT[_IS_SPACE] = 0
 
+_KEPT_POWERS = 1 << 20
+_POWERS: dict[int, np.ndarray] = {}
+
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets): text i is ``bytes[offsets[i]:offsets[i + 1]]``; null is empty."""
@@ -45,11 +48,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    if n:
-        out[0] = 1
-        np.multiply.accumulate(out, out=out)
-    return out
+    """The first n powers of ``base``; up to _KEPT_POWERS of them are computed once."""
+    known = _POWERS.get(int(base))
+    if known is not None and n <= len(known):
+        return known[:n]
+    out = np.full(max(n, _KEPT_POWERS), base, dtype=np.uint64)
+    out[0] = 1
+    np.multiply.accumulate(out, out=out)
+    if len(out) == _KEPT_POWERS:
+        _POWERS[int(base)] = out
+    return out[:n]
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,10 +72,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     at = np.flatnonzero(start)
     if len(at) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    powers = _powers(_BASE, len(data))
+    weighted = _WEIGHT[data]
+    weighted *= _powers(_BASE, len(data))
     back = _powers(_BASE_INVERSE, len(data))[at]
-    powers *= _WEIGHT[data]
-    return mix(np.add.reduceat(powers, at) * back), np.searchsorted(at, offsets)
+    return mix(np.add.reduceat(weighted, at) * back), np.searchsorted(at, offsets)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
