@@ -52,10 +52,19 @@ def _repeated_words(words: Column) -> Column:
     return let(words, lambda w: F.when(F.size(w) <= WINDOW, F.lit(0)).otherwise(let(windows(w), count)))
 
 
+def _stuttered_words(words: Column) -> Column:
+    """Number of words that equal the word before."""
+    return let(words, lambda w: F.size(F.filter(w, lambda x, i: F.coalesce(F.get(w, i - 1) == x, F.lit(False)))))
+
+
+def _lines(text: Column) -> Column:
+    """The lines that have a word."""
+    return F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+
+
 def _repeated_lines(text: Column) -> Column:
     """Number of lines with a word that equal an earlier line."""
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
+    return let(_lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
 def _characters(text: Column, kind: str) -> Column:
@@ -68,7 +77,9 @@ MEASURES: dict[str, Callable[[Column], Column]] = {
     "word_chars": lambda t: F.char_length(F.regexp_replace(t, WHITE_SPACE, "")),
     "n_symbols": lambda t: _characters(t, "#*$%&|<>"),
     "n_shouts": lambda t: F.char_length(t) - F.char_length(F.replace(t, F.lit("!"), F.lit(""))),
+    "n_lines": lambda t: F.size(_lines(t)),
     "n_dup_lines": _repeated_lines,
+    "n_stutters": lambda t: _stuttered_words(words_of(t)),
     "n_repeat_words": lambda t: _repeated_words(words_of(t)),
 }
 
@@ -87,6 +98,12 @@ RULES = (
     Rule("repeats_itself", ("n_repeat_words", "n_words"), lambda repeated, words: repeated * 100 > words * 30),
     Rule("mostly_symbols", ("n_symbols", "n_words"), lambda symbols, words: symbols * 10 > words * 3),
     Rule("mostly_shouting", ("n_shouts", "n_words"), lambda shouts, words: shouts * 10 > words * 3),
+    Rule("stutters", ("n_stutters", "n_words"), lambda stutters, words: stutters * 100 > words * 30),
+    # Short texts may well have one line twice, so only a majority of repeated lines counts.
+    Rule("repeats_lines", ("n_dup_lines", "n_lines"), lambda repeated, lines: repeated * 2 > lines),
+    # Running text has 4 to 7 characters per word; tables of codes and joined-up words lie outside 3 to 10.
+    Rule("odd_word_length", ("word_chars", "n_words"),
+         lambda chars, words: (chars < words * 3) | (chars > words * 10)),
 )
 
 
@@ -141,5 +158,5 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = measure(docs).withColumn("rejected_by", first_rejection(ordered))
     base_failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
     return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stutters", "n_repeat_words",
         base_failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"), "rejected_by")

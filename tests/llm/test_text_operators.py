@@ -12,6 +12,7 @@ import pytest
 
 from scriptorium.llm import bpe, chat, fingerprints, language_model, mixing, quality, repeats, similarity, token_files
 from scriptorium.llm.pages import main_text
+from scriptorium.sources.tables import load_table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, block string, token int"
 
@@ -89,6 +90,24 @@ def test_quality_measures_and_verdict(docs, empty):
     assert kept.columns == docs.columns and quality.keep_good(empty).count() == 0
 
 
+def test_quality_rejects_stutter_repeated_lines_and_odd_words(spark):
+    clean = " ".join(f"parola{i}" for i in range(60))
+    rows = [(clean, None), (" ".join(w for i in range(9) for w in [f"voce{i}"] * 7), "stutters"),
+            ("\n".join(["Torna su"] * 6 + [clean] + ["Torna su"] * 3), "repeats_lines"),
+            (" ".join(f"{i:x}" for i in range(60)), "odd_word_length"),
+            (" ".join(f"{i}" * 12 for i in range(10, 50)), "odd_word_length")]
+    table = spark.createDataFrame(rows, "text string, expected string")
+    found = quality.first_rejection(quality.RULES, table.text)
+    assert [r.found for r in table.select(found.alias("found")).collect()] == [r[1] for r in rows]
+
+
+def test_quality_rules_agree_with_labelled_documents(spark, sf001):
+    labelled = load_table(spark, sf001, "documents").join(load_table(spark, sf001, "labels"), "doc_id")
+    found = labelled.select("quality", quality.first_rejection(quality.RULES, labelled.text).alias("found")).collect()
+    assert {r.found for r in found if r.quality == 1} <= {None, "too_short", "repeats_itself"}
+    assert all(r.found for r in found if r.quality == 0)
+
+
 def test_mix_meets_targets_and_agrees_on_rerun(spark, docs, empty):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), (None, 1000)], "source string, source_size long")
     target = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
