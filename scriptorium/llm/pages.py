@@ -4,9 +4,12 @@ The standard-library parser streams a page's events into blocks of text.
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
 reader comments are left out by element and by class, id or role.  The
 text-to-tag ratio of the other blocks is smoothed with a Gaussian; blocks
-above a share of its peak cluster into regions, and the heaviest region
-selects the element that holds the article.  All of that element's blocks
-are kept, short ones too.
+above a share of its peak cluster into regions, and the innermost element
+around the heaviest region is where the article is looked for.  Sections of
+one article can differ much in density, so the choice then widens to the
+article element around it or, without one, to the elements whose other
+blocks are text too and not links.  All of the chosen element's blocks are
+kept, short ones too.
 
 A null, empty or text-free page gives an empty text.  Unclosed and stray
 tags are tolerated.  Repeated rows are extracted row by row.
@@ -17,6 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,7 @@ from scriptorium.sources.tables import load_table
 
 SMOOTHING = 2.0      # standard deviation of the Gaussian, in blocks
 THRESHOLD = 0.2      # share of the smoothed peak that a region's blocks reach
+PARAGRAPH = 100      # characters from which a block counts as running text
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp "
@@ -43,16 +48,29 @@ _LEFT_OUT_NAMES = re.compile(
 _NOT_CONTAINERS = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote tr td th caption figcaption".split())
 
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PAGE = 0  # number of the container that holds everything
+
+
+class _Block(NamedTuple):
+    text: str
+    tags: int
+    linked: int                  # characters inside links
+    heading: bool
+    containers: tuple[int, ...]  # from the page inwards
+
+
 class _Blocks(HTMLParser):
-    """Blocks of text with their number of tags and the containers they lie in."""
+    """Blocks of text and the containers they lie in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
+        self.blocks: list[_Block] = []
+        self.names = {_PAGE: ""}  # container number -> tag
         self._open: list[tuple[str, bool, int]] = []  # tag, left out, container number or 0
         self._text: list[str] = []
         self._tags = 0
-        self._containers = 0
+        self._linked = 0
 
     def _left_out(self) -> bool:
         return bool(self._open) and self._open[-1][1]
@@ -60,8 +78,9 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.blocks.append((text, self._tags, tuple(c for _, _, c in self._open if c)))
-        self._text, self._tags = [], 0
+            self.blocks.append(_Block(text, self._tags, self._linked, any(t in _HEADINGS for t, _, _ in self._open),
+                                      (_PAGE, *(c for _, _, c in self._open if c))))
+        self._text, self._tags, self._linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -82,8 +101,8 @@ class _Blocks(HTMLParser):
                or (tag == "article" and bool(re.search(r"comment|repl(?:y|ies)", named.get("class") or "", re.I))))
         number = 0
         if tag not in _NOT_CONTAINERS:
-            self._containers += 1
-            number = self._containers
+            number = len(self.names)
+            self.names[number] = tag
         self._open.append((tag, out, number))
 
     def handle_endtag(self, tag: str) -> None:
@@ -100,29 +119,56 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._left_out():
             self._text.append(data)
+            if any(t == "a" for t, _, _ in self._open):
+                self._linked += len(data.strip())
 
 
-def _region(blocks: list[tuple[str, int, tuple[int, ...]]]) -> list[str]:
-    """Texts of the blocks in the element around the densest region."""
-    density = np.array([len(text) / (tags + 1) for text, tags, _ in blocks])
+def _densest(blocks: list[_Block]) -> int:
+    """The innermost container that holds nearly all text of the densest region."""
+    density = np.array([len(b.text) / (b.tags + 1) for b in blocks])
     reach = np.arange(-3 * int(SMOOTHING), 3 * int(SMOOTHING) + 1)
     kernel = np.exp(-0.5 * (reach / SMOOTHING) ** 2)
     smooth = np.convolve(density, kernel / kernel.sum(), "full")[len(reach) // 2:][:len(density)]
     dense = smooth >= THRESHOLD * smooth.max()
     edges = np.flatnonzero(np.diff(np.concatenate(([0], dense.astype(np.int8), [0]))))
     first, last = max(zip(edges[::2], edges[1::2]), key=lambda r: density[r[0]:r[1]].sum())
-    paths = [path for _, _, path in blocks]
-    lengths = np.array([len(text) for text, _, _ in blocks])
-    weight = lengths[first:last].sum()
-    # The innermost element that holds nearly all of the region's text.
     inside: dict[int, int] = {}
-    for path, length in zip(paths[first:last], lengths[first:last]):
-        for container in path:
-            inside[container] = inside.get(container, 0) + int(length)
-    holders = [c for c, held in inside.items() if held >= 0.9 * weight]
-    if not holders:
-        return [text for text, _, _ in blocks[first:last]]
-    return [text for text, _, path in blocks if max(holders) in path]
+    for block in blocks[first:last]:
+        for container in block.containers:
+            inside[container] = inside.get(container, 0) + len(block.text)
+    return max(c for c, held in inside.items() if held >= 0.9 * inside[_PAGE])
+
+
+def _continues(article: list[_Block], others: list[_Block], in_main: bool) -> bool:
+    """Whether the other blocks of the element around an article belong to it."""
+    size = sum(len(b.text) for b in others)
+    if 2 * sum(b.linked for b in others) > size:
+        return False
+    body = [b for b in others if not b.heading]
+    if in_main or not body:  # a heading alone is the title of an article that has none yet
+        return in_main or not article[0].heading
+    running = sum(len(b.text) for b in body if len(b.text) >= PARAGRAPH and 2 * b.linked <= len(b.text))
+    return 2 * running > sum(len(b.text) for b in body)
+
+
+def _article(blocks: list[_Block], names: dict[int, str]) -> list[str]:
+    """Texts of the blocks in the element that holds the whole article."""
+    chosen = _densest(blocks)
+    path = next(b.containers for b in blocks if chosen in b.containers)
+    around = path[:path.index(chosen) + 1]
+    articles = [c for c in around if names[c] == "article"]
+    if articles:
+        chosen = articles[0]
+    else:
+        for at in range(len(around) - 2, -1, -1):
+            if names[around[at + 1]] == "main":
+                break
+            others = [b for b in blocks if around[at] in b.containers and chosen not in b.containers]
+            if others and not _continues([b for b in blocks if chosen in b.containers], others,
+                                         any(names[c] == "main" for c in around[:at + 1])):
+                break
+            chosen = around[at]
+    return [b.text for b in blocks if chosen in b.containers]
 
 
 def main_text(html: str | None) -> str:
@@ -131,7 +177,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return "\n\n".join(_region(parser.blocks)) if parser.blocks else ""
+    return "\n\n".join(_article(parser.blocks, parser.names)) if parser.blocks else ""
 
 
 def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

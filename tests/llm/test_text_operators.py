@@ -198,3 +198,14 @@ def test_main_text_leaves_out_what_surrounds_the_article():
             "<div class='comments'><p>I like it</p></div></article><aside>See also</aside><footer>(c)</footer>")
     assert main_text(page) == "Title & more\n\nFirst part.\n\nSecond é.\n\nNo."
     assert main_text(None) == main_text("") == main_text("<nav>Menu</nav>") == ""
+
+
+def test_main_text_keeps_all_sections_of_an_article():
+    long, short = "carta antica " * 115, "nota breve " * 18
+    sections = (f"<section>{f'<p>{long}</p>' * 10}</section><section><h2>Notes</h2>{f'<p>{short}</p>' * 12}</section>")
+    links = "<ul>" + "<li><a href='/x'>Another page of this site</a></li>" * 9 + "</ul>"
+    want = "\n\n".join(["Title", *[long.strip()] * 10, "Notes", *[short.strip()] * 12])
+    for around in ("<article>{}</article>", "<main>{}</main>", "<div>{}</div>"):
+        article = around.format(f"<h1>Title</h1>{sections}")
+        assert main_text(f"<body><div>Site name</div>{article}<div>{links}</div><div>All rights reserved</div></body>") == want
+    assert main_text(f"<h1>Title</h1>{sections}") == want
