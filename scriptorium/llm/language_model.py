@@ -1,6 +1,6 @@
 """Probabilistic suffix tree over words, trained and applied in one plan.
 
-A state is a context of zero, one or two preceding words.  A context is
+A state is a context of any number of preceding words.  A context is
 retained if it was seen at least twice and its next words diverge from what
 the shorter state predicts: the log-likelihood it gains over the training
 texts must exceed PENALTY nats for each distinct next word.  A token is
@@ -8,6 +8,9 @@ scored by the longest retained state that ends before it, whose counts are
 smoothed towards the next shorter state.  The empty context discounts every
 known word a little and gives that mass to words never seen.
 
+Each pass over the texts lengthens the contexts seen often enough by one
+earlier word, until none of the longest ones is retained.
+
 Counts are gathered over the whole corpus by hashed context and word, and
 each block of texts gets back just those that it needs, so neither the
 vocabulary nor the tree is ever held in one place.
@@ -19,6 +22,8 @@ probability 1.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +31,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.llm import exchange
 from scriptorium.llm.textbuffer import mix, text_bytes, word_hashes
+from scriptorium.session import materialize
 from scriptorium.sources.tables import load_table
 
 DISCOUNT = 0.75   # taken from each known word's count for unseen words
@@ -58,28 +64,21 @@ class _Tokens:
         self.firsts = np.cumsum(self.sizes) - self.sizes
         self.learned = np.repeat(~texts["held_out"].to_numpy(), self.sizes)
 
-        before = np.roll(self.word, 1)
-        before[self.firsts] = _START
-        earlier = np.roll(before, 1)
-        earlier[self.firsts] = _START
-        second = self.firsts + 1
-        self.deep = np.ones(len(self.word), bool)  # has two words before it, or one and the start
-        self.deep[self.firsts] = False
-        earlier[second[self.sizes > 1]] = _START
-        self.context1 = mix(before + np.uint64(1))
-        self.context2 = _pair(earlier, before, 2)
-        self.count0 = self.count1 = self.count2 = None
+        self.place = np.arange(len(self.word)) - np.repeat(self.firsts, self.sizes)
+        self.before = np.roll(self.word, 1)
+        self.before[self.firsts] = _START
+        self.depth = 1
+        self.context = mix(self.before + np.uint64(1))
+        self.scored_by_context = np.zeros(len(self.word), bool)
         if steps:
             self._read_counts(answers)
-        if steps > 1:
-            self._read_longer(answers)
-        if steps > 2:
-            self._read_gains(answers)
+        for step in range(2, steps + 1):
+            self._read_longer(answers, step)
 
     # First pass: how often every word, pair and start occurs in training texts.
     def _count_keys(self) -> np.ndarray:
         starts = np.full(len(self.firsts), _START)
-        return np.concatenate([self.word, _pair(self.context1, self.word, 3), starts, np.array([_TOTAL])])
+        return np.concatenate([self.word, _pair(self.context, self.word, 3), starts, np.array([_TOTAL])])
 
     def counts(self) -> exchange.Statistics:
         n = self.learned.astype(np.int64)
@@ -89,61 +88,69 @@ class _Tokens:
     def _read_counts(self, answers: pa.Table) -> None:
         n = len(self.word)
         got = exchange.read_answers(answers, "<i8", 1)[exchange.numbered(self._count_keys())]
-        self.count0, self.count1, starts, self.total = got[:n], got[n:2 * n], got[2 * n], int(got[-1])
-        before = np.roll(self.count0, 1)
-        before[self.firsts] = starts
-        self.seen1 = before                       # times the word before was followed by anything
-        self.seen2 = np.roll(self.count1, 1)      # the same for the two words before
-        self.long = self.deep & (self.seen2 >= LEAST_SEEN)
-
-    # Second pass: longer contexts worth counting, what one-word contexts gain, and the vocabulary.
-    def _triples(self) -> np.ndarray:
-        return _pair(self.context2[self.long], self.word[self.long], 4)
-
-    def _longer_keys(self) -> np.ndarray:
-        return np.concatenate([self._triples(), self.context1[self.seen1 >= LEAST_SEEN], np.array([_WORDS])])
+        self.count0, self.count, starts, self.total = got[:n], got[n:2 * n], got[2 * n], int(got[-1])
+        self.seen = np.roll(self.count0, 1)  # times the context was followed by anything
+        self.seen[self.firsts] = starts
+        self.often = self.seen >= LEAST_SEEN
+        self.chance = np.maximum(self.count0 - DISCOUNT, DISCOUNT) / max(self.total, 1)
+
+    # Later passes: what the present contexts gain over the state they would replace, how often
+    # each word follows the contexts one word longer, and in the second pass the vocabulary.
+    def _lengthen(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Contexts one word longer, how often they were seen, and where that is often enough."""
+        seen = np.roll(self.count, 1)
+        return (_pair(np.roll(self.context, 1), self.before, 2), seen,
+                (self.place >= self.depth) & (seen >= LEAST_SEEN))
+
+    def _longer_keys(self, context: np.ndarray, often: np.ndarray) -> np.ndarray:
+        return np.concatenate([_pair(context[often], self.word[often], 3), self.context[self.often],
+                               np.array([_WORDS] * (self.depth == 1), np.uint64)])
 
     def longer(self) -> exchange.Statistics:
-        own = self.learned
-        floor = np.maximum(self.count0 - DISCOUNT, DISCOUNT) / max(self.total, 1)
-        count, seen = np.maximum(self.count1, 1), np.maximum(self.seen1, 1)
-        gain = np.where(own, np.log(count / seen) - np.log(floor) - PENALTY / count, 0.0)
-        known = np.where(own, 1.0 / np.maximum(self.count0, 1), 0.0).sum()
-        values = [own[self.long].astype(float), gain[self.seen1 >= LEAST_SEEN], [known]]
-        return exchange.distinct(self._longer_keys(), np.concatenate(values), np.add)
-
-    def _read_longer(self, answers: pa.Table) -> None:
-        got = exchange.read_answers(answers, "<f4", 2)[exchange.numbered(self._longer_keys())]
-        triples = int(self.long.sum())
-        self.vocabulary = round(got[-1])
-        self.keep1 = self.seen1 >= LEAST_SEEN
-        self.keep1[self.keep1] = got[triples:-1] > 0
-        self.count2 = np.zeros(len(self.word))
-        self.count2[self.long] = got[:triples]
-        unseen = DISCOUNT * self.vocabulary / self.total if self.total else 1.0
-        self.chance = np.where(self.count0 > 0, (self.count0 - DISCOUNT) / max(self.total, 1), unseen)
-        smoothed = (self.count1 + PRIOR * self.chance) / (self.seen1 + PRIOR)
-        self.chance = np.where(self.keep1, smoothed, self.chance)
-
-    # Third pass: what two-word contexts gain over the state they would replace.
-    def gains(self) -> exchange.Statistics:
-        own, at = self.learned[self.long], self.long
-        count = np.maximum(self.count2[at], 1)
-        gain = np.log(count / self.seen2[at]) - np.log(self.chance[at]) - PENALTY / count
-        return exchange.distinct(self.context2[at], np.where(own, gain, 0.0), np.add)
-
-    def _read_gains(self, answers: pa.Table) -> None:
-        got = exchange.read_answers(answers, "<f4", 3)
-        contexts = self.context2[self.long]
+        """Gains, and counts as negative numbers, so that only a retained context has a positive sum."""
+        context, _, often = self._lengthen()
+        at = self.often
+        count = np.maximum(self.count[at], 1)
+        gain = np.log(count / self.seen[at]) - np.log(self.chance[at]) - PENALTY / count
+        known = np.where(self.learned, 1.0 / np.maximum(self.count0, 1), 0.0).sum()
+        values = [-self.learned[often].astype(float), np.where(self.learned[at], gain, 0.0),
+                  [-known] * (self.depth == 1)]
+        return exchange.distinct(self._longer_keys(context, often), np.concatenate(values), np.add)
+
+    def _read_longer(self, answers: pa.Table, step: int) -> None:
+        context, seen, often = self._lengthen()
+        got = exchange.read_answers(answers, "<f4", step)[exchange.numbered(self._longer_keys(context, often))]
+        n, m = int(often.sum()), int(self.often.sum())
+        if self.depth == 1:
+            self.vocabulary = round(-got[-1])
+            unseen = DISCOUNT * self.vocabulary / self.total if self.total else 1.0
+            self.chance = np.where(self.count0 > 0, (self.count0 - DISCOUNT) / max(self.total, 1), unseen)
         keep = np.zeros(len(self.word), bool)
-        keep[self.long] = got[exchange.numbered(contexts)] > 0 if len(contexts) else False
-        smoothed = (self.count2 + PRIOR * self.chance) / (self.seen2 + PRIOR)
-        self.chance = np.where(keep, smoothed, self.chance)
-        self.contexts = self.keep1 | keep
+        keep[self.often] = got[n:n + m] > 0
+        self.chance = np.where(keep, (self.count + PRIOR * self.chance) / (self.seen + PRIOR), self.chance)
+        self.scored_by_context |= keep
+        self.context, self.seen, self.often = context, seen, often
+        self.count = np.zeros(len(self.word))
+        self.count[often] = -got[:n]
+        self.depth += 1
+
+
+def _short(sums: np.ndarray) -> np.ndarray:
+    """Sums of ``longer`` as round numbers, which pack well: all that counts of a gain is whether it is positive."""
+    return np.where(sums > 0, 1.0, np.round(sums))
+
+
+def _retains(answers: DataFrame) -> bool:
+    """Whether a pass retained any context."""
+    def positive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = any((exchange.unpack_values(x, "<f4") > 0).any() for x in batch.column(0))
+            yield pa.RecordBatch.from_pydict({"found": [found]})
+    return bool(answers.select("payload").mapInArrow(positive, "found boolean").agg(F.max("found")).first()[0])
 
 
-def _score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-    t = _Tokens(texts, answers, 3)
+def _score(texts: pa.Table, answers: pa.Table, steps: int) -> pa.Table:
+    t = _Tokens(texts, answers, steps)
     base = np.log10((t.count0 + 0.1) / (t.total + 0.1 * (t.vocabulary + 1)))
     per_text = lambda x: np.add.reduceat(x, t.firsts)
     return pa.table({
@@ -151,7 +158,7 @@ def _score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         "n_known": pa.array(per_text((t.count0 > 0).astype(np.int64))),
         "train_tokens": pa.array(np.full(len(t.sizes), t.total, np.int64)),
         "base_score": pa.array(per_text(base)), "score": pa.array(per_text(np.log10(t.chance))),
-        "n_contexts": pa.array(per_text(t.contexts.astype(np.int64)))})
+        "n_contexts": pa.array(per_text(t.scored_by_context.astype(np.int64)))})
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -159,18 +166,22 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (word frequencies alone), score and n_contexts
-    (tokens scored by a context of one or two words).
+    (tokens scored by a context of at least one word).
     """
     marked = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                          F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocked, blocks = exchange.in_blocks(marked)
-    first = exchange.gather(blocked, blocks, lambda texts: _Tokens(texts, None, 0).counts(), "<i8",
-                            np.add).withColumn("step", F.lit(1))
-    second = exchange.gather(blocked, blocks, lambda texts, got: _Tokens(texts, got, 1).longer(), "<f4", np.add,
-                             first).withColumn("step", F.lit(2))
-    third = exchange.gather(blocked, blocks, lambda texts, got: _Tokens(texts, got, 2).gains(), "<f4", np.add,
-                            first.union(second), np.sign).withColumn("step", F.lit(3))
-    return exchange.finish(blocked, first.union(second).union(third), _score, _SCORED)
+    answers = materialize(exchange.gather(blocked, blocks, lambda texts: _Tokens(texts, None, 0).counts(), "<i8", np.add)
+                          .withColumn("step", F.lit(1)))
+    steps, growing = 1, True
+    while growing:
+        longer = materialize(exchange.gather(
+            blocked, blocks, lambda texts, got, read=steps: _Tokens(texts, got, read).longer(), "<f4", np.add, answers,
+            _short).withColumn("step", F.lit(steps + 1)))
+        answers = answers.union(longer)
+        steps += 1
+        growing = _retains(longer) or steps == 2  # two words may tell what neither tells alone
+    return exchange.finish(blocked, answers, lambda texts, got: _score(texts, got, steps), _SCORED)
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

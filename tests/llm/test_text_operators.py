@@ -160,6 +160,17 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark, empty):
     assert language_model.score_texts(empty, empty.doc_id % 10 == 0).count() == 0
 
 
+def test_language_model_uses_contexts_of_more_than_two_words(spark):
+    rng = random.Random(8)
+    # "uno" and "due" depend on the third word before them, "tre" and "sei" on the second.
+    phrases = ["rosso sala grande uno", "verde sala grande due", "blu carta tre", "nero carta sei"]
+    rows = [(i, " ".join(rng.choice(phrases) for _ in range(10))) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [r.score for r in language_model.score_texts(table, table.doc_id % 10 == 0).collect() if r.held_out]
+    # Ten free choices among four phrases and the end cost about 7.5; guessing "uno" or "due" would cost 1.5 more.
+    assert sum(got) / len(got) > -8.2
+
+
 def test_token_file_lengths_for_any_block_size(spark, tmp_path):
     import numpy as np
     ids = np.random.default_rng(1).integers(0, 9, 500).astype("<u2")
