@@ -32,7 +32,7 @@ PERCENT_INSIDE = 80
 SCORE_SCALE = 2_000_000
 LISTED = 2000
 
-BLOCK_BYTES = 16 << 20  # text that one summary is made of
+BLOCK_BYTES = 8 << 20  # text that one summary is made of
 PART_BYTES = 16 << 20  # text whose phrases one part gets, about
 _HASHED_AT_ONCE = 1 << 20
 # Surviving phrases are marked in a filter of this many bits (8 MB), whatever the size of the corpus.
@@ -87,7 +87,7 @@ class Words:
             first = last
         whole = lambda arrays, kind: np.concatenate([np.zeros(0, kind), *arrays]).astype(kind, copy=False)
         self.hashes, self.room = whole(hashes, np.uint64), whole(room, np.int8)
-        self.starts, self.ends, self.lang = whole(starts, np.int64), whole(ends, np.int64), whole(owners, np.int64)
+        self.starts, self.ends, self.lang = whole(starts, np.int64), whole(ends, np.int64), whole(owners, np.int32)
 
     def phrases(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For 1 to MOST_WORDS words: their number, the phrases' first words and their hashes."""
@@ -170,23 +170,24 @@ def _survivor_filter(docs: DataFrame, parts: int, capacity: int, least: int) ->
     """The filter with a bit for every phrase that occurs ``least`` times or more."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _blocks(batches):
-            keys = _keys(np.concatenate([hashes for _, _, hashes in words.phrases()]), parts)
-            keys.sort()
-            at = _runs(keys)
-            counts = np.diff(np.append(at, len(keys))).astype(np.int32)
-            keys = keys[at]
-            part = (keys >> np.uint64(32)).astype(np.int32)
-            starts = _runs(part)
-            bounds = pa.array(np.append(starts, len(keys)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(part[starts]), pa.ListArray.from_arrays(bounds, pa.array(keys.astype(np.uint32).view(np.int32))),
-                pa.ListArray.from_arrays(bounds, pa.array(counts))], schema=_SUMMARY)
+            for _, _, hashes in words.phrases():
+                keys = _keys(hashes, parts)
+                keys.sort()
+                at = _runs(keys)
+                counts = np.diff(np.append(at, len(keys))).astype(np.int32)
+                keys = keys[at]
+                part = (keys >> np.uint64(32)).astype(np.int32)
+                starts = _runs(part)
+                bounds = pa.array(np.append(starts, len(keys)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(part[starts]), pa.ListArray.from_arrays(bounds, pa.array(keys.astype(np.uint32).view(np.int32))),
+                    pa.ListArray.from_arrays(bounds, pa.array(counts))], schema=_SUMMARY)
 
     def merged(table: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = Summary(capacity, least)
         for batch in batches:
-            for at in range(0, batch.num_rows, 16):
-                rows = batch.slice(at, 16)
+            for at in range(0, batch.num_rows, 32):
+                rows = batch.slice(at, 32)
                 keys = rows.column("keys").flatten().to_numpy().view(np.uint32).astype(np.uint64)
                 summary.merge(keys, rows.column("counts").flatten().to_numpy().astype(np.int64))
         part = np.uint64(table[0].as_py())
