@@ -228,15 +228,42 @@ def two_letter_language(code: Column) -> Column:
 
 # Citation item types -> wiki citation templates; others use 'Cite'.
 TEMPLATES = {
-    "book": "Cite book", "bookSection": "Cite book", "thesis": "Cite thesis",
-    "journalArticle": "Cite journal", "magazineArticle": "Cite magazine",
-    "newspaperArticle": "Cite news", "webpage": "Cite web", "blogPost": "Cite web",
-    "report": "Cite report", "map": "Cite map", "audioRecording": "Cite AV media",
-    "videoRecording": "Cite AV media", "film": "Cite AV media", "conferencePaper": "Cite conference",
-    "encyclopediaArticle": "Cite encyclopedia", "interview": "Cite interview",
-    "podcast": "Cite podcast", "email": "Cite email", "document": "Cite document",
+    "book": "Cite book", "bookSection": "Cite book", "manuscript": "Cite book",
+    "journalArticle": "Cite journal",
+    "magazineArticle": "Cite news", "newspaperArticle": "Cite news",
+    "thesis": "Cite paper", "presentation": "Cite paper",
+    "report": "Cite conference", "conferencePaper": "Cite conference",
+    "encyclopediaArticle": "Cite encyclopedia", "dictionaryEntry": "Cite encyclopedia",
+    "webpage": "Cite web", "blogPost": "Cite web", "forumPost": "Cite web",
+    "film": "Cite video", "videoRecording": "Cite video",
+    "tvBroadcast": "Cite episode", "radioBroadcast": "Cite episode", "podcast": "Cite podcast",
+    "interview": "Cite interview", "email": "Cite email",
 }
 
+# Where editors and translators are credited: template (or item type), role, property, and
+# what follows one name or several.  An empty template stands for all that have no rule.
+CREDIT_RULES = [
+    ("bookSection", "editor", "editors", " (ed.)", " (eds.)"),
+    ("Cite conference", "editor", "editors", " (ed.)", " (eds.)"),
+    ("Cite encyclopedia", "editor", "editors", " (ed.)", " (eds.)"),
+    ("Cite book", "editor", "others", " (ed.)", " (eds.)"),
+    ("", "editor", "coauthors", " (ed.)", " (eds.)"),
+    ("bookSection", "translator", "others", " (trans.)", " (trans.)"),
+    ("Cite book", "translator", "others", " (trans.)", " (trans.)"),
+    ("Cite interview", "interviewer", "interviewer", "", ""),
+    ("Cite interview", "translator", "cointerviewers", "", ""),
+    ("Cite interview", "editor", "others", " (ed.)", " (eds.)"),
+    ("", "translator", "coauthors", " (trans.)", " (trans.)"),
+]
+# The property that names what an item appears in.
+CONTAINERS = {"Cite journal": "journal", "Cite conference": "booktitle", "Cite encyclopedia": "encyclopedia"}
+INTERVIEWEES = 4
+
+
+def template_of(item_type: Column) -> Column:
+    table = F.create_map(*[F.lit(x) for kv in TEMPLATES.items() for x in kv])
+    return F.coalesce(F.try_element_at(table, item_type), F.lit("Cite"))
+
 
 def prop(key: str, value: Column) -> Column:
     return F.struct(F.lit(key).alias("key"), value.alias("value"))
@@ -253,21 +280,68 @@ def _inverted(p: Column) -> Column:
 def credits(creators: Column, item_type: Column) -> Column:
     """Credit properties by item type.
 
-    Recordings list everyone as 'Last, First (role)' in ``people``; other
-    items take last/first of the first author and the other authors as
-    coauthors, and leave contributors out.
+    Recordings list everyone as 'Last, First (role)' in ``people`` and
+    broadcasts as 'First Last (role)' in ``credits``.  Other items take
+    last and first of the first author and the other authors as coauthors;
+    interviews take up to four people interviewed.  Editors, translators and
+    interviewers go where CREDIT_RULES say; contributors are left out.
     """
-    authors = F.filter(creators, lambda p: p["role"] == "author")
+    template = template_of(item_type)
+    everyone = item_type.isin("audioRecording", "film", "videoRecording", "tvBroadcast", "radioBroadcast")
+    interview, email = template == "Cite interview", template == "Cite email"
+
+    def with_role(name):
+        return lambda p: F.concat(name(p), F.lit(" ("), p["role"], F.lit(")"))
+
+    def names(people: Column) -> Column:
+        return F.array_join(F.transform(people, _name), ", ")
+
+    def of_role(role: str) -> Column:
+        return F.filter(creators, lambda p: p["role"] == role)
+
+    def rule(role: str) -> Column:
+        rules = {kind: F.struct(F.lit(key).alias("key"), F.lit(one).alias("one"), F.lit(several).alias("several"))
+                 for kind, r, key, one, several in CREDIT_RULES if r == role}
+        found = F.create_map(*[x for kind, value in rules.items() for x in (F.lit(kind), value)])
+        return F.coalesce(*[F.try_element_at(found, kind) for kind in (item_type, template, F.lit(""))])
+
+    def credited(key: str) -> Column:
+        """Everyone whose rule names the property."""
+        roles = [r for r in ("interviewer", "editor", "translator") if any(rule_[1:3] == (r, key) for rule_ in CREDIT_RULES)]
+        texts = []
+        for role in roles:
+            people, found = of_role(role), rule(role)
+            if role == key:  # a single person; the others have a property of their own
+                people = F.slice(people, 1, 1)
+            mark = F.when(F.size(people) > 1, found["several"]).otherwise(found["one"])
+            texts.append(F.when((found["key"] == key) & (F.size(people) > 0), F.concat(names(people), mark)))
+        return F.concat_ws(", ", *texts)
+
+    left_out = F.when(interview, F.array(*map(F.lit, ("editor", "translator", "contributor", "interviewer")))).when(
+        email, F.array(*map(F.lit, ("editor", "translator", "contributor", "interviewer", "interviewee")))).otherwise(
+        F.array(*map(F.lit, ("editor", "translator", "contributor"))))
+    authors = F.filter(creators, lambda p: ~F.array_contains(left_out, p["role"]))
+    further = F.slice(authors, F.lit(2), F.greatest(F.size(authors), F.lit(1)))
+    more_interviewers = F.slice(of_role("interviewer"), F.lit(2), F.greatest(F.size(of_role("interviewer")), F.lit(1)))
+    plain = ~everyone & ~email
     first = F.get(authors, 0)
-    co = F.slice(authors, F.lit(2), F.size(authors))
-    media = item_type.isin("videoRecording", "audioRecording")
-    people = F.array_join(F.transform(creators, lambda p: F.concat(_inverted(p), F.lit(" ("), p["role"],
-                                                                   F.lit(")"))), "; ")
+    interviewees = [prop(f"{part}{i + 1}", F.when(interview, F.get(authors, i)[part]))
+                    for i in range(1, INTERVIEWEES) for part in ("last", "first")]
+    broadcast = template == "Cite episode"
     return F.array(
-        prop("people", F.when(media, people)),
-        prop("last", F.when(~media, first["last"])),
-        prop("first", F.when(~media, first["first"])),
-        prop("coauthors", F.when(~media, F.array_join(F.transform(co, _name), ", "))))
+        prop("people", F.when(everyone & ~broadcast, F.array_join(F.transform(creators, with_role(_inverted)), "; "))),
+        prop("credits", F.when(broadcast, F.array_join(F.transform(creators, with_role(_name)), ", "))),
+        prop("author", F.when(email & (F.size(authors) > 0), F.concat_ws(", ", _inverted(first), F.nullif(names(further), F.lit(""))))),
+        prop("interviewer", F.when(interview, credited("interviewer"))),
+        prop("cointerviewers", F.when(interview, F.concat_ws(
+            ", ", F.nullif(names(more_interviewers), F.lit("")), F.nullif(credited("cointerviewers"), F.lit(""))))),
+        prop("last", F.when(plain, first["last"])),
+        prop("first", F.when(plain, first["first"])),
+        *interviewees,
+        prop("editors", F.when(plain, credited("editors"))),
+        prop("coauthors", F.when(plain & ~interview, F.concat_ws(
+            ", ", F.nullif(names(further), F.lit("")), F.nullif(credited("coauthors"), F.lit(""))))),
+        prop("others", F.when(plain, credited("others"))))
 
 
 def identifiers_from_text(extra: Column, url: Column) -> tuple[Column, Column, Column]:
@@ -282,20 +356,23 @@ def identifiers_from_text(extra: Column, url: Column) -> tuple[Column, Column, C
 
 def citation_fields(items: DataFrame) -> DataFrame:
     """item_id, template, properties (ordered key/value structs) of each item."""
-    template = F.coalesce(
-        F.element_at(F.create_map(*[F.lit(x) for kv in TEMPLATES.items() for x in kv]), F.col("item_type")),
-        F.lit("Cite"))
+    template = template_of(F.col("item_type"))
+    container = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for kv in CONTAINERS.items() for x in kv]), template),
+                           F.lit("work"))
+    chapter = F.coalesce(F.col("item_type") == "bookSection", F.lit(False))
     pmid, pmcid, jstor = identifiers_from_text(F.col("abstract"), F.col("url"))
     access = F.col("access_date") if "access_date" in items.columns else F.lit(None).cast("string")
     props = F.concat(
         credits(F.col("creators"), F.col("item_type")),
         F.array(
-            prop("title", F.col("title")),
+            prop("title", F.when(chapter, F.col("publication")).otherwise(F.col("title"))),
+            prop("chapter", F.when(chapter, F.col("title"))),
             prop("edition", F.col("edition")),
-            # What an article is part of is its journal or newspaper.
-            prop("journal", F.when(F.col("item_type") == "journalArticle", F.col("series"))),
-            prop("newspaper", F.when(F.col("item_type") == "newspaperArticle", F.col("series"))),
-            prop("series", F.when(~F.col("item_type").isin("journalArticle", "newspaperArticle"), F.col("series"))),
+            F.struct(container.alias("key"), F.when(~chapter, F.col("publication")).alias("value")),
+            prop("volume", F.col("volume")),
+            prop("issue", F.col("issue")),
+            prop("pages", page_range(F.col("pages"))),
+            prop("series", F.col("series")),
             prop("publisher", F.col("publisher")),
             prop("location", F.col("place")),
             prop("date", citation_date(F.col("date"))),
@@ -307,7 +384,8 @@ def citation_fields(items: DataFrame) -> DataFrame:
             prop("pmc", pmcid),
             prop("jstor", jstor),
             # A URL is cited only together with the date it was accessed.
-            prop("url", F.when(access.isNotNull(), F.col("url"))),
+            prop("url", F.when(access.isNotNull() & ~chapter, F.col("url"))),
+            prop("chapterurl", F.when(access.isNotNull() & chapter, F.col("url"))),
             prop("accessdate", access)))
     return items.select(F.col("item_id"), template.alias("template"), props.alias("properties"))
 
@@ -317,6 +395,12 @@ def page_range(pages: Column) -> Column:
     return F.regexp_replace(pages, r"^([0-9]*)[^0-9]+", "$1–")
 
 
+def template_text(template: Column, properties: list[tuple[str, Column]]) -> Column:
+    """Template text of fixed properties, one '| name = value' line each; empty ones are left out."""
+    lines = [F.concat(F.lit(f"\r\n| {name} = "), F.nullif(value, F.lit(""))) for name, value in properties]
+    return F.concat(F.lit("{{"), template, F.concat_ws("", *lines), F.lit("\r\n}}"))
+
+
 def render(template: Column, properties: Column) -> Column:
     """Wiki text: the template line, one '| key = value' line per non-empty
     property (first assignment wins), and the closing braces, CRLF-separated."""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.functions.columns import blank_to_null, first_subfield
+from scriptorium.operators.citations import template_text
 from scriptorium.operators.linking import link_names_cascade
 from scriptorium.operators.records import parse_subfields
 
@@ -75,10 +76,8 @@ def cite_records(records: DataFrame) -> DataFrame:
         ("location", _first_value("260", "a")),
         ("date", _first_value("260", "c")),
     ]
-    lines = [F.concat(F.lit(f"\r\n| {name} = "), blank_to_null(value)) for name, value in properties]
     template = F.when(article, "Cite journal").otherwise("Cite book")
-    return people.select("control_number", template.alias("template"),
-                         F.concat(F.lit("{{"), template, F.concat_ws("", *lines), F.lit("\r\n}}")).alias("wikitext"))
+    return people.select("control_number", template.alias("template"), template_text(template, properties).alias("wikitext"))
 
 
 def _names(records: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scriptorium.operators import articles as A
 from scriptorium.operators import citations as C
 from scriptorium.operators import pnx as P
+from scriptorium.operators.pages import page_dom
 from scriptorium.sources.sinks import write_report
 from scriptorium.sources.tables import load_table
 
@@ -88,8 +90,10 @@ def pnx_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pnx_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Citation items of the accepted records."""
-    return P.pnx_items(_accepted(spark, tables_dir), VIEWER_URL)
+    """Citation items of the accepted records, with viewer URLs that open at the title page."""
+    pages = load_table(spark, tables_dir, "contents_pages")
+    anchors = P.title_page_anchors(page_dom(pages), pages)
+    return P.pnx_items(P.with_anchor(_accepted(spark, tables_dir), anchors), VIEWER_URL)
 
 
 def pnx_item_import(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,6 +129,28 @@ def pnx_citation_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return render_citations(spark, tables_dir)
 
 
+def _articles(spark, tables_dir) -> DataFrame:
+    return load_table(spark, tables_dir, "article_records")
+
+
+def article_citation_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every item of the article index as wiki template text, with journal, volume, issue and pages."""
+    return A.cite_articles(P.parsed_records(_articles(spark, tables_dir)))
+
+
+def articles_set_aside(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """id and reason of responses of the article index that can't be cited."""
+    responses = _articles(spark, tables_dir)
+    return P.load_pnx(responses)[1].union(A.untyped(P.parsed_records(responses)))
+
+
+def write_article_citations(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the citations as text, a blank line between items, and the list of responses set aside."""
+    (article_citation_export(spark, tables_dir).orderBy("id").select("wikitext")
+     .write.option("lineSep", "\r\n\r\n").text(f"{out_dir}/citations"))
+    write_report(articles_set_aside(spark, tables_dir), f"{out_dir}/set_aside", "tsv", order_by=["id"])
+
+
 def write_citations(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """One text dataset of citation blocks in item order, blank line between items."""
     # Each text ends with CRLF; the line separator adds the blank line between items.
