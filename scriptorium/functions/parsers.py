@@ -137,6 +137,26 @@ def marcxml_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_pydict(out, schema=_MARCXML)
 
 
+_START_TAG = re.compile(rb"\A.*?<(?:[\w.-]+:)?record\s[^>]*>", re.S)
+_END_TAG = re.compile(rb"</(?:[\w.-]+:)?\Z")
+
+
+def marcxml_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per record from (file, record_ord, content) rows, whose content
+    runs from the record's start tag, or just after it, into its end tag."""
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            body = _PREFIX.sub(rb"<\1", _END_TAG.sub(b"", _START_TAG.sub(b"", row["content"])))
+            try:
+                leader, fields = _marc_record(ET.fromstring(b"<record>" + body + b"</record>"))
+                error = None
+            except ET.ParseError as exc:
+                leader, fields, error = None, None, f"unparsable record: {exc}"
+            rows.append({"file": row["file"], "record_ord": row["record_ord"], "leader": leader, "fields": fields, "error": error})
+        yield pa.RecordBatch.from_pylist(rows, schema=_MARCXML)
+
+
 def mets_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per ``file`` element (any namespace) of each METS manifest:
     its CHECKSUM and the href of its first FLocat.  A manifest that is not

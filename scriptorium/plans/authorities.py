@@ -7,15 +7,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scriptorium.functions.columns import first_subfield
+from scriptorium.functions.columns import first_subfield, name_key
 from scriptorium.operators import authorities as A
 from scriptorium.operators import records as R
+from scriptorium.operators.spelling import close_headings
 from scriptorium.plans.catalog import AGENCY, STRUCTURED_ROWS_CTE
+from scriptorium.session import materialize
 from scriptorium.sources.sinks import write_marcxml
 from scriptorium.sources.tables import load_table
 
 # Clock of the authority records' 005 and 008 fields.
 AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
+# The authority file whose headings are classification numbers.
+NUMBER_FILE = "153"
 
 
 def structured_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,6 +31,14 @@ def _candidates(spark, tables_dir) -> DataFrame:
     return A.authority_candidates(structured_rows(spark, tables_dir))
 
 
+def heading_spelling_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headings of one authority file that a single typing error may part, with their uses."""
+    heading = name_key(first_subfield(F.col("subfields"), "a"))
+    headings = (_candidates(spark, tables_dir).filter(f"auth_tag <> '{NUMBER_FILE}'").select("auth_tag", heading.alias("heading"))
+                .filter("heading <> ''").groupBy("auth_tag", "heading").agg(F.count("*").alias("uses")))
+    return close_headings(materialize(headings), "auth_tag", "heading", "uses")
+
+
 def authority_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heading-bearing data fields routed to their authority file."""
     return _candidates(spark, tables_dir).drop("control_number")

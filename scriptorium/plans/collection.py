@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scriptorium.functions.columns import xml_escape
 from scriptorium.operators import collection as C
 from scriptorium.operators import records as R
+from scriptorium.operators import works as K
 from scriptorium.plans.catalog import catalog_marcxml_export
 from scriptorium.session import materialize
 from scriptorium.sources.sinks import MARCXML_NS, marcxml_record, write_report
@@ -74,3 +75,13 @@ def digital_collection_reconciliation(spark: SparkSession, tables_dir: str) -> D
     resolved = R.resolve_field_rows(load_table(spark, tables_dir, "field_rows"))
     return C.reconcile_objects(resolved, load_table(spark, tables_dir, "stored_files"),
                                load_table(spark, tables_dir, "page_snapshots"))
+
+
+def author_works_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each author's digitised works by year, with viewer links."""
+    return K.author_works(R.resolve_field_rows(load_table(spark, tables_dir, "field_rows")))
+
+
+def serial_issue_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The runs of issues missing from each periodical's contents notes."""
+    return K.issue_gaps(R.resolve_field_rows(load_table(spark, tables_dir, "field_rows")))

@@ -98,18 +98,21 @@ def _field_bytes(raw: Column, base: Column, entry: Column) -> Column:
 
 
 def marc_binary_records(files: DataFrame, prefix: str = "dumps/unimarc/") -> DataFrame:
-    """Split ISO 2709 dumps into records and check each one.
-
-    Returns file, record_ord, raw (record bytes as ISO-8859-1 text, without
-    the terminator), base, entries (directory entries) and reason (NULL
-    when the record is valid).
-    """
+    """The records of stored ISO 2709 dumps, checked (see ``check_marc_records``)."""
     split = under(files, prefix).select(
         F.col("path").alias("file"),
         F.split(F.decode("content", "ISO-8859-1"), RECORD_END, -1).alias("parts"))
     pieces = split.select("file", F.posexplode("parts").alias("pos", "raw"), F.size("parts").alias("_n"))
     # The text after the last terminator is not a record when empty.
     pieces = pieces.filter(~((F.col("pos") == F.col("_n") - 1) & (F.col("raw") == "")))
+    return check_marc_records(pieces.select("file", (F.col("pos") + 1).cast("long").alias("record_ord"), "raw"))
+
+
+def check_marc_records(pieces: DataFrame) -> DataFrame:
+    """Check ISO 2709 records: file, record_ord and raw (the bytes as ISO-8859-1 text, without the terminator).
+
+    Adds base, entries (directory entries) and reason (NULL when the record is valid).
+    """
     rec_len = F.length("raw") + 1
     base_txt = F.substring("raw", 13, 5)
     base = F.when(_digits(base_txt, 5), base_txt.try_cast("int"))
@@ -120,7 +123,7 @@ def marc_binary_records(files: DataFrame, prefix: str = "dumps/unimarc/") -> Dat
         lambda i: F.substring(F.col("raw"), i * 12 + 25, 12))
     entries = F.when(n_entries > 0, entries).otherwise(F.array().cast("array<string>"))
     checked = pieces.select(
-        "file", (F.col("pos") + 1).cast("long").alias("record_ord"), "raw",
+        "file", "record_ord", "raw",
         base.alias("base"), entries.alias("entries"), rec_len.alias("rec_len"))
     data_len = F.col("rec_len") - 1 - F.col("base")
     entry_ok = F.forall("entries", lambda e: _digits(F.substring(e, 4, 9), 9) & (
@@ -189,7 +192,11 @@ def read_marcxml(files: DataFrame, prefix: str = "dumps/marcxml/") -> tuple[Data
     Records: file, record_ord, record_id (first 001), leader, fields in
     document order; entities decoded, values untrimmed.
     """
-    rows = marcxml_rows(files, prefix)
+    return marcxml_parts(marcxml_rows(files, prefix))
+
+
+def marcxml_parts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parsed rows as (records, what was set aside)."""
     ok = rows.filter(F.col("error").isNull())
     record_id = F.get(F.filter("fields", lambda f: f["tag"] == "001"), 0)["data"]
     records = ok.select("file", "record_ord", record_id.alias("record_id"), "leader", "fields")
