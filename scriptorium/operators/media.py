@@ -70,8 +70,9 @@ def archive_filename(author: Column, title: Column, year: Column) -> Column:
     return _safe(F.concat_ws(" - ", who, F.concat_ws(", ", title, year)), keep_question=True)
 
 
-def _categories(subjects: Column) -> Column:
-    return F.array_join(F.transform(subjects, lambda s: F.concat(F.lit("[[Category:"), s, F.lit("]]"))), "\n")
+def _categories(m: Column) -> Column:
+    """A category for each subject, then for each entry of the subject tree."""
+    return F.array_join(F.transform(F.concat(m["subjects"], m["subject_tree"]), lambda s: F.concat(F.lit("[[Category:"), s, F.lit("]]"))), "\n")
 
 
 def book_description(m: Column, pid: Column, note: Column) -> Column:
@@ -79,16 +80,16 @@ def book_description(m: Column, pid: Column, note: Column) -> Column:
              ("Publisher", m["publisher"]), ("City", m["place"]), ("Language", m["language"]),
              ("Description", note), ("Source", pid)]
     body = F.concat_ws("\n", *[F.concat(F.lit(f"|{k}="), F.coalesce(v, F.lit(""))) for k, v in lines])
-    return F.concat(F.lit("{{Book\n"), body, F.lit("\n}}\n"), _categories(m["subjects"]))
+    return F.concat(F.lit("{{Book\n"), body, F.lit("\n}}\n"), _categories(m))
 
 
 def photo_description(m: Column, pid: Column, note: Column, photographer: Column) -> Column:
     notes = F.array_join(F.transform(m["notes"], lambda n: F.concat(F.lit("* "), n)), "\n")
     lines = [("photographer", photographer), ("title", m["title"]), ("description", note),
-             ("depicted place", m["geographic_name"]), ("date", F.coalesce(m["year"], m["fixed_year"])),
+             ("depicted place", m["geographic_name"]), ("date", F.coalesce(m["fixed_year"], m["year"])),
              ("medium", m["medium"]), ("dimensions", m["dimensions"]), ("notes", notes), ("source", pid)]
     body = F.concat_ws("\n", *[F.concat(F.lit(f"|{k}="), F.coalesce(v, F.lit(""))) for k, v in lines])
-    return F.concat(F.lit("{{Photograph\n"), body, F.lit("\n}}\n"), _categories(m["subjects"]))
+    return F.concat(F.lit("{{Photograph\n"), body, F.lit("\n}}\n"), _categories(m))
 
 
 def upload_manifest(resolved: DataFrame, requests: DataFrame, metadata: DataFrame,
@@ -101,8 +102,8 @@ def upload_manifest(resolved: DataFrame, requests: DataFrame, metadata: DataFram
     m = F.col("m")
     kind = media_kind(m["leader"])
     base = base_name(F.col("resolved"))
-    name = F.when(kind == "photo", photo_filename(F.lit(photographer), m["title"], m["place"],
-                                                  F.coalesce(m["year"], m["fixed_year"]), F.col("pid"))) \
+    name = F.when(kind == "photo", photo_filename(F.lit(photographer), m["title"], m["geographic_name"],
+                                                  m["fixed_year"], F.col("pid"))) \
         .otherwise(book_filename(m["author"], m["title"], m["year"], base))
     desc = F.when(kind == "photo", photo_description(m, F.col("pid"), F.col("note"), F.lit(photographer))) \
         .otherwise(book_description(m, F.col("pid"), F.col("note")))

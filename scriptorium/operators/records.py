@@ -120,6 +120,12 @@ def _row_field(kind: Column) -> Column:
     )
 
 
+def row_field() -> Column:
+    """FIELD struct of a resolved row; null for leaders and rows without a tag."""
+    kind = field_kind(F.col("tag"))
+    return F.when(kind.isin("control", "data"), _row_field(kind))
+
+
 def assemble_with_class(resolved: DataFrame) -> DataFrame:
     """One row per non-null control number with its record and class.
 
@@ -247,16 +253,16 @@ OPEN_ACCESS_PHRASE = "Opera liberamente accessibile"
 REPRODUCTION_PHRASE = "Electronic reproduction"
 
 
-def _is_music(leader: Column) -> Column:
+def is_music(leader: Column) -> Column:
     return F.coalesce(F.substring(leader, 7, 1) == "j", F.lit(False))
 
 
-def _open_access(f: Column) -> Column:
+def open_access(f: Column) -> Column:
     return (f["tag"] == "506") & F.coalesce(
         subfield_text(f["subfields"]).contains(OPEN_ACCESS_PHRASE), F.lit(False))
 
 
-def _with_agency(f: Column, agency: str) -> Column:
+def with_agency(f: Column, agency: str) -> Column:
     """An electronic-reproduction 533 with its first $c replaced by a final agency $c."""
     subs = f["subfields"]
     hit = (f["tag"] == "533") & F.coalesce(subfield_text(subs).contains(REPRODUCTION_PHRASE), F.lit(False))
@@ -270,19 +276,19 @@ def normalize_licence(records: DataFrame) -> DataFrame:
     recordings (leader offset 6 is 'j')."""
     kept = F.filter("fields", lambda f: f["tag"] != "540")
     return records.withColumn(
-        "fields", F.when(_is_music(F.col("leader")), kept).otherwise(F.concat(kept, F.array(licence_field()))))
+        "fields", F.when(is_music(F.col("leader")), kept).otherwise(F.concat(kept, F.array(licence_field()))))
 
 
 def normalize_access(records: DataFrame) -> DataFrame:
     """If any 506 declares free access, replace all 506s with one standard field."""
-    any_open = F.exists("fields", _open_access)
+    any_open = F.exists("fields", open_access)
     replaced = F.concat(F.filter("fields", lambda f: f["tag"] != "506"), F.array(access_field()))
     return records.withColumn("fields", F.when(any_open, replaced).otherwise(F.col("fields")))
 
 
 def normalize_reproduction(records: DataFrame, agency: str) -> DataFrame:
     """On electronic-reproduction 533 fields, move the agency into a final $c."""
-    return records.withColumn("fields", F.transform("fields", lambda f: _with_agency(f, agency)))
+    return records.withColumn("fields", F.transform("fields", lambda f: with_agency(f, agency)))
 
 
 def normalize_record_fields(records: DataFrame, agency: str) -> DataFrame:
@@ -294,14 +300,14 @@ def normalize_record_fields(records: DataFrame, agency: str) -> DataFrame:
     that order.  A record with a huge field list is walked twice, not six
     times.
     """
-    music = _is_music(F.col("leader"))
+    music = is_music(F.col("leader"))
     # Decided once per record, then read inside the per-field lambda.
     any_open = F.col("_open")
     kept = F.filter("fields", lambda f: (f["tag"] != "540") & ~(any_open & (f["tag"] == "506")))
-    fixed = F.transform(kept, lambda f: _with_agency(f, agency))
+    fixed = F.transform(kept, lambda f: with_agency(f, agency))
     none = F.array().cast(FIELDS_DDL)
     tail_licence = F.when(music, none).otherwise(F.array(licence_field()))
     tail_access = F.when(any_open, F.array(access_field())).otherwise(none)
-    return (records.withColumn("_open", F.exists("fields", _open_access))
+    return (records.withColumn("_open", F.exists("fields", open_access))
             .withColumn("fields", F.concat(fixed, tail_licence, tail_access))
             .drop("_open"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.columns import first_subfield, subfield_text
 from scriptorium.operators import records as R
+from scriptorium.operators.record_parts import record_parts
 from scriptorium.operators.graph import follow_parents
-from scriptorium.sources.sinks import write_marcxml, write_report
+from scriptorium.sources.sinks import write_marcxml_parts, write_report
 from scriptorium.sources.tables import load_table
 
 AGENCY = "XX-ZzLIB"
@@ -93,8 +94,9 @@ def export_catalog(spark: SparkSession, tables_dir: str, out_dir: str, agency: s
     name order), ``out_dir/warnings`` the audit warnings and
     ``out_dir/rejected`` the control numbers rejected at assembly.
     """
-    records, audit, _ = catalog_records(load_table(spark, tables_dir, "field_rows"), agency)
-    write_marcxml(records, f"{out_dir}/records", "class", "control_number")
+    resolved = R.resolve_field_rows(R.check_export_columns(load_table(spark, tables_dir, "field_rows")))
+    audit = R.audit_records(R.record_flags(resolved))
+    write_marcxml_parts(record_parts(resolved, agency), f"{out_dir}/records", "class")
     write_report(audit.filter("issue != 'rejected'"), f"{out_dir}/warnings", "tsv",
                  order_by=["control_number", "issue"])
     write_report(audit.filter("issue = 'rejected'").select("control_number"),

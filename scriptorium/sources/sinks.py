@@ -22,8 +22,8 @@ def _attr(name: str, value: Column) -> Column:
     return F.concat(F.lit(f' {name}="'), xml_escape(F.coalesce(value, F.lit(""))), F.lit('"'))
 
 
-def marcxml_record(leader: Column, fields: Column) -> Column:
-    """One ``<record>`` element on a single line."""
+def marcxml_record(leader: Column, fields: Column, starts: Column | None = None, ends: Column | None = None) -> Column:
+    """One ``<record>`` element on a single line, or the part of one that ``starts`` and ``ends`` say."""
     def field_xml(f):
         subs = F.array_join(F.transform(
             F.coalesce(f["subfields"], F.array().cast("array<struct<code:string,value:string>>")),
@@ -36,8 +36,12 @@ def marcxml_record(leader: Column, fields: Column) -> Column:
         return F.when(f["subfields"].isNull(), control).otherwise(data)
     lead = F.when(leader.isNotNull(),
                   F.concat(F.lit("<leader>"), xml_escape(leader), F.lit("</leader>"))).otherwise(F.lit(""))
-    return F.concat(F.lit("<record>"), lead,
-                    F.array_join(F.transform(fields, field_xml), ""), F.lit("</record>"))
+    start, end = F.concat(F.lit("<record>"), lead), F.lit("</record>")
+    if starts is not None:
+        start = F.when(starts, start).otherwise("")
+    if ends is not None:
+        end = F.when(ends, end).otherwise("")
+    return F.concat(start, F.array_join(F.transform(fields, field_xml), ""), end)
 
 
 def document_lines(body: DataFrame, group_cols: list[str], order_col: str,
@@ -83,6 +87,16 @@ def write_marcxml(records: DataFrame, path: str, by: str, order_col: str, values
                                    F.lit(COLLECTION_FOOTER), groups), path, [by], order_col)
 
 
+def write_marcxml_parts(parts: DataFrame, path: str, by: str) -> None:
+    """MARCXML collections, one per value of ``by``, of records in parts (see ``record_parts``).
+
+    A part is a line, so no row or task holds a long record as a whole.
+    """
+    line = marcxml_record(F.col("leader"), F.col("fields"), F.col("starts"), F.col("ends"))
+    body = parts.select(by, F.struct("control_number", F.col("part").alias("number")).alias("place"), line.alias("line"))
+    write_documents(document_lines(body, [by], "place", F.lit(COLLECTION_HEADER), F.lit(COLLECTION_FOOTER)), path, [by], "place")
+
+
 REPORT_DIALECTS = {
     # tab-separated, quotes only where needed
     "tsv": {"sep": "\t", "quote": '"', "escape": '"', "quoteAll": False},

@@ -42,3 +42,24 @@ def test_archive_rewrite_keeps_special_characters(spark):
     df = spark.createDataFrame([("{{IA|x1}}\n|Author=Ka$ha, Ugo\n", "P$1")], "d string, p string")
     text = df.select(rewrite_archive_description(F.col("d"), F.col("p"))).first()[0]
     assert "|Author=Ugo Ka$ha" in text and "{{IA|x1}} P$1" in text
+
+
+def test_photo_and_book_uploads(spark):
+    from scriptorium.operators.media import upload_manifest
+    # Made-up metadata: a photograph (leader type k) taken elsewhere than where it was published, and a book.
+    meta = spark.createDataFrame([
+        ("P1", "Ponte", "Ponte", "ita", "Ada Neri", "Milano", "Studio", "1990", ["Ponti"], ["Architettura", "Fiumi"], "1965", "Pavia",
+         "stampa", "10 cm", ["Nota"], "00000nkm  2200000", False),
+        ("P2", "Vite", "Vite dei santi", "lat", "Rossi, Anna", "Roma", "Orsa", "1650", [], ["Santi"], None, None, None, None, [], "00000nam  2200000", False)],
+        "pid string, title string, full_title string, language string, author string, place string, publisher string, year string, "
+        "subjects array<string>, subject_tree array<string>, fixed_year string, geographic_name string, medium string, dimensions string, "
+        "notes array<string>, leader string, in_archive boolean")
+    requests = spark.createDataFrame([("r", 1, "P1", "f1", "primo"), ("r", 2, "P2", "f2", None)], "file string, line int, pid string, fid string, note string")
+    resolved = spark.createDataFrame([("r", 1, "P1", "a/1.jpg", "exact"), ("r", 2, "P2", "b/2.jpg", "exact")],
+                                     "file string, line int, pid string, resolved string, status string")
+    photo, book = upload_manifest(resolved, requests, meta, "Studio Blu").orderBy("line").collect()
+    assert photo.filename == "Studio Blu - Ponte (Pavia, 1965) - P1" and photo.kind == "photo"
+    assert "|depicted place=Pavia\n|date=1965\n" in photo.description
+    assert photo.description.endswith("}}\n[[Category:Ponti]]\n[[Category:Architettura]]\n[[Category:Fiumi]]")
+    assert book.filename == "Rossi - Vite, 1650 - 2.jpg" and book.description.endswith("}}\n[[Category:Santi]]")
+    assert "|City=Roma\n|Language=lat\n|Description=\n|Source=P2\n" in book.description
