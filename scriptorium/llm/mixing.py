@@ -85,7 +85,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
 
 
 def _draw_slots(sources: DataFrame, words: int, seed: int) -> DataFrame:
-    """(source_no, block, draw, shard): the block every slot of the mix takes."""
+    """(source_no, block, draw, shard, most): the block every slot of the mix takes, and at most how many of its words.
+
+    The shard says in which of the mix's output files the slot belongs.
+    """
     shards = words // (BLOCK * SHARD_SLOTS) + 1
     step = F.lit(SHARD_SLOTS)
     runs = (sources.filter("slots > 0")
@@ -104,7 +107,8 @@ def _draw_slots(sources: DataFrame, words: int, seed: int) -> DataFrame:
     shift = F.pmod(F.xxhash64(key), F.col("blocks"))
     block = F.pmod(F.pmod(F.col("slot"), F.col("blocks")) * factor.cast("long") + shift, F.col("blocks"))
     shard = F.pmod(F.xxhash64(F.lit(seed + 1), "source_no", "slot"), F.lit(shards))
-    return slots.select("source_no", block.alias("block"), turn.alias("draw"), shard.alias("shard"))
+    most = F.when(F.col("slot") == F.col("slots") - 1, F.col("last_words")).otherwise(F.col("length"))
+    return slots.select("source_no", block.alias("block"), turn.alias("draw"), shard.alias("shard"), most.alias("most"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17) -> tuple[DataFrame, DataFrame]:
@@ -117,21 +121,28 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
     """
     placed = _place_documents(docs).withColumn("copy", _copy_number())
     totals = placed.groupBy("source").agg(F.sum("size").alias("source_size"))
-    blocks = F.ceil(F.col("source_size") / BLOCK)
-    sources = materialize(source_targets(totals, weights).withColumn("blocks", blocks).withColumn(
-        "slots", F.least(F.round(F.col("target") / BLOCK).cast("long"), blocks * MOST_PASSES)))
+    # Whole passes take every block; the rest of the target takes some of one more pass, the last only in part.
+    sources = materialize(source_targets(totals, weights).filter("source_size > 0")
+                          .withColumn("length", F.expr(f"greatest(1, least({BLOCK}, source_size div {BLOCK}))"))
+                          .withColumn("blocks", F.ceil(F.col("source_size") / F.col("length")))
+                          .withColumn("due", F.round("target").cast("long"))
+                          .withColumn("rest", F.expr("due - due div source_size * source_size"))
+                          .withColumn("slots", F.expr("due div source_size * blocks + ceil(rest / length)"))
+                          .withColumn("last_words", F.expr("if(rest % length = 0, length, rest % length)")))
     words = sources.agg(F.sum("source_size")).first()[0] or 0
-    own = sources.select(F.col("source").alias("s"), "source_no", "source_size", "target")
-    placed = placed.join(own, F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    own = sources.select(F.col("source").alias("s"), "source_no", "source_size", "target", "length")
+    placed = placed.join(own, F.col("source").eqNullSafe(F.col("s")), "left").drop("s").fillna(0, ["source_size", "target"])
     packed = (placed.filter("size > 0")
-              .withColumn("block", F.explode(F.sequence(F.expr(f"start div {BLOCK}"),
-                                                        F.expr(f"(start + size - 1) div {BLOCK}"))))
-              .withColumn("first_word", F.greatest(F.col("block") * BLOCK - F.col("start"), F.lit(0)))
-              .withColumn("n_words", F.least((F.col("block") + 1) * BLOCK - F.col("start"), F.col("size"))
+              .withColumn("block", F.explode(F.sequence(F.expr("start div length"), F.expr("(start + size - 1) div length"))))
+              .withColumn("first_word", F.greatest(F.col("block") * F.col("length") - F.col("start"), F.lit(0)))
+              .withColumn("n_words", F.least((F.col("block") + 1) * F.col("length") - F.col("start"), F.col("size"))
                           - F.col("first_word"))
-              .select("source_no", "block", "doc_id", "text_hash", "copy", "first_word", "n_words"))
-    pieces = packed.join(_draw_slots(sources, words, seed), ["source_no", "block"])
-    return pieces, placed
+              .withColumn("in_block", F.col("start") + F.col("first_word") - F.col("block") * F.col("length"))
+              .select("source_no", "block", "doc_id", "text_hash", "copy", "first_word", "n_words", "in_block"))
+    # Documents grow with the input: they meet slots and pieces by sorting, never by broadcast.
+    pieces = (packed.join(_draw_slots(sources, words, seed).hint("merge"), ["source_no", "block"])
+              .withColumn("n_words", F.least("n_words", F.col("most") - F.col("in_block"))).filter("n_words > 0").drop("most", "in_block"))
+    return pieces, placed.drop("length")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17) -> DataFrame:
@@ -149,7 +160,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: i
                   F.sum("n_words").alias("drawn_words")))
     own = (docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
            .withColumn("copy", _copy_number()).drop("source"))
-    joined = own.alias("own").join(drawn.alias("drawn"), (
+    joined = own.alias("own").join(drawn.hint("merge").alias("drawn"), (
         F.col("own.doc_id").eqNullSafe(F.col("drawn.doc_id")) & (F.col("own.text_hash") == F.col("drawn.text_hash"))
         & (F.col("own.copy") == F.col("drawn.copy"))))
 
@@ -173,5 +184,5 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces, placed = mix_sources(load_table(spark, tables_dir, "documents"))
     key = ["doc_id", "text_hash", "copy"]
     taken = pieces.groupBy(*key).agg(F.sum("n_words").alias("taken"))
-    return (placed.join(taken, key, "left")
+    return (placed.join(taken.hint("merge"), key, "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"))

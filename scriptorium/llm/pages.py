@@ -36,13 +36,16 @@ PARAGRAPH = 100      # characters from which a block counts as running text
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp "
                      "small span strike strong sub sup time tt u var wbr").split())
-_LEFT_OUT = frozenset(("aside audio button canvas dialog footer form head iframe input menu nav noscript object "
+_LEFT_OUT = frozenset(("aside audio button canvas dialog footer head iframe input menu nav noscript object "
                        "script select style svg template textarea title video").split())
 _LEFT_OUT_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 _LEFT_OUT_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|"
     r"navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Names that say what stands beside an element, not what it is: 'with-sidebar', 'no-menu'.
+_LAYOUT_NAMES = re.compile(r"\b(?:with|without|no|has|is|show|hide)-[\w-]+", re.IGNORECASE)
+_READERS = re.compile(r"comment|repl(?:y|ies)|disqus", re.IGNORECASE)
 # Elements whose text belongs to the block around it or is a block of its own,
 # never the container of an article.
 _NOT_CONTAINERS = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote tr td th caption figcaption".split())
@@ -58,6 +61,7 @@ class _Block(NamedTuple):
     linked: int                  # characters inside links
     heading: bool
     containers: tuple[int, ...]  # from the page inwards
+    doubtful: tuple[int, ...]    # elements around it that their names leave out
 
 
 class _Blocks(HTMLParser):
@@ -67,7 +71,10 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[_Block] = []
         self.names = {_PAGE: ""}  # container number -> tag
+        self.around_main: set[int] = set()  # doubtful elements that hold an article or main element
         self._open: list[tuple[str, bool, int]] = []  # tag, left out, container number or 0
+        self._doubtful: list[int] = []  # one for each open element, 0 if its name is in order
+        self._seen = 0
         self._text: list[str] = []
         self._tags = 0
         self._linked = 0
@@ -79,31 +86,40 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self._text).split())
         if text:
             self.blocks.append(_Block(text, self._tags, self._linked, any(t in _HEADINGS for t, _, _ in self._open),
-                                      (_PAGE, *(c for _, _, c in self._open if c))))
+                                      (_PAGE, *(c for _, _, c in self._open if c)), tuple(d for d in self._doubtful if d)))
         self._text, self._tags, self._linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
             self.end_block()
             if self._open and self._open[-1][0] == "p":
-                self._open.pop()
+                self._close_from(len(self._open) - 1)
         self._tags += 1
         if tag == "br":
             self._text.append(" ")
         if tag in _VOID:
             return
         named = dict(attrs)
+        names = " ".join(_LAYOUT_NAMES.sub(" ", named.get(a) or "") for a in ("class", "id"))
+        from_readers = bool(_READERS.search(names)) and tag not in ("html", "body", "main")
         out = (self._left_out() or tag in _LEFT_OUT or "hidden" in named
                or (tag == "header" and not any(t in ("article", "main") for t, _, _ in self._open))
                or (named.get("role") or "").lower() in _LEFT_OUT_ROLES
-               or (tag not in ("html", "body", "main", "article")
-                   and any(_LEFT_OUT_NAMES.search(named.get(a) or "") for a in ("class", "id")))
-               or (tag == "article" and bool(re.search(r"comment|repl(?:y|ies)", named.get("class") or "", re.I))))
+               or (from_readers and bool(_LEFT_OUT_NAMES.search(names) or tag == "article")))
+        # A name alone can mislead, as can a form: whether the element goes is decided when all is read.
+        self._seen += 1
+        doubtful = tag == "form" or (tag not in ("html", "body", "main", "article") and bool(_LEFT_OUT_NAMES.search(names)))
+        if tag in ("article", "main") and not out:
+            self.around_main.update(self._doubtful)
         number = 0
         if tag not in _NOT_CONTAINERS:
             number = len(self.names)
             self.names[number] = tag
         self._open.append((tag, out, number))
+        self._doubtful.append(self._seen if doubtful else 0)
+
+    def _close_from(self, at: int) -> None:
+        del self._open[at:], self._doubtful[at:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -111,7 +127,7 @@ class _Blocks(HTMLParser):
         self._tags += 1
         for at in range(len(self._open) - 1, -1, -1):
             if self._open[at][0] == tag:
-                del self._open[at:]
+                self._close_from(at)
                 break
             if tag in _INLINE and self._open[at][0] not in _INLINE:
                 break  # a stray inline end tag doesn't close the block around it
@@ -123,6 +139,21 @@ class _Blocks(HTMLParser):
                 self._linked += len(data.strip())
 
 
+def _cleared(parser: _Blocks) -> list[_Block]:
+    """The blocks that no doubtful element leaves out.
+
+    Such an element stays if it holds an article or main element, or most of
+    the page's running text: then it is the frame of the page.
+    """
+    running: dict[int, int] = {_PAGE: 0}
+    for block in parser.blocks:
+        if len(block.text) >= PARAGRAPH and 2 * block.linked <= len(block.text):
+            for element in {_PAGE, *block.doubtful}:
+                running[element] = running.get(element, 0) + len(block.text)
+    kept = parser.around_main | {e for e, size in running.items() if 2 * size > running[_PAGE]}
+    return [b for b in parser.blocks if kept.issuperset(b.doubtful)]
+
+
 def _densest(blocks: list[_Block]) -> int:
     """The innermost container that holds nearly all text of the densest region."""
     density = np.array([len(b.text) / (b.tags + 1) for b in blocks])
@@ -177,7 +208,8 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return "\n\n".join(_article(parser.blocks, parser.names)) if parser.blocks else ""
+    blocks = _cleared(parser)
+    return "\n\n".join(_article(blocks, parser.names)) if blocks else ""
 
 
 def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

@@ -220,3 +220,42 @@ def test_main_text_keeps_all_sections_of_an_article():
         article = around.format(f"<h1>Title</h1>{sections}")
         assert main_text(f"<body><div>Site name</div>{article}<div>{links}</div><div>All rights reserved</div></body>") == want
     assert main_text(f"<h1>Title</h1>{sections}") == want
+
+
+ARTICLE = "".join(f"<p>{'Il ponte sul fiume fu costruito in pietra da maestri venuti dalla valle. ' * 4}{i}</p>" for i in range(5))
+SIDE = "<div class='sidebar'><p>Altri articoli e notizie che non parlano del ponte, con molte parole da leggere.</p></div>"
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<div class='content with-sidebar'>", "</div>"), ("<div class='layout no-sidebar'>", "</div>"),
+    ("<div class='wrapper has-menu'>", "</div>"), ("<form action='/'>", "</form>"), ("<div id='page-menu'><main>", "</main></div>"),
+    ("<div class='widget'>", "</div>")])
+def test_frames_with_misleading_names_keep_their_article(start, end):
+    # Made-up pages: real sidebars, menus and comments stay out.
+    comments = "<div class='comments'>" + "<p>Che bel ponte, ci sono stato anch'io e lo ricordo molto bene.</p>" * 40 + "</div>"
+    html = f"<html><body>{start}{ARTICLE}{SIDE}<ul class='menu'><li>Home</li></ul>{end}{comments}</body></html>"
+    assert main_text(html).split("\n\n") == [p.removeprefix("<p>") for p in ARTICLE.split("</p>")[:-1]]
+
+
+def test_extracted_table(spark):
+    from scriptorium.llm.pages import extract_text
+    rows = [(1, f"<body>{ARTICLE}</body>", "old"), (2, None, "old"), (3, "", None), (None, "<p>ciao  &amp;\n te</p>", "old")]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    got = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert got[1].count("\n\n") == 4 and got[2] == got[3] == "" and got[None] == "ciao & te"
+    assert extract_text(pages.limit(0)).collect() == []
+
+
+def test_mix_gives_every_source_its_target(spark):
+    # Made-up sources in order of their names, so the small ones have the weights 5, 2 and 1.
+    sizes = {"a": [10], "b": [70], "c": [20], "d": [4000, 1, 0], "e": [9000], "f": [0], None: [300]}
+    rows = [(i, " ".join(["parola"] * n), source) for i, (source, n) in enumerate((s, n) for s, own in sizes.items() for n in own)]
+    pieces, placed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    taken = {r.doc_id: r.n for r in pieces.groupBy("doc_id").agg({"n_words": "sum"}).toDF("doc_id", "n").collect()}
+    got, target = {}, {}
+    for r in placed.collect():
+        got[r.source] = got.get(r.source, 0) + taken.get(r.doc_id, 0)
+        target[r.source] = r.target
+        assert taken.get(r.doc_id, 0) <= 3 * r.size
+    assert (target["a"], target["b"], target["c"]) == (30, 210, 60)
+    assert all(abs(got[s] - target[s]) <= max(3, 0.02 * target[s]) for s in sizes)
