@@ -18,8 +18,11 @@ from __future__ import annotations
 import codecs
 import json
 import os
+import sys
 import unicodedata
 from collections.abc import Callable, Iterator
+from itertools import islice
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from scriptorium.sources.tables import load_table
 
 WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
-_CACHED_WORDS = 400_000  # encoded words remembered; more are forgotten, all at once
+_CACHED_WORDS = 400_000  # encoded words remembered; beyond that the oldest are forgotten
 
 
 def _byte_symbols() -> list[str]:
@@ -189,8 +192,9 @@ class BytePairCodec:
         if ids is None:
             ids = make(key)
             if len(key) <= 64:
-                if len(known) >= _CACHED_WORDS:
-                    known.clear()
+                if len(known) >= _CACHED_WORDS:  # the oldest quarter goes; frequent words soon come back
+                    for old in list(islice(known, _CACHED_WORDS // 4)):
+                        del known[old]
                 known[key] = ids
         return ids
 
@@ -229,6 +233,18 @@ class BytePairCodec:
         yield state.decode(b"", True)
 
 
+def kept_codec(definition: str) -> BytePairCodec:
+    """The codec of this Python process, with the words it knows from earlier tasks.
+
+    This module's code comes anew with every task, so its own variables start
+    empty each time; a module entered in ``sys.modules`` lasts as long as the process.
+    """
+    kept = sys.modules.setdefault("_kept_codec", ModuleType("_kept_codec"))
+    if getattr(kept, "definition", None) != definition:
+        kept.definition, kept.codec = definition, BytePairCodec(definition)
+    return kept.codec
+
+
 def read_definition(path: str) -> str:
     with open(path, encoding="utf-8") as f:
         return f.read()
@@ -248,7 +264,7 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", ids: str
     schema = kept.select(*rest, *new).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(definition)
+        codec = kept_codec(definition)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):  # small batches: very long texts stay few at a time
                 batch = whole.slice(at, 500)
