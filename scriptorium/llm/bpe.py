@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from scriptorium.sources.tables import load_table
 
 WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
-_CACHED_WORDS = 400_000  # encoded words remembered; beyond that the oldest are forgotten
+_CACHED_WORDS = 200_000  # encoded words remembered; beyond that the oldest are forgotten
 
 
 def _byte_symbols() -> list[str]:
