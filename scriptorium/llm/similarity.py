@@ -10,12 +10,15 @@ matrix:
 2. Documents with equal sets count as one.  Each is compared with the leader
    of another group that it shares most tokens with; groups that link merge,
    and this is repeated until no document finds a link.
-3. The matrix holds each group's token union.  The tokens that a document
-   has in common with a group bound its overlap with every member.  Only
-   groups that the bound can't rule out are opened, and those of their
-   members compared that have one of the document's rarest tokens there.
+3. Groups and the documents that merely resemble them form families.  The
+   matrix holds each family's token union.  The tokens that a document has in
+   common with a family bound its overlap with every member, and only families
+   that the bound can't rule out are opened.
+4. The document is sent once to each bounded part of an opened family and
+   compared there in arrays.  Rows thus follow documents, not pairs.
 
-Copies are never paired with each other, and neither are members of a group.
+Copies are never paired with each other, and neither are documents that
+already have a group in common.
 
 Texts without words, null ones included, have no shingles and no links.
 Rows that share a doc_id are taken together in its component.
@@ -25,6 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +40,7 @@ from scriptorium.sources.tables import load_table
 
 WORDS = 5
 PERCENT = 75  # least similarity
+PART = 1 << 20  # shingles of a family's members, or of its visitors, that are compared in one piece
 
 # Shingles are in order of rarity; n_tokens of them, after first_token, are tokens.
 _SKETCH = ("doc_id long, n_shingles long, set_a long, set_b long, first_token int, n_tokens int, shingles array<long>")
@@ -116,30 +121,97 @@ def _nearest_leaders(members: DataFrame) -> DataFrame:
             .groupBy(F.col("doc").alias("a")).agg(F.max_by("b", F.struct("common", "b")).alias("b")))
 
 
-def _opened_pairs(members: DataFrame) -> DataFrame:
-    """(a, b): documents of different groups that may link, from the groups that the bound can't rule out."""
-    matrix = members.groupBy("token", "group").agg(
-        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.count("*").alias("holders"))
-    shared = matrix.groupBy("token").agg(F.count("*").alias("groups")).filter("groups > 1").select("token")
-    members, matrix = members.join(shared, "token"), matrix.join(shared, "token")
-    size = F.col("n_shingles")
-    # The bound is lowest at one end of the range of sizes that the group has and that suit the document,
+def _families(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` whose token occurs in several groups, with each document's family.
+
+    A token belongs to the group that has it most often, and a document to
+    the family of the group that most of its tokens belong to.  So documents
+    that are merely alike share a family with the group they resemble.
+    """
+    cells = members.groupBy("token", "group").agg(F.count("*").alias("holders"))
+    owners = (cells.groupBy("token")
+              .agg(F.max(F.struct("holders", (-F.col("group")).alias("first"))).alias("owner"), F.count("*").alias("groups"))
+              .filter("groups > 1").select("token", (-F.col("owner.first")).alias("owner")))
+    rows = materialize(members.join(owners, "token"))
+    family = (rows.groupBy("doc", "owner").agg(F.count("*").alias("n"))
+              .groupBy("doc").agg((-F.max(F.struct("n", (-F.col("owner")).alias("first")))["first"]).alias("family")))
+    return rows.drop("owner").join(family, "doc")
+
+
+def _visits(members: DataFrame) -> DataFrame:
+    """(doc, family): the families that each document has to be compared with.
+
+    Of two documents in different families the one in the later family visits
+    the other.  Within a family, all but the group it is named for visit it.
+    """
+    matrix = members.groupBy("token", "family").agg(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
+        F.min("group").alias("first_group"), F.max("group").alias("last_group"))
+    size, own = F.col("n_shingles"), F.col("own")
+    # The bound is lowest at one end of the range of sizes that the family has and that suit the document,
     # give or take 1 for rounding.
     smallest = F.greatest(F.col("least"), F.ceil(size * PERCENT / 100))
     largest = F.least(F.col("most"), F.floor(size * 100 / PERCENT))
     needed = F.greatest(F.least(_least_common(size, smallest), _least_common(size, largest)) - 1, F.lit(1))
-    qualified = (members.withColumnRenamed("group", "own").join(matrix, "token").filter("group < own")
-                 .groupBy("doc", "n_shingles", "group")
-                 .agg(F.min("least").alias("least"), F.max("most").alias("most"),
-                      F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("common"))
-                 .filter((smallest <= largest) & (F.size("common") >= needed)))
-    # A linked member lacks at most size(common) - needed of the common tokens, so it has
-    # one of any larger number of them.  Those with the fewest holders in the group will do.
-    asked = F.slice("common", F.lit(1), (F.size("common") - needed + 1).cast("int"))
-    asking = (qualified.select(F.col("doc").alias("a"), size.alias("size_a"), "group", F.explode(asked).alias("t"))
-              .select("a", "size_a", "group", "t.token"))
-    return (asking.join(members, ["token", "group"]).filter(_sizes_suit(F.col("size_a"), size))
-            .select("a", F.col("doc").alias("b")).distinct())
+    held_by_others = (F.col("first_group") != F.col("group")) | (F.col("last_group") != F.col("group"))
+    return (members.withColumnRenamed("family", "own").join(matrix, "token")
+            .filter(((F.col("family") < own) | (F.col("family") == own) & (F.col("group") != own)) & held_by_others)
+            .groupBy("doc", "n_shingles", "family")
+            .agg(F.min("least").alias("least"), F.max("most").alias("most"), F.count("*").alias("common"))
+            .filter((smallest <= largest) & (F.col("common") >= needed)).select("doc", "family"))
+
+
+def _compare(batch: pa.Table) -> pa.Table:
+    """(a, b): groups that a link joins, from the visitors and members that meet in each part of a family."""
+    batch = batch.sort_by([(c, "ascending") for c in ("family", "part", "visitor_part", "visitor", "n_shingles")]).combine_chunks()
+    family, part, visitor_part, visitor, size, group = (
+        batch[c].to_numpy() for c in ("family", "part", "visitor_part", "visitor", "n_shingles", "group"))
+    ends = np.flatnonzero((np.diff(family) != 0) | (np.diff(part) != 0) | (np.diff(visitor_part) != 0)) + 1
+    found = []
+    for first, last in zip([0, *ends.tolist()], [*ends.tolist(), len(family)]):
+        members = int((~visitor[first:last]).sum())  # they come before the visitors
+        sizes, label = size[first:last], group[first:last].copy()
+        at = np.concatenate(([0], np.cumsum(sizes)))
+        shingles = np.unique(pc.list_flatten(batch["shingles"].slice(first, last - first)).to_numpy(), return_inverse=True)[1]
+        marked = np.zeros(len(shingles), bool)
+        for v in range(members, last - first):
+            n = int(sizes[v])
+            x, y = np.searchsorted(sizes[:members], (-(-n * PERCENT // 100), n * 100 // PERCENT + 1))
+            if x == y or (label[x:y] == label[v]).all():
+                continue
+            own = shingles[at[v]:at[v + 1]]
+            marked[own] = True
+            both = np.add.reduceat(marked[shingles[at[x]:at[y]]], at[x:y] - at[x], dtype=np.int64)
+            marked[own] = False
+            joined = np.unique(np.append(label[x:y][both * 100 >= (n + sizes[x:y] - both) * PERCENT], label[v]))
+            if len(joined) > 1:
+                found += [(g, joined[0]) for g in joined[1:]]
+                label[np.isin(label, joined)] = joined[0]
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_across(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b): groups that a link joins.  Documents visit each bounded part of a family once."""
+    members = materialize(_families(members))
+    visits = materialize(_visits(members))
+    places = members.select("doc", "n_shingles", "group", "family").distinct()
+    opened = visits.select("family").distinct()
+    present = materialize(
+        places.join(opened, "family").withColumn("visitor", F.lit(False))
+        .unionByName(visits.join(places.drop("family"), "doc").withColumn("visitor", F.lit(True))))
+    shingles = lambda who: F.coalesce(F.sum(F.when(who, F.col("n_shingles"))), F.lit(0))
+    parts = present.groupBy("family").agg((F.floor(shingles(~F.col("visitor")) / PART) + 1).alias("parts"),
+                                          (F.floor(shingles(F.col("visitor")) / PART) + 1).alias("visitor_parts"))
+    tasks = (present.agg(F.sum("n_shingles")).first()[0] or 0) // PART + 1
+    mine = lambda n: F.array(F.pmod(F.xxhash64("doc"), F.col(n)))
+    every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    return (present.join(parts, "family")
+            .withColumn("part", F.explode(F.when(F.col("visitor"), every("parts")).otherwise(mine("parts"))))
+            .withColumn("visitor_part", F.explode(F.when(F.col("visitor"), mine("visitor_parts")).otherwise(every("visitor_parts"))))
+            .drop("parts", "visitor_parts")
+            .withColumn("task", F.pmod(F.xxhash64("family", "part", "visitor_part"), F.lit(tasks)))
+            .join(sets, "doc").groupBy("task").applyInArrow(_compare, "a long, b long"))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -171,7 +243,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         if found.isEmpty():
             break
         links = links.union(found)
-    links = links.union(_linked(_opened_pairs(members), sets)).union(copy_links)
+    links = links.union(_links_across(members, sets)).union(copy_links)
 
     found = connected(links)
     return (sketch.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("node"), "left")

@@ -43,21 +43,44 @@ def _words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_similar_groups_equal_all_pairs(docs, empty):
-    sets = {}
-    for i, text in enumerate(_texts()):
+def _similar_by_all_pairs(texts):
+    """Number of shingles and smallest linked document of each text."""
+    sets = []
+    for text in texts:
         w = _words(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
-        sets[i] = {tuple(w[k:k + 5]) for k in range(max(len(w) - 4, 1))} if w else set()
-    parent = {i: i for i in sets}
-    for _ in sets:
-        for a, b in itertools.combinations(sets, 2):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                parent[a] = parent[b] = min(parent[a], parent[b])
+        sets.append({tuple(w[k:k + 5]) for k in range(max(len(w) - 4, 1))} if w else set())
+    links = [(a, b) for a, b in itertools.combinations(range(len(sets)), 2)
+             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    group = list(range(len(sets)))
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    return {(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+
+
+def test_similar_groups_equal_all_pairs(docs, empty):
     got = {(r.doc_id, r.n_shingles, r.component_id) for r in similarity.similar_groups(docs).collect()}
-    assert {g for g in got if g[0] is not None} == {(i, len(sets[i]), parent[i]) for i in sets}
+    assert {g for g in got if g[0] is not None} == _similar_by_all_pairs(_texts())
     assert similarity.similar_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("part", [similarity.PART, 300])
+def test_similar_groups_near_the_threshold(spark, monkeypatch, part):
+    """Versions of a few texts, most of them just similar enough or just not, compared in one part and in several."""
+    monkeypatch.setattr(similarity, "PART", part)
+    rng, texts = random.Random(5), []
+    for base in ([f"{b}w{k}" for k in range(80)] for b in "abc"):
+        for _ in range(40):
+            words = list(base)
+            for k in rng.sample(range(80), rng.randint(0, 4)):
+                words[k] = rng.choice(["x", "y", f"z{rng.random()}"])
+            texts.append(" ".join(words[rng.randint(0, 6):]))
+    rng.shuffle(texts)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.n_shingles, r.component_id) for r in similarity.similar_groups(rows).collect()}
+    assert got == _similar_by_all_pairs(texts)
+
+
 def test_one_of_each_group_keeps_columns(docs):
     left = similarity.one_of_each_group(docs)
     assert left.columns == docs.columns
