@@ -61,7 +61,8 @@ class _Stretches:
             if len(first) == 0:
                 continue
             ends = np.minimum(np.append(first[1:], places), offsets[owner[first] + 1] - lo - LENGTH + 1)
-            anchors.append(anchor[first])
+            # Smallest hashes crowd near 0; mixed once more they spread over all buckets.
+            anchors.append(mix(anchor[first]) >> _KEY_SHIFT << _KEY_SHIFT)
             starts.append(first + lo)
             runs.append(ends - first)
             owners.append(owner[first])
@@ -83,9 +84,7 @@ class _Stretches:
             low = np.minimum(low[:-done], low[done:])
             done *= 2
         rest = width - done
-        low = np.minimum(low[:-rest], low[rest:]) if rest else low
-        # Smallest hashes crowd near 0; mixed once more they spread over all buckets.
-        return mix(low) >> _KEY_SHIFT << _KEY_SHIFT
+        return np.minimum(low[:-rest], low[rest:]) if rest else low
 
     def documents_per_anchor(self) -> exchange.Statistics:
         order = np.lexsort((self.docs[self.owners], self.anchors))
@@ -95,16 +94,21 @@ class _Stretches:
         anchors, counts = exchange.distinct(anchors[new], np.ones(int(new.sum()), np.uint32), np.add)
         return anchors, np.minimum(counts, 0xFFFF)
 
-    def shared(self, documents: np.ndarray) -> tuple[np.ndarray, list[bytes], list[tuple[int, bytes]]]:
+    def shared(self, documents: np.ndarray) -> tuple[np.ndarray, list[bytes], np.ndarray, list[bytes]]:
         """Stretches whose anchor several documents have.
 
-        Returns their numbers, their texts, and the distinct (anchor, text) in order.
+        Returns their numbers and texts, and the distinct texts in order of
+        their anchors, after these anchors.
         """
         counts = documents[exchange.numbered(self.anchors)]
         at = np.flatnonzero(counts > 1)
         raw = self.data.tobytes()
         texts = [raw[s:s + r + LENGTH - 1] for s, r in zip(self.starts[at].tolist(), self.runs[at].tolist())]
-        return at, texts, sorted(set(zip(self.anchors[at].tolist(), texts)))
+        anchor_of = dict(zip(texts, self.anchors[at].tolist()))
+        known = sorted(anchor_of)
+        anchors = np.array([anchor_of[t] for t in known], np.uint64)
+        order = np.argsort(anchors, kind="stable")
+        return at, texts, anchors[order], [known[k] for k in order.tolist()]
 
 
 def _count_anchors(texts: pa.Table) -> exchange.Statistics:
@@ -115,30 +119,31 @@ def _places_by_number(key: np.ndarray) -> np.ndarray:
     """Places in ascending order of their numbers; these are sorted with the place in their low bits if both fit."""
     bits = len(key).bit_length()
     if int(key.max()).bit_length() + bits > 63:
-        return np.argsort(key)
-    marked = key << bits | np.arange(len(key))
+        return np.argsort(key).astype(np.int32)
+    marked = key << bits
+    marked |= np.arange(len(key))
     marked.sort()
-    return marked & ((1 << bits) - 1)
+    marked &= (1 << bits) - 1
+    return marked.astype(np.int32)
 
 
 def _suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Suffixes in the order of their first LENGTH symbols or more, by doubling."""
     n = len(symbols)
     width = 4  # symbols of 9 bits in a first key
-    padded = np.concatenate((symbols, np.zeros(width, np.int64)))
+    padded = np.concatenate((symbols, np.zeros(width, symbols.dtype)))
     key = np.zeros(n, np.int64)
     for k in range(width):
         key = key << 9 | padded[k:n + k]
     while True:
         order = _places_by_number(key)
         ordered = key[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
         if width >= LENGTH:
             return order
-        after = np.zeros(n, np.int64)
-        after[:n - width] = rank[width:] + 1
-        key = rank * (n + 1) + after
+        rank = np.empty(n, np.int32)
+        rank[order] = np.cumsum(np.concatenate(([False], ordered[1:] != ordered[:-1])), dtype=np.int32)
+        key = rank * np.int64(n + 1)
+        key[:n - width] += rank[width:] + 1
         width *= 2
 
 
@@ -147,36 +152,36 @@ def first_documents(texts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     lengths = np.array([len(t) for t in texts])
     ends = np.cumsum(lengths + 1)
     # Bytes count from 1; a 0 parts the texts and is never part of a common prefix.
-    symbols = np.zeros(int(ends[-1]), np.int64)
+    symbols = np.zeros(int(ends[-1]), np.int16)
     inside = np.ones(len(symbols), bool)
     inside[ends - 1] = False
-    symbols[inside] = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) + 1
-    owner = np.repeat(np.arange(len(texts)), lengths + 1)
-    found = docs[owner].copy()
+    symbols[inside] = np.frombuffer(b"".join(texts), np.uint8).astype(np.int16) + 1
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), lengths + 1)
+    found = docs[owner]
 
     order = _suffix_order(symbols)
-    transform = symbols[order - 1]           # the byte before each suffix
-    heads = symbols[order]
-    counts = np.bincount(symbols, minlength=258)
-    by_symbol = np.argsort(transform.astype(np.uint16), kind="stable")
-    backward = np.empty(len(order), np.int64)  # row of the suffix that is longer by that byte
-    backward[by_symbol] = np.arange(len(order))
-
-    rows = np.arange(counts[0], len(order))  # suffixes with a common prefix of one byte, and its interval
-    interval = heads[rows]
-    for _ in range(LENGTH):
-        first = np.flatnonzero(np.concatenate(([True], interval[1:] != interval[:-1]))) if len(rows) else rows
-        sizes = np.diff(np.append(first, len(rows)))
-        several = np.repeat(sizes > 1, sizes)
-        rows, number = rows[several], np.repeat(np.arange(len(sizes)), sizes)[several]
-        if len(rows) == 0 or _ == LENGTH - 1:
+    transform = symbols[order - 1]             # the byte before each suffix
+    backward = np.empty(len(order), np.int32)  # row of the suffix that is longer by that byte
+    backward[np.argsort(transform, kind="stable")] = np.arange(len(order), dtype=np.int32)
+
+    # Suffixes with a common prefix of one byte, that byte, and the interval they were in before.
+    rows = np.arange(len(texts), len(order), dtype=np.int32)
+    head, number = symbols[order[rows]], np.zeros(len(rows), np.int32)
+    for length in range(1, LENGTH + 1):
+        starts = np.ones(len(rows), bool)
+        starts[1:] = (number[1:] != number[:-1]) | (head[1:] != head[:-1])
+        number = np.cumsum(starts, dtype=np.int32)
+        several = ~starts
+        several[:-1] |= ~starts[1:]
+        if length < LENGTH:
+            several &= transform[rows] > 0
+        rows, number = rows[several], number[several]
+        if len(rows) == 0 or length == LENGTH:
             break
-        longer = transform[rows] > 0
-        rows, number = rows[longer], number[longer]
         # Suffixes in order stay so among those that are longer by the same byte.
-        sort = np.argsort((transform[rows] - 1).astype(np.uint8), kind="stable")
-        rows = backward[rows[sort]]
-        interval = number[sort] * 258 + heads[rows]
+        head = transform[rows]
+        sort = np.argsort((head - 1).astype(np.uint8), kind="stable")
+        rows, number, head = backward[rows[sort]], number[sort], head[sort]
     if len(rows):
         first = np.flatnonzero(np.concatenate(([True], number[1:] != number[:-1])))
         least = np.minimum.reduceat(docs[owner[order[rows]]], first)
@@ -187,17 +192,16 @@ def first_documents(texts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
 def _send_stretches(block: int, texts: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     """The block's distinct shared stretches with their first document, by bucket."""
     stretches = _Stretches(texts)
-    at, bodies, known = stretches.shared(exchange.read_answers(answers, "<u2", 1))
+    at, bodies, anchors, known = stretches.shared(exchange.read_answers(answers, "<u2", 1))
     first: dict[bytes, int] = {}
     for body, doc in zip(bodies, stretches.docs[stretches.owners[at]].tolist()):
         first[body] = min(doc, first.get(body, _LAST))
-    cuts = [0, *exchange.bucket_cuts(np.array([a for a, _ in known], np.uint64), buckets).tolist(), len(known)]
+    cuts = [0, *exchange.bucket_cuts(anchors, buckets).tolist(), len(known)]
     rows = []
     for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])):
         if y > x:
-            sent = [t for _, t in known[x:y]]
-            anchors = [a >> int(_KEY_SHIFT) for a, _ in known[x:y]]
-            sizes = np.array([[len(t) for t in sent], [first[t] for t in sent], anchors], "<i8")
+            sent = known[x:y]
+            sizes = np.array([[len(t) for t in sent], [first[t] for t in sent], anchors[x:y] >> _KEY_SHIFT], "<i8")
             rows.append((b, block, sizes.tobytes(), b"".join(sent)))
     return exchange.packed(rows)
 
@@ -226,10 +230,10 @@ def _search_bucket(rows: pa.Table) -> pa.Table:
 def _cut(texts: pa.Table, answers: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Remaining bytes, number of removed bytes and number of removed runs of every text."""
     stretches = _Stretches(texts)
-    at, bodies, known = stretches.shared(exchange.read_answers(answers, "<u2", 1))
+    at, bodies, _, known = stretches.shared(exchange.read_answers(answers, "<u2", 1))
     first = exchange.read_answers(answers, "<i8", 2)
     begins, place = {}, 0
-    for _, text in known:
+    for text in known:
         begins[text] = place
         place += len(text) - LENGTH + 1
     runs = stretches.runs[at]
@@ -238,8 +242,8 @@ def _cut(texts: pa.Table, answers: pa.Table) -> tuple[list[bytes], np.ndarray, n
     starts = np.repeat(stretches.starts[at], runs) + within
     starts = starts[source < np.repeat(stretches.docs[stretches.owners[at]], runs)]
     edge = np.zeros(len(stretches.data) + 1, np.int32)
-    np.add.at(edge, starts, 1)
-    np.add.at(edge, starts + LENGTH, -1)
+    edge[starts] += 1  # no place starts two strings
+    edge[starts + LENGTH] -= 1
     removed = np.cumsum(edge[:-1]) > 0
     kept, n_removed, n_spans = [], [], []
     for a, b in zip(stretches.offsets[:-1], stretches.offsets[1:]):
