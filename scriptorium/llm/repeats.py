@@ -236,15 +236,18 @@ def _cut(texts: pa.Table, answers: pa.Table) -> tuple[list[bytes], np.ndarray, n
     for text in known:
         begins[text] = place
         place += len(text) - LENGTH + 1
-    runs = stretches.runs[at]
-    within = np.arange(int(runs.sum())) - np.repeat(np.cumsum(runs) - runs, runs)
-    source = first[np.repeat(np.array([begins[t] for t in bodies], np.int64), runs) + within]
-    starts = np.repeat(stretches.starts[at], runs) + within
-    starts = starts[source < np.repeat(stretches.docs[stretches.owners[at]], runs)]
-    edge = np.zeros(len(stretches.data) + 1, np.int32)
-    edge[starts] += 1  # no place starts two strings
-    edge[starts + LENGTH] -= 1
-    removed = np.cumsum(edge[:-1]) > 0
+    at_first = np.array([begins[t] for t in bodies], np.int64)  # answer to a stretch's first string
+    del bodies, known, begins
+    starts, runs, docs = stretches.starts[at], stretches.runs[at], stretches.docs[stretches.owners[at]]
+    edge = np.zeros(len(stretches.data) + 1, np.int8)  # at most LENGTH strings cover a byte
+    for x, y in exchange.slices(np.concatenate(([0], np.cumsum(runs)))):
+        n = runs[x:y]
+        within = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
+        earlier = first[np.repeat(at_first[x:y], n) + within] < np.repeat(docs[x:y], n)
+        repeated = (np.repeat(starts[x:y], n) + within)[earlier]
+        edge[repeated] += 1  # no place starts two strings
+        edge[repeated + LENGTH] -= 1
+    removed = np.cumsum(edge[:-1], dtype=np.int8) > 0
     kept, n_removed, n_spans = [], [], []
     for a, b in zip(stretches.offsets[:-1], stretches.offsets[1:]):
         gone = removed[a:b]
