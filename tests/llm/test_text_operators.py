@@ -242,6 +242,16 @@ def test_encoder_looks_up_few_tokens_per_word():
     assert tokens.asked < 1.5 * sum(map(len, words))
 
 
+def test_encoder_searches_known_words_and_beginnings_only_once():
+    codec = bpe.BytePairCodec(bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    first = codec.encode("Low, é \n lower")
+    codec._word = None  # nothing new needs the pattern
+    assert codec.encode("Low,\u2003é lower") == first
+    codec.transducer.split("thingstation")
+    codec.transducer.lengths = {tail: n for tail, n in codec.transducer.lengths.items() if tail.endswith("</w>")}
+    assert "".join(codec.transducer.split("thingstations")) == "thingstations</w>"
+
+
 def test_long_words_are_encoded_in_parts_as_in_one():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
