@@ -31,10 +31,10 @@ BLOCK = "_block"  # the column that holds a text's block number
 Statistics = tuple[np.ndarray, np.ndarray]  # sorted distinct uint64 keys, and a value for each
 
 
-def in_blocks(docs: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
-    """``docs`` with a block number each, and the number of blocks (about BLOCK_BYTES of text each)."""
+def in_blocks(docs: DataFrame, text: str = "text", most: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+    """``docs`` with a block number each, and the number of blocks (about ``most`` bytes of text each)."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
+    blocks = size // most + 1
     return docs.withColumn(BLOCK, F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)).cast("long")), blocks
 
 

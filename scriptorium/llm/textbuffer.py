@@ -109,3 +109,10 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
         every[bounds[i]] = h
         keep[bounds[i]] = True
     return every[keep], out_bounds
+
+
+def run_hashes(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the runs of ``width`` words that begin at ``starts``."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(
+        mix(words.astype(np.uint64)) * _powers(_BASE, len(words)), dtype=np.uint64)))
+    return mix((sums[starts + width] - sums[starts]) * _powers(_BASE_INVERSE, len(words))[starts])

@@ -4,9 +4,11 @@ All texts are made up for these tests.
 """
 
 import itertools
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -194,6 +196,51 @@ def test_language_model_uses_contexts_of_more_than_two_words(spark):
     assert sum(got) / len(got) > -8.2
 
 
+def _tree_scores(texts, held_out):
+    """The word suffix tree over plain dictionaries."""
+    tokens = [["<s>", *(text or "").lower().split(), "</s>"] for text in texts]
+    learned = [t for i, t in enumerate(tokens) if not held_out(i)]
+    words = Counter(w for t in learned for w in t[1:])
+    total = sum(words.values())
+    chance = {(i, j): ((words[w] - 0.75) if words[w] else 0.75 * len(words)) / total
+              for i, t in enumerate(tokens) for j, w in enumerate(t) if j}
+    for length in range(1, max(map(len, tokens))):
+        after = {}
+        for i, t in enumerate(tokens):
+            for j in range(length, len(t)):
+                after.setdefault(tuple(t[j - length:j]), []).append((i, j))
+        retained = False
+        for places in after.values():
+            count = Counter(tokens[i][j] for i, j in places if not held_out(i))
+            seen = count.total()
+            if seen < 2:
+                continue
+            before = {tokens[i][j]: chance[i, j] for i, j in places}
+            if length == 1:  # a word seen once counts as seldom as the discount
+                before = {w: max(words[w] - 0.75, 0.75) / total for w in before}
+            if sum(n * math.log(n / seen / before[w]) - 8 for w, n in count.items()) > 0:
+                retained = True
+                for i, j in places:
+                    chance[i, j] = (count[tokens[i][j]] + 2 * chance[i, j]) / (seen + 2)
+        if length > 1 and not retained:
+            break
+    return [sum(math.log10(chance[i, j]) for j in range(1, len(t))) for i, t in enumerate(tokens)]
+
+
+def test_language_model_finds_long_contexts_in_few_rounds(spark, monkeypatch):
+    rng = random.Random(3)
+    # The passage begins at any of its words, and its last word depends on where: every length tells something.
+    passage = [f"parola{i}" for i in range(40)]
+    texts = [" ".join([f"inizio{i % 40}", *passage[i % 40:], f"fine{i % 40}", *(rng.choice("abcdefgh") for _ in range(i % 7))])
+             for i in range(600)] + ["", None, "Inizio3 parola3"]
+    rounds = []
+    monkeypatch.setattr(language_model, "materialize", lambda df, store=language_model.materialize: rounds.append(1) or store(df))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score_texts(table, table.doc_id % 11 == 0).collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx(_tree_scores(texts, lambda i: i % 11 == 0), rel=1e-5)
+    assert len(rounds) < 16
+
+
 def test_token_file_lengths_for_any_block_size(spark, tmp_path):
     import numpy as np
     ids = np.random.default_rng(1).integers(0, 9, 500).astype("<u2")
