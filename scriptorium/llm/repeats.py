@@ -8,10 +8,9 @@ Every 50-byte string has an anchor: the smallest hash of the 16-byte pieces
 in it.  Texts that share such a string share its anchor, so only stretches
 whose anchor occurs in two documents are looked at more closely.  They meet
 in one bucket by anchor, equal stretches once.  If all stretches with an
-anchor are equal, their first document is known at once.  Of the others, a
-Burrows-Wheeler transform is searched breadth first: intervals of
-suffixes with a common prefix are extended backwards by one byte at a time,
-intervals with a single suffix are dropped, and the search stops at 50.
+anchor are equal, their first document is known at once.  The others get a
+suffix array: their suffixes are sorted by ever longer beginnings, a suffix
+that no other equals so far is dropped, and the sort stops at 50 bytes.
 What is left are the repeated strings, with the first document of each.
 
 Null and empty texts have no bytes.  Rows that share a doc_id don't remove
@@ -20,7 +19,7 @@ each other's text.  A row without a doc_id counts as last.
 
 from __future__ import annotations
 
-from collections import Counter
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +46,7 @@ class _Stretches:
         self.data, self.offsets = data, offsets
         self.docs = texts["doc_id"].fill_null(_LAST).to_numpy()
         anchors, starts, runs, owners = [], [], [], []
-        for a, b in exchange.slices(offsets):
+        for a, b in exchange.slices(offsets, 1 << 17):
             lo, hi = offsets[a], offsets[b]
             places = hi - lo - LENGTH + 1
             if places <= 0:
@@ -94,157 +93,136 @@ class _Stretches:
         anchors, counts = exchange.distinct(anchors[new], np.ones(int(new.sum()), np.uint32), np.add)
         return anchors, np.minimum(counts, 0xFFFF)
 
-    def shared(self, documents: np.ndarray) -> tuple[np.ndarray, list[bytes], np.ndarray, list[bytes]]:
+    def shared(self, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
         """Stretches whose anchor several documents have.
 
-        Returns their numbers and texts, and the distinct texts in order of
-        their anchors, after these anchors.
+        Returns their places among all stretches, the number of each one's text,
+        and the distinct texts in order of their anchors, after these anchors.
         """
         counts = documents[exchange.numbered(self.anchors)]
         at = np.flatnonzero(counts > 1)
+        at = at[np.argsort(self.anchors[at])]
         raw = self.data.tobytes()
         texts = [raw[s:s + r + LENGTH - 1] for s, r in zip(self.starts[at].tolist(), self.runs[at].tolist())]
         anchor_of = dict(zip(texts, self.anchors[at].tolist()))
-        known = sorted(anchor_of)
-        anchors = np.array([anchor_of[t] for t in known], np.uint64)
-        order = np.argsort(anchors, kind="stable")
-        return at, texts, anchors[order], [known[k] for k in order.tolist()]
+        known, anchors = list(anchor_of), np.array(list(anchor_of.values()), np.uint64)
+        cuts = np.flatnonzero(np.diff(anchors)) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(known)]):
+            if b - a > 1:
+                known[a:b] = sorted(known[a:b])
+        number = dict(zip(known, range(len(known))))
+        return at, np.array([number[t] for t in texts], np.int64), anchors, known
 
 
 def _count_anchors(texts: pa.Table) -> exchange.Statistics:
     return _Stretches(texts).documents_per_anchor()
 
 
-def _places_by_number(key: np.ndarray) -> np.ndarray:
-    """Places in ascending order of their numbers; these are sorted with the place in their low bits if both fit."""
-    bits = len(key).bit_length()
-    if int(key.max()).bit_length() + bits > 63:
-        return np.argsort(key).astype(np.int32)
-    marked = key << bits
-    marked |= np.arange(len(key))
-    marked.sort()
-    marked &= (1 << bits) - 1
-    return marked.astype(np.int32)
-
-
-def _suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Suffixes in the order of their first LENGTH symbols or more, by doubling."""
-    n = len(symbols)
-    width = 4  # symbols of 9 bits in a first key
-    padded = np.concatenate((symbols, np.zeros(width, symbols.dtype)))
-    key = np.zeros(n, np.int64)
-    for k in range(width):
-        key = key << 9 | padded[k:n + k]
-    while True:
-        order = _places_by_number(key)
-        ordered = key[order]
-        if width >= LENGTH:
-            return order
-        rank = np.empty(n, np.int32)
-        rank[order] = np.cumsum(np.concatenate(([False], ordered[1:] != ordered[:-1])), dtype=np.int32)
-        key = rank * np.int64(n + 1)
-        key[:n - width] += rank[width:] + 1
-        width *= 2
-
-
-def first_documents(texts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
-    """For each string of LENGTH bytes in each text, the smallest doc of all texts that have it."""
+def first_documents(texts: list[bytes], docs: np.ndarray) -> np.ndarray:
+    """For each string of LENGTH bytes in each text, in order, the smallest doc of all texts that have it.
+
+    A suffix array by doubling: suffixes are put in order by their first 8
+    bytes, then those that still tie by twice as many, up to LENGTH.
+    """
     lengths = np.array([len(t) for t in texts])
-    ends = np.cumsum(lengths + 1)
-    # Bytes count from 1; a 0 parts the texts and is never part of a common prefix.
-    symbols = np.zeros(int(ends[-1]), np.int16)
-    inside = np.ones(len(symbols), bool)
-    inside[ends - 1] = False
-    symbols[inside] = np.frombuffer(b"".join(texts), np.uint8).astype(np.int16) + 1
-    owner = np.repeat(np.arange(len(texts), dtype=np.int32), lengths + 1)
+    n = int(lengths.sum())
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+    left = (np.cumsum(lengths)[owner] - np.arange(n)).astype(np.int32)  # bytes up to the end of the text
     found = docs[owner]
 
-    order = _suffix_order(symbols)
-    transform = symbols[order - 1]             # the byte before each suffix
-    backward = np.empty(len(order), np.int32)  # row of the suffix that is longer by that byte
-    backward[np.argsort(transform, kind="stable")] = np.arange(len(order), dtype=np.int32)
-
-    # Suffixes with a common prefix of one byte, that byte, and the interval they were in before.
-    rows = np.arange(len(texts), len(order), dtype=np.int32)
-    head, number = symbols[order[rows]], np.zeros(len(rows), np.int32)
-    for length in range(1, LENGTH + 1):
-        starts = np.ones(len(rows), bool)
-        starts[1:] = (number[1:] != number[:-1]) | (head[1:] != head[:-1])
-        number = np.cumsum(starts, dtype=np.int32)
-        several = ~starts
-        several[:-1] |= ~starts[1:]
-        if length < LENGTH:
-            several &= transform[rows] > 0
-        rows, number = rows[several], number[several]
-        if len(rows) == 0 or length == LENGTH:
+    width = 8
+    at = np.flatnonzero(left >= width).astype(np.int32)
+    key = np.ndarray((n - width + 1,), ">u8", b"".join(texts), strides=(1,))[at].astype(np.uint64)
+    rank, before = np.zeros(n, np.int64), np.zeros(len(at), np.int64)
+    while True:
+        order = np.argsort(key)
+        at, key, before = at[order], key[order], before[order]
+        starts = np.ones(len(at), bool)
+        starts[1:] = key[1:] != key[:-1]
+        if width == LENGTH:
             break
-        # Suffixes in order stay so among those that are longer by the same byte.
-        head = transform[rows]
-        sort = np.argsort((head - 1).astype(np.uint8), kind="stable")
-        rows, number, head = backward[rows[sort]], number[sort], head[sort]
-    if len(rows):
-        first = np.flatnonzero(np.concatenate(([True], number[1:] != number[:-1])))
-        least = np.minimum.reduceat(docs[owner[order[rows]]], first)
-        found[order[rows]] = np.repeat(least, np.diff(np.append(first, len(rows))))
-    return [found[e - n - 1:e - LENGTH] for e, n in zip(ends.tolist(), lengths.tolist())]
+        # A group of ties is numbered by its first place; its parts keep to the numbers of the group.
+        rows = np.arange(len(at))
+        opens = np.ones(len(at), bool)
+        opens[1:] = before[1:] != before[:-1]
+        rank[at] = before + np.maximum.accumulate(rows * starts) - np.maximum.accumulate(rows * opens)
+        step = min(width, LENGTH - width)
+        width += step
+        tied = ~starts
+        tied[:-1] |= ~starts[1:]
+        at = at[tied]
+        at = at[left[at] >= width]
+        before = rank[at]
+        key = (before << 32 | rank[at + step]).view(np.uint64)
+    if len(at):
+        first = np.flatnonzero(starts)
+        least = np.minimum.reduceat(docs[owner[at]], first)
+        found[at] = np.repeat(least, np.diff(np.append(first, len(at))))
+    return found[left >= LENGTH]
 
 
 def _send_stretches(block: int, texts: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     """The block's distinct shared stretches with their first document, by bucket."""
     stretches = _Stretches(texts)
-    at, bodies, anchors, known = stretches.shared(exchange.read_answers(answers, "<u2", 1))
-    first: dict[bytes, int] = {}
-    for body, doc in zip(bodies, stretches.docs[stretches.owners[at]].tolist()):
-        first[body] = min(doc, first.get(body, _LAST))
+    at, numbers, anchors, known = stretches.shared(exchange.read_answers(answers, "<u2", 1))
+    first, lengths = np.full(len(known), _LAST), np.array([len(t) for t in known], np.int64)
+    np.minimum.at(first, numbers, stretches.docs[stretches.owners[at]])
     cuts = [0, *exchange.bucket_cuts(anchors, buckets).tolist(), len(known)]
     rows = []
     for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])):
         if y > x:
-            sent = known[x:y]
-            sizes = np.array([[len(t) for t in sent], [first[t] for t in sent], anchors[x:y] >> _KEY_SHIFT], "<i8")
-            rows.append((b, block, sizes.tobytes(), b"".join(sent)))
+            sizes = np.array([lengths[x:y], first[x:y], (anchors[x:y] >> _KEY_SHIFT).astype(np.int64)], "<i8")
+            rows.append((b, block, sizes.tobytes(), b"".join(known[x:y])))
     return exchange.packed(rows)
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after the other."""
+    return np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def _search_bucket(rows: pa.Table) -> pa.Table:
     """Answers to each block the first document of every string in its stretches."""
-    asked, first, anchor_of = [], {}, {}
-    for keys, payload in zip(rows["keys"].to_pylist(), rows["payload"].to_pylist()):
-        sizes, docs, anchors = np.frombuffer(keys, "<i8").reshape(3, -1)
-        ends = np.cumsum(sizes).tolist()
-        texts = [payload[e - n:e] for e, n in zip(ends, sizes.tolist())]
-        for text, doc in zip(texts, docs.tolist()):
-            first[text] = min(doc, first.get(text, _LAST))
-        anchor_of.update(zip(texts, anchors.tolist()))
-        asked.append(texts)
-    stretches_with = Counter(anchor_of.values())
-    differ = [t for t in first if stretches_with[anchor_of[t]] > 1]
-    answers = {t: np.full(len(t) - LENGTH + 1, doc) for t, doc in first.items() if stretches_with[anchor_of[t]] == 1}
-    if differ:
-        answers |= zip(differ, first_documents(differ, np.array([first[t] for t in differ], np.int64)))
+    number: dict[bytes, int] = {}  # of each distinct stretch
+    asked, docs, anchors = [], [], []
+    for keys, payload in zip(rows["keys"].to_pylist(), rows["payload"]):
+        sizes, first, anchor = np.frombuffer(keys, "<i8").reshape(3, -1)
+        payload = payload.as_py()
+        ends = np.cumsum(sizes)
+        asked.append(np.array([number.setdefault(payload[a:b], len(number))
+                               for a, b in zip((ends - sizes).tolist(), ends.tolist())], np.int64))
+        docs.append(first)
+        anchors.append(anchor)
+    every = np.concatenate(asked)
+    first, anchor_of = np.full(len(number), _LAST), np.zeros(len(number), np.int64)
+    np.minimum.at(first, every, np.concatenate(docs))
+    anchor_of[every] = np.concatenate(anchors)
+    _, same, stretches = np.unique(anchor_of, return_inverse=True, return_counts=True)
+    differ = stretches[same] > 1
+    runs = np.array([len(t) for t in number]) - LENGTH + 1
+    begins = np.cumsum(runs) - runs
+    answers = np.repeat(first, runs)
+    if differ.any():
+        answers[np.repeat(differ, runs)] = first_documents(list(compress(number, differ.tolist())), first[differ])
     return exchange.packed([
-        (bucket, block, b"", exchange.pack_values(np.concatenate([answers[t] for t in texts]).astype("<i8")))
-        for bucket, block, texts in zip(rows["bucket"].to_pylist(), rows["block"].to_pylist(), asked)])
+        (bucket, block, b"", exchange.pack_values(answers[_ranges(begins[of], runs[of])].astype("<i8")))
+        for bucket, block, of in zip(rows["bucket"].to_pylist(), rows["block"].to_pylist(), asked)])
 
 
 def _cut(texts: pa.Table, answers: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Remaining bytes, number of removed bytes and number of removed runs of every text."""
     stretches = _Stretches(texts)
-    at, bodies, _, known = stretches.shared(exchange.read_answers(answers, "<u2", 1))
+    at, numbers, _, known = stretches.shared(exchange.read_answers(answers, "<u2", 1))
     first = exchange.read_answers(answers, "<i8", 2)
-    begins, place = {}, 0
-    for text in known:
-        begins[text] = place
-        place += len(text) - LENGTH + 1
-    at_first = np.array([begins[t] for t in bodies], np.int64)  # answer to a stretch's first string
-    del bodies, known, begins
+    answered = np.array([len(t) - LENGTH + 1 for t in known], np.int64)
+    at_first = (np.cumsum(answered) - answered)[numbers]  # answer to a stretch's first string
+    del known
     starts, runs, docs = stretches.starts[at], stretches.runs[at], stretches.docs[stretches.owners[at]]
     edge = np.zeros(len(stretches.data) + 1, np.int8)  # at most LENGTH strings cover a byte
     for x, y in exchange.slices(np.concatenate(([0], np.cumsum(runs)))):
         n = runs[x:y]
-        within = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
-        earlier = first[np.repeat(at_first[x:y], n) + within] < np.repeat(docs[x:y], n)
-        repeated = (np.repeat(starts[x:y], n) + within)[earlier]
+        earlier = first[_ranges(at_first[x:y], n)] < np.repeat(docs[x:y], n)
+        repeated = _ranges(starts[x:y], n)[earlier]
         edge[repeated] += 1  # no place starts two strings
         edge[repeated + LENGTH] -= 1
     removed = np.cumsum(edge[:-1], dtype=np.int8) > 0

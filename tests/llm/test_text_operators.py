@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from scriptorium.llm import bpe, chat, fingerprints, language_model, mixing, quality, repeats, similarity, token_files
@@ -103,6 +104,19 @@ def test_repeats_equal_position_by_position_search(docs, empty):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_repeats_sort_only_places_that_may_still_be_equal(monkeypatch):
+    rng = np.random.default_rng(5)
+    letters = rng.integers(97, 123, 40_000, np.uint8).tobytes()
+    texts, docs = [letters[:20_000], letters[20_000:], letters[5_000:5_060]], np.array([7, 3, 5])
+    want = np.repeat(docs, [19_951, 19_951, 11])
+    want[5_000:5_011] = 5
+    placed = []
+    monkeypatch.setattr(np, "argsort", lambda x, *a, sort=np.argsort, **k: placed.append(len(x)) or sort(x, *a, **k))
+    found = repeats.first_documents(texts, docs)
+    assert np.concatenate([np.atleast_1d(x) for x in found]).tolist() == want.tolist()
+    assert sum(placed) < 1.5 * len(letters)
+
+
 def test_quality_measures_and_verdict(docs, empty):
     for row in quality.measure(docs).collect():
         words, lines = _words(row.text), [x for x in (row.text or "").split("\n") if _words(x)]
